@@ -44,8 +44,15 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, repr(v) if not isinstance(v, (int, float)) else f"{v:.6e}")
-                 for v in row)
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, 0.0, ""))
+        elif isinstance(v, (int, float)) and not isinstance(v, bool):
+            out.append((1, v if isinstance(v, int) else float(f"{v:.12g}"), ""))
+        else:
+            out.append((2, 0.0, repr(v)))
+    return tuple(out)
 
 
 def _close(a, b, rel, abs_):
