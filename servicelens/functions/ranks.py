@@ -49,3 +49,31 @@ def tie_term(counts: DataFrame, by: list[str] | None = None, count: str = "ties"
     """Σ(t³ − t) over tied groups, per group."""
     t = F.col(count).cast("double")
     return counts.groupBy(*(by or [])).agg(F.sum(t * t * t - t).alias("tie_term"))
+
+
+def running_before(df: DataFrame, value: str, weights: list[str], tiebreak: list[str] | None = None,
+                   by: list[str] | None = None, ranges: int = 64) -> DataFrame:
+    """For every row, the sums of ``weights`` over rows of its group that come strictly
+    earlier in (value, tiebreak…) order, as ``<weight>_before`` columns.
+
+    Like ``midranks``, the order is cut into value ranges at approximate
+    quantiles; totals per range give offsets and the exact running sum is
+    finished inside each range, so no task sorts a whole group.
+    """
+    by = list(by or [])
+    tiebreak = list(tiebreak or [])
+    probs = [i / ranges for i in range(1, ranges)]
+    v = F.col(value).cast("double")
+    edges = df.agg(F.percentile_approx(v, probs, 10000).alias("_edges"))
+    with_range = with_scalars(df, edges).withColumn(
+        "_range", F.size(F.filter("_edges", lambda e: e < v))).drop("_edges")
+    totals = with_range.groupBy(*by, "_range").agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
+    prior = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "_range", *[F.coalesce(F.sum(f"_t_{w}").over(prior), F.lit(0))
+                                             .alias(f"_o_{w}") for w in weights])
+    inside = (Window.partitionBy(*by, "_range").orderBy(value, *tiebreak)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    out = with_range.join(offsets, by + ["_range"])
+    for w in weights:
+        out = out.withColumn(f"{w}_before", F.col(f"_o_{w}") + F.coalesce(F.sum(w).over(inside), F.lit(0)))
+    return out.drop("_range", *[f"_o_{w}" for w in weights])
