@@ -459,3 +459,62 @@ TEAM_AVERAGES_SQL = f"""
 WITH a AS ({AGENT_PERFORMANCE_SQL})
 SELECT count(*) AS agents, avg(avg_csat) AS team_avg_csat, avg(avg_resolution_min) AS team_avg_resolution_min FROM a
 """
+
+
+def repeat_contact_flags(tickets: DataFrame, customer: str = "customer_id", ts: str = "created_at",
+                         window_seconds: int = 604800) -> DataFrame:
+    """Per (customer, creation time): whether the customer has an earlier-created
+    ticket at most ``window_seconds`` before (equal times are not earlier).
+
+    Distinct creation times are numbered within each customer by a
+    range-partitioned running count and joined to their predecessor, so a
+    customer holding a large share of all tickets is still spread over many
+    tasks (a per-customer window would put it in one).
+    """
+    from servicelens.functions.ranks import running_before
+    times = (tickets.filter(F.col(customer).isNotNull() & F.col(ts).isNotNull())
+             .select(customer, F.unix_micros(F.col(ts).cast("timestamp")).alias("_us")).distinct()
+             .withColumn("_one", F.lit(1)).withColumn("_usd", F.col("_us").cast("double")))
+    numbered = running_before(times, "_usd", ["_one"], ["_us"], [customer]).withColumnRenamed("_one_before", "_pos")
+    prev = numbered.select(customer, (F.col("_pos") + 1).alias("_pos"), F.col("_us").alias("_prev_us"))
+    flagged = numbered.join(prev, [customer, "_pos"], "left")
+    return flagged.select(customer, "_us", F.coalesce(F.col("_us") - F.col("_prev_us") <= window_seconds * 1_000_000,
+                                                      F.lit(False)).alias("repeat_contact"))
+
+
+def executive_kpis(std: DataFrame) -> DataFrame:
+    """Headline KPIs over standardized tickets: fractions, truncated percentiles and
+    the 7-day repeat-contact rate."""
+    csat = nan_to_null("csat")
+    flags = repeat_contact_flags(std)
+    rows = std.withColumn("_us", F.unix_micros(F.col("created_at").cast("timestamp"))) \
+        .join(flags, ["customer_id", "_us"], "left")
+    total = F.count(F.lit(1))
+    critical = F.col("priority") == "Critical"
+    return rows.agg(
+        total.alias("total_tickets"),
+        F.try_divide(F.count_if(F.col("status") == "Solved").cast("double"), total.cast("double")).alias("solved_rate"),
+        F.percentile("first_response_minutes", 0.5).cast("long").alias("median_first_response_minutes"),
+        F.percentile("resolution_minutes", 0.75).cast("long").alias("p75_resolution_minutes"),
+        F.avg(csat).alias("csat_avg"),
+        F.try_divide(F.count_if(csat <= 2).cast("double"), F.count(csat).cast("double")).alias("low_csat_rate"),
+        F.try_divide(F.count_if(critical & F.coalesce(F.col("sla_breached"), F.lit(False))).cast("double"),
+                     F.count_if(critical).cast("double")).alias("critical_sla_breach_rate"),
+        F.try_divide(F.count_if(F.coalesce(F.col("repeat_contact"), F.lit(False))).cast("double"),
+                     total.cast("double")).alias("repeat_contact_7d_rate"))
+
+
+EXECUTIVE_KPIS_SQL = f"""
+WITH s AS ({STANDARDIZED_SQL}),
+r AS (SELECT s.*, EXISTS (SELECT 1 FROM s p WHERE p.customer_id = s.customer_id AND p.created_at < s.created_at
+        AND p.created_at >= s.created_at - INTERVAL 604800 SECOND) AS rep FROM s)
+SELECT count(*) AS total_tickets, count(*) FILTER (WHERE status = 'Solved')::DOUBLE / count(*) AS solved_rate,
+  CAST(trunc(quantile_cont(first_response_minutes, 0.5)) AS BIGINT) AS median_first_response_minutes,
+  CAST(trunc(quantile_cont(resolution_minutes, 0.75)) AS BIGINT) AS p75_resolution_minutes,
+  avg(csat_clean) AS csat_avg,
+  count(*) FILTER (WHERE csat_clean <= 2)::DOUBLE / NULLIF(count(csat_clean), 0) AS low_csat_rate,
+  count(*) FILTER (WHERE priority = 'Critical' AND sla_breached)::DOUBLE
+    / NULLIF(count(*) FILTER (WHERE priority = 'Critical'), 0) AS critical_sla_breach_rate,
+  count(*) FILTER (WHERE rep)::DOUBLE / count(*) AS repeat_contact_7d_rate
+FROM r
+"""

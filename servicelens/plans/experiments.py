@@ -46,7 +46,7 @@ def segment_power(spark, base_dir):
 
 def experiment_readout(spark, base_dir, out_dir=None):
     """Full readout per experiment and metric, exported as JSON."""
-    out = out_dir or output_dir(spark, "experiment_readout")
+    out = out_dir or output_dir(spark, "experiment_readout", base_dir)
     write_table(X.experiment_readout(_ab(spark, base_dir)), f"{out}/readout")
     readout = read_back(spark, f"{out}/readout")
     write_json(readout, f"{out}/readout_json")

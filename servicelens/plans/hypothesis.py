@@ -58,7 +58,7 @@ def wilcoxon_signed_rank(spark, base_dir):
 
 def ticket_stats_report(spark, base_dir, out_dir=None):
     """The fixed statistics battery, exported as JSON."""
-    out = out_dir or output_dir(spark, "ticket_stats_report")
+    out = out_dir or output_dir(spark, "ticket_stats_report", base_dir)
     write_table(H.ticket_stats_report(_tickets(spark, base_dir)), f"{out}/report")
     report = read_back(spark, f"{out}/report")
     write_json(report, f"{out}/report_json")

@@ -45,7 +45,7 @@ def dq_recommendations(spark, base_dir, as_of=None):
 def quality_assessment(spark, base_dir, as_of=None, out_dir=None):
     """Score the helpdesk table, write recommendations and export the assessment as JSON."""
     tickets = read_table(spark, base_dir, "helpdesk_tickets")
-    out = out_dir or output_dir(spark, "quality_assessment")
+    out = out_dir or output_dir(spark, "quality_assessment", base_dir)
     scores = Q.quality_assessment(tickets, as_of)
     write_table(scores, f"{out}/scores")
     scores = read_back(spark, f"{out}/scores")
@@ -57,7 +57,7 @@ def quality_assessment(spark, base_dir, as_of=None, out_dir=None):
 def validate_ticket_export(spark, base_dir, out_dir=None):
     """Validate every export row; clean rows and quarantined rows (with reasons) are
     written apart, with counts per reason."""
-    out = out_dir or output_dir(spark, "validate_ticket_export")
+    out = out_dir or output_dir(spark, "validate_ticket_export", base_dir)
     checked = Q.validate_export(read_export(spark, base_dir))
     write_table(checked, f"{out}/checked")
     checked = read_back(spark, f"{out}/checked")

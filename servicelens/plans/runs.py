@@ -14,7 +14,7 @@ def _log(spark, base_dir):
 
 def run_state(spark, base_dir, out_dir=None):
     """Fold the log into current run records and export each record as JSON."""
-    out = out_dir or output_dir(spark, "run_state")
+    out = out_dir or output_dir(spark, "run_state", base_dir)
     write_table(RL.run_state(_log(spark, base_dir)), f"{out}/records")
     state = read_back(spark, f"{out}/records")
     write_json(state, f"{out}/records_json")

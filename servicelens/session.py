@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -52,7 +53,10 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
-def output_dir(spark: SparkSession, job: str) -> str:
-    """Default output folder of a job: ``servicelens.output.dir`` or the shared folder."""
+def output_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """Default output folder of a job: under ``servicelens.output.dir`` or the shared
+    folder, one subfolder per job and per input folder (so jobs run on different
+    inputs never share tables)."""
     root = spark.conf.get("servicelens.output.dir", None) or f"{shared_dir(spark)}/servicelens-output"
-    return f"{root.rstrip('/')}/{job}"
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12] if source else "default"
+    return f"{root.rstrip('/')}/{job}/{tag}"
