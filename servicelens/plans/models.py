@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 
 from servicelens.operators import models as M
 from servicelens.session import output_dir
-from servicelens.sources.sinks import read_back, write_table
+from servicelens.sources.sinks import path_exists, read_back, write_table
 from servicelens.sources.tables import read_table
 
 
@@ -27,18 +27,11 @@ def train_ticket_models(spark, base_dir, out_dir=None, trees=100):
     return read_back(spark, f"{out}/scores")
 
 
-def _models_exist(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def score_tickets(spark, base_dir, out_dir=None):
     """Score every helpdesk ticket with the saved models and write the scored table.
     Models are trained first only when none have been saved yet."""
     out = _model_dir(spark, base_dir, out_dir)
-    if not all(_models_exist(spark, f"{out}/models/{n}/metadata") for n in M.MODEL_SPECS):
+    if not all(path_exists(spark, f"{out}/models/{n}/metadata") for n in M.MODEL_SPECS):
         train_ticket_models(spark, base_dir, out_dir)
     models = {n: PipelineModel.load(f"{out}/models/{n}") for n in M.MODEL_SPECS}
     scored = M.score(models, read_table(spark, base_dir, "helpdesk_tickets"))

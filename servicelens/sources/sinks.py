@@ -35,3 +35,10 @@ def write_json(df: DataFrame, path: str) -> None:
 def read_back(spark: SparkSession, path: str) -> DataFrame:
     """Read a written table; the result no longer carries the lineage that built it."""
     return spark.read.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
