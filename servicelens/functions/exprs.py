@@ -92,3 +92,10 @@ def norm_arm(arm="arm") -> Column:
 def round_half_away(c, digits: int = 0) -> Column:
     """Round half away from zero (Spark's ``round`` on doubles does this)."""
     return F.round(col_(c), digits)
+
+
+def safe_corr(x, y) -> Column:
+    """Pearson correlation; NULL when either variance is zero (``corr`` would divide
+    by zero, which raises under ANSI mode)."""
+    x, y = col_(x), col_(y)
+    return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))

@@ -13,7 +13,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 from servicelens.functions.distributions import p_chi2, p_t_two_sided, q_t
+from servicelens.functions.exprs import safe_corr
 from servicelens.functions.frames import with_scalars
 from servicelens.functions.linalg import complete_rows, ols
 from servicelens.functions.ranks import running_before
@@ -216,7 +218,7 @@ def iv_2sls(units: DataFrame, outcome: str = "csat_after", treatment: str = "tre
         F.col(outcome).cast("double").alias("y")).dropna()
     m = rows.agg(F.count(F.lit(1)).alias("n"), F.covar_pop("z", "y").alias("czy"), F.covar_pop("z", "t").alias("czt"),
                  F.var_pop("z").alias("vz"), F.var_pop("t").alias("vt"), F.var_pop("y").alias("vy"),
-                 F.covar_pop("t", "y").alias("cty"), F.corr("z", "t").alias("corr_zt"))
+                 F.covar_pop("t", "y").alias("cty"), safe_corr("z", "t").alias("corr_zt"))
     n = F.col("n").cast("double")
     beta = F.col("czy") / F.col("czt")
     ssu = n * (F.col("vy") - 2 * beta * F.col("cty") + beta * beta * F.col("vt"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from servicelens.functions.exprs import (
-    breach_by_rule, monday_weekday, nan_to_null, norm_arm, pct,
+    breach_by_rule, monday_weekday, nan_to_null, norm_arm, pct, safe_corr,
     round_half_away, weekday_name,
 )
 from servicelens.operators.rollups import (
@@ -122,7 +122,7 @@ def dimension_values(tickets: DataFrame, dimensions=DIMENSIONS) -> DataFrame:
 
 
 def _corr_or_null(x: str, y: str) -> Column:
-    r = F.corr(x, y)
+    r = safe_corr(x, y)
     return F.when(~F.isnan(r), r)
 
 

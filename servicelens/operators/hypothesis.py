@@ -17,7 +17,7 @@ from servicelens.functions.distributions import (
     Z_975, norm_cdf_col, norm_ppf_col, p_chi2, p_f, p_kolmogorov, p_norm_two_sided,
     p_norm_upper, p_t_two_sided,
 )
-from servicelens.functions.exprs import nan_to_null
+from servicelens.functions.exprs import nan_to_null, safe_corr
 from servicelens.functions.frames import long_from_wide_structs, with_scalars
 from servicelens.functions.ranks import midranks, tie_term
 from servicelens.operators.experiments import welch_columns
@@ -351,7 +351,7 @@ def chi2_independence(df: DataFrame, row: str, col: str) -> DataFrame:
 
 
 def _corr_p(r: Column, n: Column) -> Column:
-    t = r * F.sqrt((n - 2) / (1 - r * r))
+    t = r * F.sqrt(F.try_divide(n - 2, 1 - r * r))
     return F.when(F.abs(r) >= 1, F.lit(0.0)).otherwise(p_t_two_sided(t, (n - 2).cast("double")))
 
 
@@ -368,8 +368,8 @@ def correlation(df: DataFrame, x: str, y: str, by: tuple = ("channel",), min_n:
     ry = midranks(pairs.groupBy(*by, "y").agg(F.count(F.lit(1)).alias("ties")), "y", by) \
         .select(*by, "y", F.col("midrank").alias("ry"))
     ranked = pairs.join(rx, by + ["x"]).join(ry, by + ["y"])
-    g = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.corr("x", "y").alias("r"),
-                                F.corr("rx", "ry").alias("rho")).filter(F.col("n") >= min_n)
+    g = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), safe_corr("x", "y").alias("r"),
+                                safe_corr("rx", "ry").alias("rho")).filter(F.col("n") >= min_n)
     r = F.when(~F.isnan("r"), F.col("r"))
     rho = F.when(~F.isnan("rho"), F.col("rho"))
     g = g.select(*by, "n", r.alias("pearson_r"), rho.alias("spearman_rho"))
@@ -431,7 +431,7 @@ def ticket_stats_report(tickets: DataFrame) -> DataFrame:
     kw = kruskal_wallis(three, "channel", "csat").select(
         F.lit("kruskal_channel_csat").alias("test"), "n", F.col("h_stat").alias("statistic"), "p_value")
     both = rated.filter(F.col("csat").isNotNull() & F.col("resolution_minutes").isNotNull())
-    pr = both.agg(F.count(F.lit(1)).alias("n"), F.corr("resolution_minutes", "csat").alias("r"))
+    pr = both.agg(F.count(F.lit(1)).alias("n"), safe_corr("resolution_minutes", "csat").alias("r"))
     pr = pr.select(F.lit("pearson_resolution_csat").alias("test"), "n", F.col("r").alias("statistic"),
                    _corr_p(F.col("r"), F.col("n").cast("double")).alias("p_value"))
     wt = ttest_welch_groups(tickets, "priority", "High", "Low", "resolution_minutes").select(

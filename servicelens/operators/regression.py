@@ -199,9 +199,9 @@ def residual_frame(df: DataFrame, by: list[str], features: list[str], target: st
 
 
 def _cooks(p: int) -> Column:
-    mse = F.col("sse") / (F.col("_n") - p)
+    mse = F.try_divide(F.col("sse"), (F.col("_n") - p).cast("double"))
     h = F.col("leverage")
-    return F.when(h < 1 - 1e-12, F.col("residual") ** 2 * h / (p * mse * (1 - h) ** 2))
+    return F.when(h < 1 - 1e-12, F.try_divide(F.col("residual") ** 2 * h, p * mse * (1 - h) ** 2))
 
 
 def cooks_distance(df: DataFrame, target: str = "csat", features=None) -> DataFrame:
@@ -257,15 +257,16 @@ def regression_diagnostics(df: DataFrame, target: str = "csat", features=None, b
         F.first("_n").alias("_n"))
     out = mom.join(dw, by).join(gq, by).join(bp, by)
     outliers = res.join(mom.select(*by, "residual_sd"), by).groupBy(*by).agg(
-        F.count_if(F.abs(F.col("residual") / F.col("residual_sd")) > 2.5).alias("n_outliers"),
-        F.count_if(F.col("_cooks") > 4.0 / F.col("_n")).alias("n_influential"))
+        F.count_if(F.abs(F.try_divide(F.col("residual"), F.col("residual_sd"))) > 2.5).alias("n_outliers"),
+        F.count_if(F.col("_cooks") > F.try_divide(F.lit(4.0), F.col("_n").cast("double"))).alias("n_influential"))
     out = out.join(outliers, by)
     n = F.col("n").cast("double")
     return out.select(
         *by, "n", "residual_mean", "residual_sd", "skewness", "kurtosis",
         (n * (F.col("skewness") ** 2 / 6 + F.col("kurtosis") ** 2 / 24)).alias("jarque_bera"),
-        (F.col("_num") / F.col("_den")).alias("durbin_watson"), (n * F.col("_bp_r2")).alias("bp_lm"),
-        F.when(F.col("_lo") > 0, F.col("_up") / F.col("_lo")).alias("gq_ratio"), "n_outliers", "n_influential")
+        F.try_divide(F.col("_num"), F.col("_den")).alias("durbin_watson"), (n * F.col("_bp_r2")).alias("bp_lm"),
+        F.when(F.col("_lo") > 0, F.try_divide(F.col("_up"), F.col("_lo"))).alias("gq_ratio"), "n_outliers",
+        "n_influential")
 
 
 def segment_regression_power(df: DataFrame, target: str = "csat", features=None, by: tuple = ("channel",),

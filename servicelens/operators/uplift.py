@@ -18,7 +18,9 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 from servicelens.functions.distributions import Z_975
+from servicelens.functions.exprs import safe_corr
 from servicelens.functions.frames import with_scalars
 from servicelens.functions.linalg import complete_rows
 
@@ -174,7 +176,7 @@ def effect_heterogeneity(effects: DataFrame, effect: str, features: list[str]) -
                                                          *[F.col(f).cast("double").alias(f) for f in features])
     long = e.unpivot(["_e"], features, "feature", "v").filter(F.col("v").isNotNull())
     stats = long.groupBy("feature").agg(
-        F.corr("_e", "v").alias("_corr"), F.count_distinct("v").alias("_k"),
+        safe_corr("_e", "v").alias("_corr"), F.count_distinct("v").alias("_k"),
         F.percentile("v", [0.25, 0.5, 0.75]).alias("_q"))
     joined = long.join(stats, "feature")
     quart = F.concat(F.lit("Q"), (F.size(F.filter("_q", lambda q: q < F.col("v"))) + 1).cast("string"))
