@@ -99,3 +99,13 @@ def safe_corr(x, y) -> Column:
     by zero, which raises under ANSI mode)."""
     x, y = col_(x), col_(y)
     return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+
+
+# ASCII white space trimmed from text: space, tab, newline, carriage return, form feed, vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
+def trim_ws(c) -> Column:
+    """Trim leading and trailing white space (``btrim`` with the white-space set, much
+    cheaper than a regular expression on long texts)."""
+    return F.btrim(col_(c), F.lit(WHITESPACE))

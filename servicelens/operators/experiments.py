@@ -12,7 +12,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import LongType
@@ -251,26 +251,16 @@ def ci_median_bootstrap(ab: DataFrame, metric: str = "resolution_time_min", resa
     band_w = band.withColumn("b", F.explode(reps)).withColumn(
         "w", poisson_draw(F.col("ties"),
                           _uniform(*[F.col(k) for k in by], F.col("v"), F.col("b"), F.lit(seed))))
-    part = Window.partitionBy(*by, "b")
-    cum = F.coalesce(F.sum("w").over(part.orderBy("v").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    band_w = (band_w.withColumn("_cum", cum).withColumn("_band", F.sum("w").over(part))
-              .join(tail_w, by + ["b"]))
-    total = F.col("w_below") + F.col("_band") + F.col("w_above")
-    pos_lo = F.floor((total - 1) / 2.0) - F.col("w_below")
-    pos_hi = F.ceil((total - 1) / 2.0) - F.col("w_below")
-
-    def at(pos: Column) -> Column:
-        inside = (pos >= F.col("_cum")) & (pos < F.col("_cum") + F.col("w"))
-        return F.max(F.when(inside, F.col("v")))
-
-    meds = band_w.filter(F.col("w") > 0).groupBy(*by, "b").agg(
-        at(pos_lo).alias("_v_lo"), at(pos_hi).alias("_v_hi"),
-        F.min("v").alias("_band_min"), F.max("v").alias("_band_max"),
-        F.first(pos_lo).alias("_p"))
+    edges = band.groupBy(*by).agg(F.min("v").alias("_lo_v"), F.max("v").alias("_hi_v"))
+    # The tails enter each replicate as two weighted sentinel values below and above
+    # the band; the weighted median interpolates between band values.
+    tails_w = tail_w.select(*by, "b", F.explode(F.array(
+        F.struct(F.lit(-1e300).alias("v"), F.col("w_below").alias("w")),
+        F.struct(F.lit(1e300).alias("v"), F.col("w_above").alias("w")))).alias("_t")).select(*by, "b", "_t.*")
+    weighted = band_w.select(*by, "b", "v", "w").unionByName(tails_w).filter(F.col("w") > 0)
+    meds = weighted.groupBy(*by, "b").agg(F.percentile("v", 0.5, F.col("w")).alias("_m")).join(edges, by)
     # A median falling outside the band (probability far below 1e-9) is clamped to its edge.
-    v_lo = F.coalesce("_v_lo", F.when(F.col("_p") < 0, F.col("_band_min")).otherwise(F.col("_band_max")))
-    v_hi = F.coalesce("_v_hi", F.when(F.col("_p") < 0, F.col("_band_min")).otherwise(F.col("_band_max")))
-    medians = meds.select(*by, ((v_lo + v_hi) / 2.0).alias("m"))
+    medians = meds.select(*by, F.least(F.greatest("_m", "_lo_v"), F.col("_hi_v")).alias("m"))
     bounds = medians.groupBy(*by).agg(F.percentile("m", [0.025, 0.975]).alias("q"))
     out = exact.join(sizes, by).join(bounds, by, "left")
     lo, hi = F.col("q")[0], F.col("q")[1]

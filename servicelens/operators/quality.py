@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from servicelens.functions.exprs import STANDARD_PRIORITIES, STANDARD_STATUSES
+from servicelens.functions.exprs import STANDARD_PRIORITIES, STANDARD_STATUSES, trim_ws
 from servicelens.functions.frames import long_from_wide_structs, with_scalars
 
 # Text that stands for a missing value in exports (matched after trimming, case as written).
@@ -28,11 +28,6 @@ MEASURES = ("csat", "first_response_minutes", "resolution_minutes", "handling_mi
 EXPORT_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "MM/dd/yyyy HH:mm")
 
 
-def trim_ws(c) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
-
-
 def dq_completeness(df: DataFrame) -> DataFrame:
     """Per column: true nulls, blank strings and placeholder text, missing rate and severity."""
     aggs = []

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from servicelens.functions.exprs import (
     PRIORITY_ORDER, breach_by_rule, count_true, is_weekend, lookup, nan_to_null, pct,
-    standard_priority, sunday_weekday,
+    standard_priority, sunday_weekday, trim_ws,
 )
 
 
@@ -159,8 +159,6 @@ def dedupe_taxonomy(taxonomy: DataFrame) -> DataFrame:
     return taxonomy.dropDuplicates(["issue_group"])
 
 
-_WS = r"^\s+|\s+$"
-
 
 def standardized_tickets(tickets: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Cleaned, standardized tickets joined to the issue taxonomy.
@@ -180,8 +178,8 @@ def standardized_tickets(tickets: DataFrame, taxonomy: DataFrame) -> DataFrame:
     joined = base.join(tax, base["issue_group"] == tax["_tax_group"], "left")
     listed = [
         F.col("ticket_id"), F.col("created_at"),
-        F.regexp_replace("subject", _WS, "").alias("subject"),
-        F.regexp_replace("body", _WS, "").alias("body"),
+        trim_ws("subject").alias("subject"),
+        trim_ws("body").alias("body"),
         F.length("body").cast("int").alias("text_length"),
         is_weekend("created_at").cast("int").alias("is_weekend"),
         standard_priority().alias("priority_std"),

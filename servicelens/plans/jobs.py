@@ -13,6 +13,7 @@ import logging
 
 from pyspark.sql import functions as F
 
+from servicelens.functions.exprs import trim_ws
 from servicelens.operators import cleaning as CL
 from servicelens.operators import dashboards as dash
 from servicelens.operators import rollups
@@ -61,8 +62,8 @@ def sql_ticket_metrics(spark, base_dir, out_dir=None):
     tickets = read_table(spark, base_dir, "helpdesk_tickets")
     cleaned = tickets.filter(F.col("ticket_id").isNotNull() & F.col("created_at").isNotNull()).select(
         *[c for c in tickets.columns if c not in ("subject", "body")],
-        F.regexp_replace("subject", rollups._WS, "").alias("subject"),
-        F.regexp_replace("body", rollups._WS, "").alias("body"),
+        trim_ws("subject").alias("subject"),
+        trim_ws("body").alias("body"),
         F.length("body").cast("int").alias("text_length"),
         F.dayofweek("created_at").isin(1, 7).cast("int").alias("is_weekend"))
     create_if_absent(cleaned, f"{out}/cleaned_tickets")
