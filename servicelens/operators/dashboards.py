@@ -466,20 +466,20 @@ def repeat_contact_flags(tickets: DataFrame, customer: str = "customer_id", ts:
     """Per (customer, creation time): whether the customer has an earlier-created
     ticket at most ``window_seconds`` before (equal times are not earlier).
 
-    Distinct creation times are numbered within each customer by a
-    range-partitioned running count and joined to their predecessor, so a
-    customer holding a large share of all tickets is still spread over many
-    tasks (a per-customer window would put it in one).
+    Times are bucketed into windows of that width. The predecessor of a time is
+    either earlier in its own bucket (a window per customer and bucket, so a
+    customer holding a large share of all tickets is still split by time) or
+    the latest time of the previous bucket; anything older is out of reach.
     """
-    from servicelens.functions.ranks import running_before
+    width = window_seconds * 1_000_000
     times = (tickets.filter(F.col(customer).isNotNull() & F.col(ts).isNotNull())
              .select(customer, F.unix_micros(F.col(ts).cast("timestamp")).alias("_us")).distinct()
-             .withColumn("_one", F.lit(1)).withColumn("_usd", F.col("_us").cast("double")))
-    numbered = running_before(times, "_usd", ["_one"], ["_us"], [customer]).withColumnRenamed("_one_before", "_pos")
-    prev = numbered.select(customer, (F.col("_pos") + 1).alias("_pos"), F.col("_us").alias("_prev_us"))
-    flagged = numbered.join(prev, [customer, "_pos"], "left")
-    return flagged.select(customer, "_us", F.coalesce(F.col("_us") - F.col("_prev_us") <= window_seconds * 1_000_000,
-                                                      F.lit(False)).alias("repeat_contact"))
+             .withColumn("_b", F.floor(F.col("_us") / width)))
+    prev_in_bucket = F.lag("_us").over(Window.partitionBy(customer, "_b").orderBy("_us"))
+    last_of_bucket = times.groupBy(customer, (F.col("_b") + 1).alias("_b")).agg(F.max("_us").alias("_prev_bucket"))
+    flagged = times.withColumn("_prev", prev_in_bucket).join(last_of_bucket, [customer, "_b"], "left")
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_bucket"))
+    return flagged.select(customer, "_us", F.coalesce(F.col("_us") - prev <= width, F.lit(False)).alias("repeat_contact"))
 
 
 def executive_kpis(std: DataFrame) -> DataFrame:

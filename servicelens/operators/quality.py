@@ -303,10 +303,13 @@ def validate_export(export: DataFrame) -> DataFrame:
     Exact copies after the first are found by numbering rows and keeping, per
     distinct row content, the smallest number: an aggregate by content plus a
     join (Spark's adaptive skew handling splits a content group holding a large
-    share of the rows) instead of one window per content group.
+    share of the rows) instead of one window per content group. Content is
+    keyed by two independent 64-bit hashes of all columns.
     """
     cols = export.columns
-    content = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    content = F.struct(F.xxhash64(*[F.col(c) for c in cols]).alias("h1"),
+                       F.hash(*[F.col(c) for c in cols]).alias("h2"),
+                       F.xxhash64(F.lit("salt"), *[F.col(c) for c in reversed(cols)]).alias("h3"))
     numbered = export.withColumn("_row", F.monotonically_increasing_id()).withColumn("_content", content)
     firsts = numbered.groupBy("_content").agg(F.min("_row").alias("_first"))
     marked = numbered.join(firsts, "_content")
