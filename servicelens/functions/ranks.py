@@ -77,3 +77,49 @@ def running_before(df: DataFrame, value: str, weights: list[str], tiebreak: list
     for w in weights:
         out = out.withColumn(f"{w}_before", F.col(f"_o_{w}") + F.coalesce(F.sum(w).over(inside), F.lit(0)))
     return out.drop("_range", *[f"_o_{w}" for w in weights])
+
+
+def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | None = None,
+                    ranges: int = 256) -> DataFrame:
+    """Exact, linearly interpolated quantiles without gathering a group's values in one task.
+
+    Spark's ``percentile`` finishes each group in one task holding every distinct
+    value; for a whole large table that is one task and one huge map. Here the
+    quantile positions are turned into target ranks, the value ranges holding
+    those ranks are found from per-range totals, and only those ranges are
+    ordered (in parallel) to read the values at the target ranks. Returns one
+    row per group with ``q``, an array in the order of ``probs``.
+    """
+    by = list(by or [])
+    keyless = not by
+    if keyless:
+        df, by = df.withColumn("_all", F.lit(0)), ["_all"]
+    counts = (df.filter(F.col(value).isNotNull()).groupBy(*by, value)
+              .agg(F.count(F.lit(1)).alias("_ties")))
+    edges = counts.agg(F.percentile_approx(F.col(value).cast("double"),
+                                           [i / ranges for i in range(1, ranges)], 10000).alias("_edges"))
+    v = F.col(value).cast("double")
+    with_range = with_scalars(counts, edges).withColumn(
+        "_range", F.size(F.filter("_edges", lambda e: e < v))).drop("_edges")
+    totals = with_range.groupBy(*by, "_range").agg(F.sum("_ties").alias("_rt"))
+    part = Window.partitionBy(*by)
+    totals = (totals.withColumn("_off", F.coalesce(F.sum("_rt").over(
+        part.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .withColumn("_n", F.sum("_rt").over(part)))
+    pos = F.explode(F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(float(p)).alias("_p")) for i, p in enumerate(probs)]))
+    targets = (totals.select(*by, "_n").distinct().select(*by, "_n", pos.alias("_t")).select(*by, "_n", "_t.*")
+               .withColumn("_pos", F.col("_p") * (F.col("_n") - 1))
+               .select(*by, "_i", "_pos", F.explode(F.array(F.floor("_pos"), F.ceil("_pos"))).alias("_k")))
+    located = targets.join(totals, by).filter((F.col("_k") >= F.col("_off")) & (F.col("_k") < F.col("_off") + F.col("_rt")))
+    needed = located.select(*by, "_range", "_off").distinct()
+    inside = Window.partitionBy(*by, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    ordered = (with_range.join(needed, by + ["_range"])
+               .withColumn("_before", F.col("_off") + F.coalesce(F.sum("_ties").over(inside), F.lit(0))))
+    picked = (ordered.join(located.select(*by, "_range", "_i", "_pos", "_k"), by + ["_range"])
+              .filter((F.col("_k") >= F.col("_before")) & (F.col("_k") < F.col("_before") + F.col("_ties")))
+              .groupBy(*by, "_i").agg(F.first("_pos").alias("_pos"),
+                                      F.min_by(v, "_k").alias("_lo"), F.max_by(v, "_k").alias("_hi")))
+    interp = F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo"))
+    out = (picked.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("_i", interp.alias("_q")))).alias("_qs"))
+           .select(*by, F.transform("_qs", lambda s: s["_q"]).alias("q")))
+    return out.drop("_all") if keyless else out

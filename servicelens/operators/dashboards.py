@@ -17,6 +17,8 @@ from servicelens.functions.exprs import (
     breach_by_rule, monday_weekday, nan_to_null, norm_arm, pct, safe_corr,
     round_half_away, weekday_name,
 )
+from servicelens.functions.frames import with_scalars
+from servicelens.functions.ranks import exact_quantiles
 from servicelens.operators.rollups import (
     BREACH_SQL, CSAT_SQL, DAILY_METRICS_SQL, MV_DAILY_METRICS_SQL, STANDARDIZED_SQL,
     AGENT_PERFORMANCE_SQL, ISSUE_TYPE_METRICS_SQL,
@@ -491,17 +493,22 @@ def executive_kpis(std: DataFrame) -> DataFrame:
         .join(flags, ["customer_id", "_us"], "left")
     total = F.count(F.lit(1))
     critical = F.col("priority") == "Critical"
-    return rows.agg(
+    fr = exact_quantiles(std, "first_response_minutes", [0.5]).select(F.col("q")[0].cast("long").alias("_fr"))
+    res = exact_quantiles(std, "resolution_minutes", [0.75]).select(F.col("q")[0].cast("long").alias("_res"))
+    kpis = rows.agg(
         total.alias("total_tickets"),
         F.try_divide(F.count_if(F.col("status") == "Solved").cast("double"), total.cast("double")).alias("solved_rate"),
-        F.percentile("first_response_minutes", 0.5).cast("long").alias("median_first_response_minutes"),
-        F.percentile("resolution_minutes", 0.75).cast("long").alias("p75_resolution_minutes"),
         F.avg(csat).alias("csat_avg"),
         F.try_divide(F.count_if(csat <= 2).cast("double"), F.count(csat).cast("double")).alias("low_csat_rate"),
         F.try_divide(F.count_if(critical & F.coalesce(F.col("sla_breached"), F.lit(False))).cast("double"),
                      F.count_if(critical).cast("double")).alias("critical_sla_breach_rate"),
         F.try_divide(F.count_if(F.coalesce(F.col("repeat_contact"), F.lit(False))).cast("double"),
                      total.cast("double")).alias("repeat_contact_7d_rate"))
+    # Global percentiles by distributed rank selection; a quantile of no values stays NULL.
+    out = with_scalars(with_scalars(kpis, fr.agg(F.first("_fr").alias("_fr"))), res.agg(F.first("_res").alias("_res")))
+    return out.select("total_tickets", "solved_rate", F.col("_fr").alias("median_first_response_minutes"),
+                      F.col("_res").alias("p75_resolution_minutes"), "csat_avg", "low_csat_rate",
+                      "critical_sla_breach_rate", "repeat_contact_7d_rate")
 
 
 EXECUTIVE_KPIS_SQL = f"""

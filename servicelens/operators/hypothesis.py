@@ -19,7 +19,7 @@ from servicelens.functions.distributions import (
 )
 from servicelens.functions.exprs import nan_to_null, safe_corr
 from servicelens.functions.frames import long_from_wide_structs, with_scalars
-from servicelens.functions.ranks import midranks, tie_term
+from servicelens.functions.ranks import exact_quantiles, midranks, tie_term
 from servicelens.operators.experiments import welch_columns
 
 MEASURES = ("csat", "first_response_minutes", "resolution_minutes", "handling_minutes", "wait_minutes")
@@ -34,27 +34,35 @@ def _effect_label(value: Column, small: float, medium: float, large: float) -> C
 
 
 def describe(df: DataFrame, measures=MEASURES) -> DataFrame:
-    """Moments, exact quantiles, smallest mode, spread and shape per measure, in one
-    wide aggregate (one scan for all measures)."""
+    """Moments, exact quantiles, smallest mode, spread and shape per measure.
+
+    Moments come from one wide aggregate. Quantiles and the mode work on
+    (measure, value) counts: quantiles by distributed rank selection
+    (``exact_quantiles``) and the mode by a count-ordered ``min_by``, so no task
+    ever holds all distinct values of a measure.
+    """
     cols = list(measures)
     vals = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in cols])
-    probs = list(QUANTILES.values())
     wide = vals.agg(*[F.struct(
-        F.count(c).alias("n"), F.avg(c).alias("mean"), F.percentile(c, probs).alias("q"),
-        F.mode(c, True).alias("mode"), F.stddev_samp(c).alias("sd"), F.var_samp(c).alias("variance"),
-        F.min(c).alias("min"), F.max(c).alias("max"), F.skewness(c).alias("skewness"),
-        F.kurtosis(c).alias("kurtosis")).alias(c) for c in cols])
-    long = long_from_wide_structs(wide, cols, "measure")
+        F.count(c).alias("n"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("sd"),
+        F.var_samp(c).alias("variance"), F.min(c).alias("min"), F.max(c).alias("max"),
+        F.skewness(c).alias("skewness"), F.kurtosis(c).alias("kurtosis")).alias(c) for c in cols])
+    moments = long_from_wide_structs(wide, cols, "measure")
+    long = vals.unpivot([], cols, "measure", "v").filter(F.col("v").isNotNull())
+    quant = exact_quantiles(long, "v", list(QUANTILES.values()), ["measure"])
+    modes = (long.groupBy("measure", "v").agg(F.count(F.lit(1)).alias("_c"))
+             .groupBy("measure").agg(F.min_by("v", F.struct(-F.col("_c"), F.col("v"))).alias("mode")))
+    joined = moments.join(quant, "measure", "left").join(modes, "measure", "left")
     q = {name: F.col("q")[i] for i, name in enumerate(QUANTILES)}
-    return long.select(
+    return joined.select(
         "measure", "n", "mean", q["median"].alias("median"), "mode", "sd", "variance", "min", "max",
         (F.col("max") - F.col("min")).alias("range"), q["q1"].alias("q1"), q["q3"].alias("q3"),
         (q["q3"] - q["q1"]).alias("iqr"), q["p05"].alias("p05"), q["p10"].alias("p10"),
         q["p90"].alias("p90"), q["p95"].alias("p95"), q["p99"].alias("p99"),
         F.when(~F.isnan("skewness"), F.col("skewness")).alias("skewness"),
         F.when(~F.isnan("kurtosis"), F.col("kurtosis")).alias("kurtosis"),
-        F.when(F.col("mean") != 0, 100.0 * F.col("sd") / F.col("mean")).alias("cv_pct"),
-        (F.col("sd") / F.sqrt(F.col("n"))).alias("sem"))
+        F.when(F.col("mean") != 0, F.try_divide(100.0 * F.col("sd"), F.col("mean"))).alias("cv_pct"),
+        F.try_divide(F.col("sd"), F.sqrt(F.col("n"))).alias("sem"))
 
 
 # --- normality ---------------------------------------------------------------

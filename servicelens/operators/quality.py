@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from servicelens.functions.exprs import STANDARD_PRIORITIES, STANDARD_STATUSES, trim_ws
 from servicelens.functions.frames import long_from_wide_structs, with_scalars
+from servicelens.functions.ranks import exact_quantiles
 
 # Text that stands for a missing value in exports (matched after trimming, case as written).
 PLACEHOLDERS = ("N/A", "NA", "null", "None", "-", "Unknown")
@@ -76,31 +77,31 @@ def _nan_null(c: str) -> Column:
 
 def dq_outliers(df: DataFrame, columns=MEASURES) -> DataFrame:
     """Per numeric column: exact quartiles, 1.5·IQR fences, values strictly outside,
-    their rate over all rows, and the range. Two passes: quartiles, then counts
-    against the broadcast fences."""
+    their rate over all rows, and the range.
+
+    Range and row count come from one wide aggregate; quartiles by distributed
+    rank selection over (column, value) counts; outliers by counting against
+    the fences joined back per column (one row per column, broadcast).
+    """
     cols = list(columns)
     vals = df.select(*[_nan_null(c).cast("double").alias(c) for c in cols])
-    stats = vals.agg(F.count(F.lit(1)).alias("_rows"), *[
-        F.struct(F.percentile(c, [0.25, 0.75]).alias("q"), F.min(c).alias("min"), F.max(c).alias("max"))
-        .alias(f"_s_{c}") for c in cols])
-    fenced = stats.select("_rows", *[
-        F.struct(F.col(f"_s_{c}.q")[0].alias("q1"), F.col(f"_s_{c}.q")[1].alias("q3"),
-                 F.col(f"_s_{c}.min").alias("min"), F.col(f"_s_{c}.max").alias("max")).alias(f"_f_{c}")
-        for c in cols])
-    iqr = {c: F.col(f"_f_{c}.q3") - F.col(f"_f_{c}.q1") for c in cols}
-    lo = {c: F.col(f"_f_{c}.q1") - 1.5 * iqr[c] for c in cols}
-    hi = {c: F.col(f"_f_{c}.q3") + 1.5 * iqr[c] for c in cols}
-    counted = with_scalars(vals, fenced).agg(
-        *[F.count_if((F.col(c) < lo[c]) | (F.col(c) > hi[c])).alias(f"_o_{c}") for c in cols])
-    both = with_scalars(fenced, counted)
-    wide = both.select(*[
-        F.struct(F.col(f"_f_{c}.q1").alias("q1"), F.col(f"_f_{c}.q3").alias("q3"),
-                 lo[c].alias("lower_fence"), hi[c].alias("upper_fence"),
-                 F.col(f"_o_{c}").alias("outliers"),
-                 F.try_divide(F.col(f"_o_{c}").cast("double"), F.col("_rows").cast("double")).alias("outlier_rate"),
-                 F.col(f"_f_{c}.min").alias("min"), F.col(f"_f_{c}.max").alias("max")).alias(c)
-        for c in cols])
-    return long_from_wide_structs(wide, cols, "column_name")
+    wide = vals.agg(F.count(F.lit(1)).alias("_rows"),
+                    *[F.struct(F.min(c).alias("min"), F.max(c).alias("max")).alias(c) for c in cols])
+    ranges = (wide.unpivot(["_rows"], cols, "column_name", "_s").select("column_name", "_rows", "_s.*"))
+    long = vals.unpivot([], cols, "column_name", "v").filter(F.col("v").isNotNull())
+    quart = exact_quantiles(long, "v", [0.25, 0.75], ["column_name"]).select(
+        "column_name", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
+    fences = quart.select("column_name", "q1", "q3",
+                          (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lower_fence"),
+                          (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("upper_fence"))
+    outside = (long.join(F.broadcast(fences), "column_name")
+               .groupBy("column_name").agg(F.count_if((F.col("v") < F.col("lower_fence"))
+                                                      | (F.col("v") > F.col("upper_fence"))).alias("_out")))
+    out = ranges.join(fences, "column_name", "left").join(outside, "column_name", "left")
+    n_out = F.coalesce(F.col("_out"), F.lit(0)).cast("long")
+    return out.select("column_name", "q1", "q3", "lower_fence", "upper_fence", n_out.alias("outliers"),
+                      F.try_divide(n_out.cast("double"), F.col("_rows").cast("double")).alias("outlier_rate"),
+                      "min", "max")
 
 
 def dq_consistency(df: DataFrame, id_col: str = "ticket_id", columns=MEASURES) -> DataFrame:
