@@ -90,10 +90,10 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str]
     ordered (in parallel) to read the values at the target ranks. Returns one
     row per group with ``q``, an array in the order of ``probs``.
     """
-    by = list(by or [])
-    keyless = not by
-    if keyless:
-        df, by = df.withColumn("_all", F.lit(0)), ["_all"]
+    keys = list(by or [])
+    # Group keys travel as one struct (never null itself), so NULL keys join like any value.
+    df = df.withColumn("_grp", F.struct(*keys) if keys else F.struct(F.lit(0).alias("_all")))
+    by = ["_grp"]
     counts = (df.filter(F.col(value).isNotNull()).groupBy(*by, value)
               .agg(F.count(F.lit(1)).alias("_ties")))
     edges = counts.agg(F.percentile_approx(F.col(value).cast("double"),
@@ -122,4 +122,31 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str]
     interp = F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo"))
     out = (picked.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("_i", interp.alias("_q")))).alias("_qs"))
            .select(*by, F.transform("_qs", lambda s: s["_q"]).alias("q")))
-    return out.drop("_all") if keyless else out
+    return out.select(*[F.col("_grp")[k].alias(k) for k in keys], "q")
+
+
+# Inputs estimated below this size compute quantiles in one aggregate pass.
+SINGLE_PASS_BYTES = 512 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a DataFrame (from file sizes; no job runs)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | None = None) -> DataFrame:
+    """Exact interpolated quantiles per group as an array column ``q``.
+
+    Small inputs (estimated below ``servicelens.quantiles.singlePassBytes``,
+    default 512 MB) use Spark's one-pass ``percentile``; larger ones use the
+    distributed rank selection of ``exact_quantiles``. Both give the same values.
+    """
+    by = list(by or [])
+    conf = df.sparkSession.conf.get("servicelens.quantiles.singlePassBytes", None)
+    limit = int(conf) if conf else SINGLE_PASS_BYTES
+    if estimated_bytes(df) > limit:
+        return exact_quantiles(df, value, probs, by)
+    agg = F.percentile(value, [float(p) for p in probs]).alias("q")
+    rows = df.filter(F.col(value).isNotNull())
+    return rows.groupBy(*by).agg(agg) if by else rows.agg(agg)

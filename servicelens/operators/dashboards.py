@@ -18,7 +18,7 @@ from servicelens.functions.exprs import (
     round_half_away, weekday_name,
 )
 from servicelens.functions.frames import with_scalars
-from servicelens.functions.ranks import exact_quantiles
+from servicelens.functions.ranks import quantiles
 from servicelens.operators.rollups import (
     BREACH_SQL, CSAT_SQL, DAILY_METRICS_SQL, MV_DAILY_METRICS_SQL, STANDARDIZED_SQL,
     AGENT_PERFORMANCE_SQL, ISSUE_TYPE_METRICS_SQL,
@@ -493,8 +493,8 @@ def executive_kpis(std: DataFrame) -> DataFrame:
         .join(flags, ["customer_id", "_us"], "left")
     total = F.count(F.lit(1))
     critical = F.col("priority") == "Critical"
-    fr = exact_quantiles(std, "first_response_minutes", [0.5]).select(F.col("q")[0].cast("long").alias("_fr"))
-    res = exact_quantiles(std, "resolution_minutes", [0.75]).select(F.col("q")[0].cast("long").alias("_res"))
+    fr = quantiles(std, "first_response_minutes", [0.5]).select(F.col("q")[0].cast("long").alias("_fr"))
+    res = quantiles(std, "resolution_minutes", [0.75]).select(F.col("q")[0].cast("long").alias("_res"))
     kpis = rows.agg(
         total.alias("total_tickets"),
         F.try_divide(F.count_if(F.col("status") == "Solved").cast("double"), total.cast("double")).alias("solved_rate"),

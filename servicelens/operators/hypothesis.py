@@ -19,7 +19,7 @@ from servicelens.functions.distributions import (
 )
 from servicelens.functions.exprs import nan_to_null, safe_corr
 from servicelens.functions.frames import long_from_wide_structs, with_scalars
-from servicelens.functions.ranks import exact_quantiles, midranks, tie_term
+from servicelens.functions.ranks import midranks, quantiles, tie_term
 from servicelens.operators.experiments import welch_columns
 
 MEASURES = ("csat", "first_response_minutes", "resolution_minutes", "handling_minutes", "wait_minutes")
@@ -49,7 +49,7 @@ def describe(df: DataFrame, measures=MEASURES) -> DataFrame:
         F.skewness(c).alias("skewness"), F.kurtosis(c).alias("kurtosis")).alias(c) for c in cols])
     moments = long_from_wide_structs(wide, cols, "measure")
     long = vals.unpivot([], cols, "measure", "v").filter(F.col("v").isNotNull())
-    quant = exact_quantiles(long, "v", list(QUANTILES.values()), ["measure"])
+    quant = quantiles(long, "v", list(QUANTILES.values()), ["measure"])
     modes = (long.groupBy("measure", "v").agg(F.count(F.lit(1)).alias("_c"))
              .groupBy("measure").agg(F.min_by("v", F.struct(-F.col("_c"), F.col("v"))).alias("mode")))
     joined = moments.join(quant, "measure", "left").join(modes, "measure", "left")

@@ -51,3 +51,20 @@ def test_segmented_equals_each_segment(spark, sf_dir):
         assert len(alone) == 1
         assert abs(alone[0].t_stat - together[exp].t_stat) < 1e-9
         assert alone[0].n_control == together[exp].n_control
+
+
+def test_single_pass_and_distributed_quantiles_agree(spark, sf_dir):
+    from servicelens.functions.ranks import exact_quantiles, quantiles
+    t = read_table(spark, sf_dir, "helpdesk_tickets")
+    probs = [0.05, 0.25, 0.5, 0.75, 0.99]
+    a = {r.channel: r.q for r in quantiles(t, "resolution_minutes", probs, ["channel"]).collect()}
+    b = {r.channel: r.q for r in exact_quantiles(t, "resolution_minutes", probs, ["channel"]).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert all(abs(x - y) <= 1e-9 * max(1.0, abs(x)) for x, y in zip(a[k], b[k]))
+    spark.conf.set("servicelens.quantiles.singlePassBytes", "1")
+    try:
+        c = {r.channel: r.q for r in quantiles(t, "resolution_minutes", probs, ["channel"]).collect()}
+    finally:
+        spark.conf.unset("servicelens.quantiles.singlePassBytes")
+    assert c == b
