@@ -109,3 +109,10 @@ def trim_ws(c) -> Column:
     """Trim leading and trailing white space (``btrim`` with the white-space set, much
     cheaper than a regular expression on long texts)."""
     return F.btrim(col_(c), F.lit(WHITESPACE))
+
+
+def epoch_micros(ts) -> Column:
+    """Microseconds since 1970-01-01 of a zone-less timestamp, independent of the
+    session time zone (a cast to a zoned timestamp would shift across DST changes)."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, col_(ts).cast("timestamp_ntz"))

@@ -14,7 +14,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from servicelens.functions.exprs import lookup, sla_limit
+from servicelens.functions.exprs import epoch_micros, lookup, sla_limit
 from servicelens.functions.frames import with_scalars
 from servicelens.operators.quality import EXPORT_FORMATS
 
@@ -64,7 +64,7 @@ def clip_keep_null(c: Column, lo: float, hi: float) -> Column:
 
 
 def minutes_between(later: Column, earlier: Column) -> Column:
-    return (F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))) / 6e7
+    return (epoch_micros(later) - epoch_micros(earlier)) / 6e7
 
 
 def parse_flag(c: Column) -> Column:

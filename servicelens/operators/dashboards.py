@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from servicelens.functions.exprs import (
-    breach_by_rule, monday_weekday, nan_to_null, norm_arm, pct, safe_corr,
+    breach_by_rule, epoch_micros, monday_weekday, nan_to_null, norm_arm, pct, safe_corr,
     round_half_away, weekday_name,
 )
 from servicelens.functions.frames import with_scalars
@@ -475,7 +475,7 @@ def repeat_contact_flags(tickets: DataFrame, customer: str = "customer_id", ts:
     """
     width = window_seconds * 1_000_000
     times = (tickets.filter(F.col(customer).isNotNull() & F.col(ts).isNotNull())
-             .select(customer, F.unix_micros(F.col(ts).cast("timestamp")).alias("_us")).distinct()
+             .select(customer, epoch_micros(F.col(ts)).alias("_us")).distinct()
              .withColumn("_b", F.floor(F.col("_us") / width)))
     prev_in_bucket = F.lag("_us").over(Window.partitionBy(customer, "_b").orderBy("_us"))
     last_of_bucket = times.groupBy(customer, (F.col("_b") + 1).alias("_b")).agg(F.max("_us").alias("_prev_bucket"))
@@ -489,7 +489,7 @@ def executive_kpis(std: DataFrame) -> DataFrame:
     the 7-day repeat-contact rate."""
     csat = nan_to_null("csat")
     flags = repeat_contact_flags(std)
-    rows = std.withColumn("_us", F.unix_micros(F.col("created_at").cast("timestamp"))) \
+    rows = std.withColumn("_us", epoch_micros(F.col("created_at"))) \
         .join(flags, ["customer_id", "_us"], "left")
     total = F.count(F.lit(1))
     critical = F.col("priority") == "Critical"

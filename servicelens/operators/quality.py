@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from servicelens.functions.exprs import STANDARD_PRIORITIES, STANDARD_STATUSES, trim_ws
+from servicelens.functions.exprs import STANDARD_PRIORITIES, STANDARD_STATUSES, epoch_micros, trim_ws
 from servicelens.functions.frames import long_from_wide_structs, with_scalars
 from servicelens.functions.ranks import quantiles
 
@@ -157,7 +157,7 @@ def dq_accuracy(export: DataFrame, max_violation_rate: float = 0.05) -> DataFram
 
 
 def _hours_between(later: Column, earlier: Column) -> Column:
-    return (F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))) / 3.6e9
+    return (epoch_micros(later) - epoch_micros(earlier)) / 3.6e9
 
 
 def dq_freshness(df: DataFrame, as_of: str, time_col: str = "created_at",
@@ -180,7 +180,7 @@ def dq_gaps(df: DataFrame, time_col: str = "created_at", expected_hours: float =
     long as the time span divided by the threshold) is ordered by a window.
     """
     limit_us = int(expected_hours * factor * 3600 * 1_000_000)
-    us = F.unix_micros(F.col(time_col).cast("timestamp"))
+    us = epoch_micros(F.col(time_col))
     buckets = (df.filter(F.col(time_col).isNotNull())
                .groupBy(F.floor(us / limit_us).alias("b"))
                .agg(F.min(time_col).alias("first"), F.max(time_col).alias("last")))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from servicelens.functions.distributions import Z_975, f_ppf, ncf_sf, p_t_two_sided, q_t
-from servicelens.functions.exprs import nan_to_null
+from servicelens.functions.exprs import epoch_micros, nan_to_null
 from servicelens.functions.frames import with_scalars
 from servicelens.functions.linalg import complete_rows, gram, ols
 from servicelens.functions.ranks import midranks, running_before
@@ -234,10 +234,10 @@ def regression_diagnostics(df: DataFrame, target: str = "csat", features=None, b
     res, fit = residual_frame(df, by, features, target, keep)
     p = len(features) + 1
     res = res.withColumn("_cooks", _cooks(p))
-    ordered = res.withColumn("_t", F.unix_micros(F.col(order[0]).cast("timestamp")).cast("double"))
+    ordered = res.withColumn("_t", epoch_micros(F.col(order[0])).cast("double"))
     kinds = dict(ordered.dtypes)
     for o in order[1:]:
-        key = F.unix_micros(F.col(o).cast("timestamp")) if kinds[o].startswith("timestamp") else F.col(o).cast("long")
+        key = epoch_micros(F.col(o)) if kinds[o].startswith("timestamp") else F.col(o).cast("long")
         ordered = ordered.withColumn(f"_k_{o}", F.coalesce(key, F.lit(-(1 << 62))))
     pos = _positions(ordered, by, ["_t"] + [f"_k_{o}" for o in order[1:]] + ["residual"])
     prev = pos.select(*by, (F.col("_pos") + 1).alias("_pos"), F.col("residual").alias("_prev"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from servicelens.functions.exprs import SLA_LIMIT_MINUTES, lookup
+from servicelens.functions.exprs import SLA_LIMIT_MINUTES, epoch_micros, lookup
 from servicelens.functions.frames import with_scalars
 from servicelens.sources.sinks import path_exists
 from servicelens.sources.tables import TICKET_EVENT_SCHEMA
@@ -78,7 +78,7 @@ def stream_ticket_state(spark: SparkSession, base_dir: str, out_dir: str) -> Dat
 
 def daily_event_stream(events: DataFrame) -> DataFrame:
     ev = events.dropDuplicates(["event_id"]).withColumn("event_date", F.to_date("event_ts"))
-    delay = (F.unix_micros(F.col("ingest_ts").cast("timestamp")) - F.unix_micros(F.col("event_ts").cast("timestamp"))) / 1e6
+    delay = (epoch_micros(F.col("ingest_ts")) - epoch_micros(F.col("event_ts"))) / 1e6
     return ev.groupBy("event_date", "event_type").agg(
         F.count(F.lit(1)).alias("n_events"), F.sum(F.when(F.col("csat").isNotNull() & ~F.isnan("csat"), F.col("csat")))
         .alias("csat_sum"), F.count(F.when(~F.isnan("csat"), F.col("csat"))).alias("csat_n"),
@@ -127,7 +127,7 @@ def sla_alerts(state: DataFrame, as_of) -> DataFrame:
     s = state.filter(F.col("created_at").isNotNull()).withColumn("limit_minutes", limit) \
         .filter(F.col("limit_minutes").isNotNull()).withColumn("resolved_at", resolved)
     end = F.coalesce(F.col("resolved_at"), as_of)
-    elapsed = (F.unix_micros(end.cast("timestamp")) - F.unix_micros(F.col("created_at").cast("timestamp"))) / 6e7
+    elapsed = (epoch_micros(end) - epoch_micros(F.col("created_at"))) / 6e7
     return s.withColumn("elapsed_minutes", elapsed).filter(F.col("elapsed_minutes") > F.col("limit_minutes")).select(
         "ticket_id", "priority", "created_at", "resolved_at", "elapsed_minutes", "limit_minutes",
         F.col("resolved_at").isNotNull().alias("resolved"))
