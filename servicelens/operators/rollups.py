@@ -3,7 +3,7 @@
 Two families share this module:
 
 * the ticket rollups (daily, issue group, agent, priority, channel, run
-  summary) count every stored row, repeats included, and judge SLA breaches by
+  summary) count every stored row, repeats included, and decide SLA breaches by
   resolution time against the priority's limit;
 * the SQL-layer rollups first standardize tickets (drop rows without id or
   creation time, standard priority, taxonomy issue groups) and use the
