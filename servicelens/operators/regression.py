@@ -24,6 +24,7 @@ from servicelens.functions.exprs import epoch_micros, nan_to_null
 from servicelens.functions.frames import with_scalars
 from servicelens.functions.linalg import complete_rows, gram, ols
 from servicelens.functions.ranks import midranks, running_before
+from servicelens.session import shared_dir
 
 MINUTE_FEATURES = ["first_response_minutes", "resolution_minutes", "handling_minutes", "wait_minutes"]
 
@@ -221,7 +222,8 @@ def _positions(df: DataFrame, by: list[str], order: list[str]) -> DataFrame:
 
 
 def regression_diagnostics(df: DataFrame, target: str = "csat", features=None, by: tuple = ("channel",),
-                           order=("created_at", "ticket_id", "updated_at")) -> DataFrame:
+                           order=("created_at", "ticket_id", "updated_at"),
+                           checkpoint_residuals: bool = True) -> DataFrame:
     """Residual diagnostics per segment of the OLS fit of ``target`` on ``features``.
 
     Durbin-Watson needs each residual's predecessor in time: rows are numbered
@@ -234,6 +236,11 @@ def regression_diagnostics(df: DataFrame, target: str = "csat", features=None, b
     res, fit = residual_frame(df, by, features, target, keep)
     p = len(features) + 1
     res = res.withColumn("_cooks", _cooks(p))
+    if checkpoint_residuals:
+        # Five branches read the residuals; a reliable checkpoint in the shared folder
+        # computes the scan, join and fit once and cuts their lineage.
+        shared_dir(res.sparkSession)
+        res = res.checkpoint(eager=True)
     ordered = res.withColumn("_t", epoch_micros(F.col(order[0])).cast("double"))
     kinds = dict(ordered.dtypes)
     for o in order[1:]:

@@ -38,3 +38,19 @@ def test_stream_resumes_without_loss_or_doubling(spark, data_root, fn, sql, keys
     final = fn(spark, str(feed), out_dir=out)
     con.execute(f"CREATE VIEW ticket_events AS SELECT * FROM '{feed}/ticket_events*.parquet'")
     compare(final, con, sql, keys, rel=1e-9)
+
+
+def test_alerts_are_emitted_once(spark, data_root, tmp_path):
+    src = os.path.join(data_root, "sf0.01", "ticket_events.parquet")
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    con = duckdb.connect()
+    con.execute(f"COPY (SELECT * FROM '{src}' ORDER BY ingest_ts LIMIT 4000) TO '{feed}/ticket_events.parquet'")
+    out = str(tmp_path / "out")
+    streams.stream_sla_alerts(spark, str(feed), out_dir=out)
+    con.execute(f"COPY (SELECT * FROM '{src}' ORDER BY ingest_ts OFFSET 4000) TO '{feed}/ticket_events_2.parquet'")
+    streams.stream_sla_alerts(spark, str(feed), out_dir=out)
+    streams.stream_sla_alerts(spark, str(feed), out_dir=out)
+    emitted = spark.read.parquet(os.path.join(out, "alerts"))
+    assert emitted.count() == emitted.select("ticket_id").distinct().count() > 0
+    assert emitted.select("batch_id").distinct().count() >= 2
