@@ -150,3 +150,40 @@ def quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | Non
     agg = F.percentile(value, [float(p) for p in probs]).alias("q")
     rows = df.filter(F.col(value).isNotNull())
     return rows.groupBy(*by).agg(agg) if by else rows.agg(agg)
+
+
+def _single_pass_limit(df: DataFrame) -> int:
+    conf = df.sparkSession.conf.get("servicelens.quantiles.singlePassBytes", None)
+    return int(conf) if conf else SINGLE_PASS_BYTES
+
+
+def grouped_with_quantiles(df: DataFrame, by: list[str], aggs: list, specs: list[tuple]) -> DataFrame:
+    """``groupBy(by).agg(aggs)`` plus exact quantile columns.
+
+    ``specs`` holds (alias, column, p) with p a float (scalar result) or a list
+    (array result). Small inputs get one aggregate with Spark's ``percentile``;
+    inputs estimated above the single-pass limit get the quantiles from
+    ``exact_quantiles`` joined on the group keys (NULL keys match NULL keys).
+    """
+    if estimated_bytes(df) <= _single_pass_limit(df):
+        return df.groupBy(*by).agg(*aggs, *[F.percentile(c, p).alias(a) for a, c, p in specs])
+    out = df.groupBy(*by).agg(*aggs)
+    for column in dict.fromkeys(c for _, c, _ in specs):
+        wanted = [(a, p) for a, c, p in specs if c == column]
+        probs = [float(x) for _, p in wanted for x in (p if isinstance(p, list) else [p])]
+        q = exact_quantiles(df, column, probs, by)
+        cols, i = [], 0
+        for a, p in wanted:
+            if isinstance(p, list):
+                cols.append(F.slice("q", i + 1, len(p)).alias(a))
+                i += len(p)
+            else:
+                cols.append(F.col("q")[i].alias(a))
+                i += 1
+        q = q.select(*[F.col(k).alias(f"_qk_{k}") for k in by], *cols)
+        cond = None
+        for k in by:
+            c = out[k].eqNullSafe(q[f"_qk_{k}"])
+            cond = c if cond is None else cond & c
+        out = (out.join(q, cond, "left") if by else with_scalars(out, q)).drop(*[f"_qk_{k}" for k in by])
+    return out

@@ -23,6 +23,7 @@ from servicelens.functions.exprs import (
     PRIORITY_ORDER, breach_by_rule, count_true, is_weekend, lookup, nan_to_null, pct,
     standard_priority, sunday_weekday, trim_ws,
 )
+from servicelens.functions.ranks import grouped_with_quantiles
 
 
 def _rated(csat: str = "csat") -> Column:
@@ -45,18 +46,20 @@ def daily_metrics(tickets: DataFrame) -> DataFrame:
         "escalated", "reopened",
     )
     total = F.count(F.lit(1))
-    return (t.groupBy("created_date").agg(
+    out = grouped_with_quantiles(t, ["created_date"], [
         total.alias("total_tickets"),
         count_true("solved").alias("solved_tickets"),
-        F.percentile("first_response_minutes", 0.5).alias("median_first_response_min"),
-        F.percentile("resolution_minutes", 0.75).alias("p75_resolution_min"),
         F.avg("csat").alias("avg_csat"),
         _low_csat_rate(F.col("csat")).alias("low_csat_rate"),
         pct(count_true("breach"), total).alias("sla_breach_rate"),
         count_true("escalated").alias("escalated_count"),
         count_true("reopened").alias("reopened_count"),
         pct(count_true("solved"), total).alias("solved_rate"),
-    ))
+    ], [("median_first_response_min", "first_response_minutes", 0.5),
+        ("p75_resolution_min", "resolution_minutes", 0.75)])
+    return out.select("created_date", "total_tickets", "solved_tickets", "median_first_response_min",
+                      "p75_resolution_min", "avg_csat", "low_csat_rate", "sla_breach_rate", "escalated_count",
+                      "reopened_count", "solved_rate")
 
 
 def daily_metrics_approx(tickets: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -200,17 +203,17 @@ def daily_overall_metrics(std: DataFrame) -> DataFrame:
     total = F.count(F.lit(1))
     solved = F.count_if(F.col("status") == "Solved")
     critical = F.col("priority") == "Critical"
-    return (std.groupBy(F.to_date("created_at").alias("date")).agg(
+    dated = std.withColumn("date", F.to_date("created_at"))
+    return (grouped_with_quantiles(dated, ["date"], [
         total.alias("total_tickets"),
         solved.alias("solved_count"),
         pct(solved, total).alias("solved_rate"),
         F.avg(csat).alias("csat_avg"),
         _low_csat_rate(csat).alias("low_csat_rate"),
-        F.percentile("resolution_minutes", [0.5, 0.75]).alias("_res"),
-        F.percentile("first_response_minutes", 0.5).alias("first_response_minutes_p50"),
         pct(F.count_if(critical & F.coalesce(F.col("sla_breached"), F.lit(False))),
             F.count_if(critical)).alias("critical_sla_breach_rate"),
-    ).select("date", "total_tickets", "solved_count", "solved_rate", "csat_avg", "low_csat_rate",
+    ], [("_res", "resolution_minutes", [0.5, 0.75]),
+        ("first_response_minutes_p50", "first_response_minutes", 0.5)]).select("date", "total_tickets", "solved_count", "solved_rate", "csat_avg", "low_csat_rate",
              F.col("_res")[0].alias("resolution_minutes_p50"),
              F.col("_res")[1].alias("resolution_minutes_p75"),
              "first_response_minutes_p50", "critical_sla_breach_rate"))
@@ -219,16 +222,16 @@ def daily_overall_metrics(std: DataFrame) -> DataFrame:
 def sql_daily_ticket_metrics(std: DataFrame) -> DataFrame:
     """Per (date, standardized issue group, standard priority, channel) daily metrics."""
     csat = _std_csat()
-    return (std.groupBy(F.to_date("created_at").alias("date"),
-                        F.col("issue_group_std").alias("issue_group"),
-                        F.col("priority_std").alias("priority"), "channel")
-            .agg(F.count(F.lit(1)).alias("ticket_volume"),
-                 F.count_if(F.col("status") == "Solved").alias("solved_count"),
-                 F.avg(csat).alias("csat_avg"),
-                 F.count_if(csat <= 2).alias("low_csat_count"),
-                 F.count_if(F.col("priority_std") == "Critical").alias("critical_count"),
-                 F.percentile("resolution_minutes", [0.5, 0.75, 0.9]).alias("_res"),
-                 F.percentile("first_response_minutes", [0.5, 0.75]).alias("_fr"))
+    keyed = (std.withColumn("date", F.to_date("created_at"))
+             .withColumn("_issue", F.col("issue_group_std")).withColumn("_priority", F.col("priority_std")))
+    return (grouped_with_quantiles(keyed, ["date", "_issue", "_priority", "channel"], [
+        F.count(F.lit(1)).alias("ticket_volume"),
+        F.count_if(F.col("status") == "Solved").alias("solved_count"),
+        F.avg(csat).alias("csat_avg"),
+        F.count_if(csat <= 2).alias("low_csat_count"),
+        F.count_if(F.col("priority_std") == "Critical").alias("critical_count"),
+    ], [("_res", "resolution_minutes", [0.5, 0.75, 0.9]), ("_fr", "first_response_minutes", [0.5, 0.75])])
+            .withColumnRenamed("_issue", "issue_group").withColumnRenamed("_priority", "priority")
             .select("date", "issue_group", "priority", "channel", "ticket_volume", "solved_count",
                     "csat_avg", "low_csat_count", "critical_count",
                     F.col("_res")[0].alias("resolution_minutes_p50"),
@@ -257,14 +260,16 @@ def mv_daily_metrics(std: DataFrame) -> DataFrame:
     csat = _std_csat()
     total = F.count(F.lit(1))
     solved = F.count_if(F.col("status") == "Solved")
-    return std.groupBy(F.to_date("created_at").alias("date")).agg(
+    dated = std.withColumn("date", F.to_date("created_at"))
+    out = grouped_with_quantiles(dated, ["date"], [
         total.alias("total_tickets"), solved.alias("solved_count"),
         pct(solved, total).alias("solved_rate"),
         F.avg(csat).alias("csat_avg"),
         _low_csat_rate(csat).alias("low_csat_rate"),
-        F.median("resolution_minutes").alias("median_resolution"),
-        F.median("first_response_minutes").alias("median_first_response"),
-        pct(count_true("sla_breached"), total).alias("sla_breach_rate"))
+        pct(count_true("sla_breached"), total).alias("sla_breach_rate"),
+    ], [("median_resolution", "resolution_minutes", 0.5), ("median_first_response", "first_response_minutes", 0.5)])
+    return out.select("date", "total_tickets", "solved_count", "solved_rate", "csat_avg", "low_csat_rate",
+                      "median_resolution", "median_first_response", "sla_breach_rate")
 
 
 def mv_issue_performance(std: DataFrame) -> DataFrame:

@@ -49,3 +49,35 @@ def test_report_matches_sql(spark, data_root, folder, fn, sql, keys):
     base = os.path.join(data_root, folder)
     n = compare(fn(spark, base), duck(base), sql, keys)
     assert n >= 0
+
+
+DISTRIBUTED = [
+    (reports.daily_metrics, R.DAILY_METRICS_SQL, ["created_date"]),
+    (reports.daily_overall_metrics, R.DAILY_OVERALL_METRICS_SQL, ["date"]),
+    (reports.executive_dashboard, D.EXECUTIVE_DASHBOARD_SQL, None),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("fn,sql,keys", DISTRIBUTED, ids=[c[0].__name__ for c in DISTRIBUTED])
+def test_distributed_quantiles_match_sql(spark, data_root, folder, fn, sql, keys):
+    base = os.path.join(data_root, folder)
+    spark.conf.set("servicelens.quantiles.singlePassBytes", "1")
+    try:
+        compare(fn(spark, base), duck(base), sql, keys)
+    finally:
+        spark.conf.unset("servicelens.quantiles.singlePassBytes")
+
+
+def test_distributed_quantiles_keep_null_groups(spark, data_root):
+    from servicelens.operators import rollups
+    from servicelens.sources.tables import read_table
+    base = os.path.join(data_root, "odd")
+    std = rollups.standardized_tickets(read_table(spark, base, "helpdesk_tickets"),
+                                       read_table(spark, base, "issue_taxonomy"))
+    spark.conf.set("servicelens.quantiles.singlePassBytes", "1")
+    try:
+        compare(rollups.sql_daily_ticket_metrics(std), duck(base), R.SQL_TICKET_METRICS_SQL,
+                ["date", "issue_group", "priority", "channel"])
+    finally:
+        spark.conf.unset("servicelens.quantiles.singlePassBytes")
