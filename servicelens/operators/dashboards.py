@@ -18,7 +18,7 @@ from servicelens.functions.exprs import (
     round_half_away, weekday_name,
 )
 from servicelens.functions.frames import with_scalars
-from servicelens.functions.ranks import quantiles
+from servicelens.functions.ranks import grouped_with_quantiles, quantiles
 from servicelens.operators.rollups import (
     BREACH_SQL, CSAT_SQL, DAILY_METRICS_SQL, MV_DAILY_METRICS_SQL, STANDARDIZED_SQL,
     AGENT_PERFORMANCE_SQL, ISSUE_TYPE_METRICS_SQL,
@@ -82,14 +82,15 @@ def segment_stats(tickets: DataFrame, channel: str | None = None, priority: str
                   issue_group: str | None = None) -> DataFrame:
     """Filtered segment summary: count, means, p90 resolution and median response."""
     seg = filter_tickets(tickets, channel, priority, issue_group)
-    return seg.agg(
+    out = grouped_with_quantiles(seg, [], [
         F.count(F.lit(1)).alias("tickets"),
         F.avg("first_response_minutes").alias("avg_first_response_min"),
         F.avg("resolution_minutes").alias("avg_resolution_min"),
         F.avg(nan_to_null("csat")).alias("avg_csat"),
-        F.percentile("resolution_minutes", 0.9).alias("p90_resolution_min"),
-        F.percentile("first_response_minutes", 0.5).alias("median_first_response_min"),
-    )
+    ], [("p90_resolution_min", "resolution_minutes", 0.9),
+        ("median_first_response_min", "first_response_minutes", 0.5)])
+    return out.select("tickets", "avg_first_response_min", "avg_resolution_min", "avg_csat",
+                      "p90_resolution_min", "median_first_response_min")
 
 
 def metric_histogram(ab: DataFrame, metric: str = "resolution_time_min", bins: int = 50) -> DataFrame:
@@ -211,12 +212,13 @@ def issue_priority_score(issue_metrics: DataFrame) -> DataFrame:
 def bottleneck_segments(std: DataFrame, top: int = 20) -> DataFrame:
     """Top segments (standardized issue group, channel, standard priority) by volume."""
     csat = nan_to_null("csat")
-    seg = (std.groupBy(F.col("issue_group_std").alias("issue_group"), "channel",
-                       F.col("priority_std").alias("priority"))
-           .agg(F.count(F.lit(1)).alias("ticket_volume"),
-                F.percentile("resolution_minutes", 0.75).cast("long").alias("p75_resolution_minutes"),
-                F.try_divide(F.count_if(csat <= 2).cast("double"), F.count(csat).cast("double"))
-                .alias("low_csat_rate")))
+    keyed = std.withColumn("_issue", F.col("issue_group_std")).withColumn("_priority", F.col("priority_std"))
+    seg = (grouped_with_quantiles(keyed, ["_issue", "channel", "_priority"], [
+        F.count(F.lit(1)).alias("ticket_volume"),
+        F.try_divide(F.count_if(csat <= 2).cast("double"), F.count(csat).cast("double")).alias("low_csat_rate"),
+    ], [("_p75", "resolution_minutes", 0.75)])
+        .select(F.col("_issue").alias("issue_group"), "channel", F.col("_priority").alias("priority"),
+                "ticket_volume", F.col("_p75").cast("long").alias("p75_resolution_minutes"), "low_csat_rate"))
     return seg.orderBy(F.col("ticket_volume").desc(), F.col("issue_group").asc_nulls_first(),
                        F.col("channel").asc_nulls_first(), F.col("priority").asc_nulls_first()).limit(top)
 

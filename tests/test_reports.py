@@ -81,3 +81,15 @@ def test_distributed_quantiles_keep_null_groups(spark, data_root):
                 ["date", "issue_group", "priority", "channel"])
     finally:
         spark.conf.unset("servicelens.quantiles.singlePassBytes")
+
+
+@pytest.mark.parametrize("fn,sql", [(reports.segment_stats, D.SEGMENT_STATS_SQL),
+                                    (reports.bottleneck_segments, D.BOTTLENECK_SEGMENTS_SQL)],
+                         ids=["segment_stats", "bottleneck_segments"])
+def test_dashboard_quantiles_distributed(spark, data_root, fn, sql):
+    base = os.path.join(data_root, "odd")
+    spark.conf.set("servicelens.quantiles.singlePassBytes", "1")
+    try:
+        compare(fn(spark, base), duck(base), sql)
+    finally:
+        spark.conf.unset("servicelens.quantiles.singlePassBytes")
