@@ -208,6 +208,16 @@ def poisson_draw(lam: pd.Series, u: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
+def poisson_one(u: Column) -> Column:
+    """Poisson(1) draw from a uniform ``u`` by comparing with the cdf thresholds."""
+    k = F.lit(0)
+    for t in _POISSON_CDF[1]:
+        if t >= 1.0 - 1e-15:
+            break
+        k = k + F.when(u >= float(t), 1).otherwise(0)
+    return k.cast("long")
+
+
 def _uniform(*cols: Column) -> Column:
     h = F.xxhash64(*cols)
     return (F.pmod(h, F.lit(1 << 53)).cast("double") + 0.5) / float(1 << 53)
@@ -248,9 +258,13 @@ def ci_median_bootstrap(ab: DataFrame, metric: str = "resolution_time_min", resa
                                                                  F.col("b"), F.lit(seed))).alias("w_below"),
         poisson_draw(F.col("n_above"), _uniform(*[F.col(k) for k in by], F.lit("above"),
                                                                  F.col("b"), F.lit(seed))).alias("w_above"))
-    band_w = band.withColumn("b", F.explode(reps)).withColumn(
-        "w", poisson_draw(F.col("ties"),
-                          _uniform(*[F.col(k) for k in by], F.col("v"), F.col("b"), F.lit(seed))))
+    u_band = _uniform(*[F.col(k) for k in by], F.col("v"), F.col("b"), F.lit(seed))
+    # Values seen once (nearly all of a continuous measure) draw Poisson(1) in generated
+    # code; larger counts go through the vectorized draw.
+    single = band.filter(F.col("ties") == 1).withColumn("b", F.explode(reps)).withColumn("w", poisson_one(u_band))
+    multi = band.filter(F.col("ties") != 1).withColumn("b", F.explode(reps)).withColumn(
+        "w", poisson_draw(F.col("ties"), u_band))
+    band_w = single.unionByName(multi)
     edges = band.groupBy(*by).agg(F.min("v").alias("_lo_v"), F.max("v").alias("_hi_v"))
     # The tails enter each replicate as two weighted sentinel values below and above
     # the band; the weighted median interpolates between band values.
