@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 
 from servicelens.llm.bpe import ByteBpe
 from servicelens.llm.exact_dedup import exact_duplicates
+from servicelens.llm.language_model import score_texts
 from servicelens.llm.license_scan import known_licenses, license_statements
 from servicelens.llm.neighbours import nearest
 from servicelens.llm.ngram_join import ngram_groups
 from servicelens.llm.packing import pack_pieces, token_pieces
+from servicelens.llm.quality_model import score_quality, train_quality_model
 from servicelens.llm.secret_scan import STRONG, find_secrets
 from servicelens.sources.tables import read_table
 
 #: Vocabulary file below TOKENIZER_DIR, and the id that ends a document in packed sequences.
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
+#: Documents with a lower quality score are rejected.
+ACCEPTED = 0.3
 
 
 def tokenizer_file() -> str:
@@ -80,3 +84,19 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     return docs.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document under models learned from six sevenths of the documents."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scored = score_texts(read_table(spark, base_dir, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document, by a model that has not seen the labels of one fifth of them."""
+    docs, labels = (read_table(spark, base_dir, name) for name in ("documents", "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = train_quality_model(docs, labels.where(~held_out))
+    scored = score_quality(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))

@@ -65,20 +65,34 @@ def text_chunks(column: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) ->
         first = last
 
 
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words start and end. A word also ends where its text does."""
+    inside = np.zeros(len(data) + 2, dtype=bool)
+    inside[1:-1] = ~_SPACE[data]
+    starts, ends = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
+    borders = offsets[1:-1]
+    borders = borders[(borders > 0) & (borders < len(data))]
+    starts[borders] = inside[1:-1][borders]
+    ends[borders - 1] = inside[1:-1][borders - 1]
+    return np.flatnonzero(starts), np.flatnonzero(ends) + 1
+
+
+def plain_text(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts in lower case (A-Z) with one space between words, as bytes and offsets."""
+    starts, _ = word_bounds(data, offsets)
+    keep = ~_SPACE[data]
+    first = np.searchsorted(starts, offsets[:-1])
+    later = np.ones(len(starts), dtype=bool)
+    later[first[first < len(starts)]] = False
+    keep[starts[later] - 1] = True
+    plain = _LOWER[data].astype(np.uint8)
+    plain[_SPACE[data]] = 32
+    return plain[keep], np.concatenate([[0], np.cumsum(keep)])[offsets]
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word in text order, and for each text the index of its first word (one more at the end)."""
-    space = np.ones(len(data) + 2, dtype=bool)
-    space[1:-1] = _SPACE[data]
-    inside = ~space
-    starts_here = inside[1:-1] & space[:-2]
-    cuts = offsets[1:-1]
-    cuts = cuts[(cuts > 0) & (cuts < len(data))]
-    starts_here[cuts] = inside[1:-1][cuts]
-    starts = np.flatnonzero(starts_here)
-    # A word ends at white space, at the start of the next word or at the end of the data.
-    ends_here = inside[1:-1] & space[2:]
-    ends_here[cuts - 1] = inside[1:-1][cuts - 1]
-    ends = np.flatnonzero(ends_here) + 1
+    starts, ends = word_bounds(data, offsets)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((_LOWER[data] + np.uint64(1)) * _power_table(BASE, len(data)), out=sums[1:])
     hashes = (sums[ends] - sums[starts]) * _power_table(BASE_INVERSE, len(data) + 1)[starts]
