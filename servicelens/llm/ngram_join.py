@@ -7,8 +7,8 @@ reaches a threshold. The join is exact:
    order of n-grams, rare ones first.
 2. Two sets above the threshold must share an n-gram among the first few of each
    (the set's prefix in that order), so only prefixes are shuffled.
-3. A few hubs are drawn per shared n-gram, and documents are compared with hubs that
-   share enough of their prefix. That joins the members of large groups of near copies
+3. A few hubs are drawn per shared n-gram, and a document is compared with the hub that
+   shares most of its prefix. That joins the members of large groups of near copies
    without forming the pairs inside the group.
 4. Documents that still lie in different groups and share enough prefix n-grams are
    compared pair by pair.
@@ -156,7 +156,7 @@ def _fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The texts of the wanted nodes, one row for each wanted row and stored copy of its first document."""
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
-    match = (F.col("t.node") == F.col("w.node")) & F.col("t.id").eqNullSafe(F.col("w.id"))
+    match = (F.col("t.key") == F.col("w.key")) & F.col("t.id").eqNullSafe(F.col("w.id"))
     return texts.alias("t").join(wanted.alias("w"), match).select("w.*", "t.text")
 
 
@@ -166,7 +166,7 @@ def _compare(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, counts, width
     tasks = pairs.join(per_probe, "b").select("a", "b", F.pmod("a", "trees").alias("tree"))
     members = tasks.select("b", "tree", F.col("a").alias("node"))
     probes = tasks.select("b", "tree", F.col("b").alias("node")).distinct()
-    wanted = stored(members.unionByName(probes).join(nodes.select("node", "id"), "node"))
+    wanted = stored(members.unionByName(probes).join(nodes.select("node", "key", "id"), "node"))
 
     def walk(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("node")
@@ -195,7 +195,7 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
-    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("node"), text.alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("key"), text.alias("text"))
     counts = spark.sparkContext.broadcast(ngram_counts(texts.select("text"), width))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,11 +211,12 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 flat = np.concatenate(heads).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(sets)), pa.array(list(map(len, sets)), pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["node", "n", "prefix"])
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["key", "n", "prefix"])
 
-    # Documents with the same text are one node from here on.
-    heads = stored(texts.select("node", "text").mapInArrow(prefixes, "node long, n long, prefix array<long>").dropDuplicates(["node"]))
-    nodes = stored(texts.groupBy("node").agg(F.min("id").alias("id")).join(heads.select("node", "n"), "node"))
+    # Documents with the same text are one node from here on. Its number is fixed once the rows are stored.
+    heads = texts.select("key", "text").mapInArrow(prefixes, "key long, n long, prefix array<long>").dropDuplicates(["key"])
+    heads = stored(heads.withColumn("node", F.monotonically_increasing_id()))
+    nodes = stored(texts.groupBy("key").agg(F.min("id").alias("id")).join(heads.select("key", "node", "n"), "key"))
     grams = heads.select("node", "n", F.explode("prefix").alias("gram"))
     shared = grams.groupBy("gram").count().where("count > 1").select("gram")
     grams = stored(grams.join(shared, "gram"))
@@ -223,8 +224,11 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     drawn = [F.min(F.struct(F.xxhash64("node", F.lit(k)), F.col("node").alias("b"), F.col("n").alias("m"))).alias(f"h{k}") for k in range(HUBS)]
     hubs = grams.groupBy("gram").agg(*drawn).select("gram", F.explode(F.array_distinct(F.array(
         *[F.struct(f"h{k}.b", f"h{k}.m") for k in range(HUBS)]))).alias("h")).select("gram", "h.*")
-    to_hubs = (grams.join(hubs, "gram").where("node != b").groupBy(F.col("node").alias("a"), "b", "n", "m").count()
-               .where(_may_link(F.col("count"), F.col("n"), F.col("m"), percent)).select("a", "b"))
+    # One order of nodes decides which of two is the hub, and a document is compared with its closest one.
+    to_hubs = (grams.join(hubs, "gram").where(F.xxhash64("b", F.lit(0)) < F.xxhash64("node", F.lit(0)))
+               .groupBy(F.col("node").alias("a"), "b", "n", "m").count()
+               .where(_may_link(F.col("count"), F.col("n"), F.col("m"), percent))
+               .groupBy("a").agg(F.max(F.struct("count", "b"))["b"].alias("b")))
     links = _compare(stored(to_hubs), texts, nodes, counts, width, percent)
 
     # What is left: pairs in different groups. Pairs inside a gram's largest group are never formed.
@@ -247,7 +251,7 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     nodes = nodes.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = nodes.groupBy("root").agg(F.min("id").alias("component_id"))
-    nodes = nodes.join(named, "root").select("node", "n", "component_id")
+    nodes = nodes.join(named, "root").select("key", "n", "component_id")
     own = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id"))
-    return (texts.select("id", "node").join(nodes, "node")
+    return (texts.select("id", "key").join(nodes, "key")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), own.alias("component_id")))
