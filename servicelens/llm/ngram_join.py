@@ -7,7 +7,7 @@ reaches a threshold. The join is exact:
    order of n-grams, rare ones first.
 2. Two sets above the threshold must share an n-gram among the first few of each
    (the set's prefix in that order), so only prefixes are shuffled.
-3. A few hubs are drawn per shared n-gram, and a document is compared with the hub that
+3. A few hubs are chosen per shared n-gram, and a document is compared with the hub that
    shares most of its prefix. That joins the members of large groups of near copies
    without forming the pairs inside the group.
 4. Documents that still lie in different groups and share enough prefix n-grams are
@@ -34,13 +34,14 @@ from servicelens.llm.components import connected_components
 from servicelens.llm.lineage import stored
 from servicelens.llm.wordhash import shingle_sets, text_chunks
 
-#: The count sketch has 2**SKETCH_BITS counters, cut into SLICES for summing: 4 MB at any input size.
-SKETCH_BITS = 20
+#: The count sketch has 2**SKETCH_BITS counters, cut into SLICES for summing: 16 MB at any input size.
+SKETCH_BITS = 22
 SLICES = 64
-#: Hubs drawn for each shared n-gram.
-HUBS = 4
-#: Documents put into one prefix tree at most.
+#: Hubs for each shared n-gram.
+HUBS = 3
+#: Documents put into one prefix tree at most, and comparisons that one group of rows holds on average.
 TREE_SIZE = 256
+GROUP_SIZE = 512
 #: The list of texts to fetch is broadcast up to this many rows (16 bytes each) and joined by a shuffle beyond.
 BROADCAST_ROWS = 500_000
 
@@ -58,18 +59,21 @@ def ngram_counts(texts: DataFrame, width: int) -> np.ndarray:
     size = 1 << SKETCH_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, dtype=np.int64)
+        total = np.zeros(size, dtype=np.int32)
         for batch in batches:
             for _, data, offsets in text_chunks(batch.column(0)):
-                total += np.bincount(_bucket(np.concatenate(shingle_sets(data, offsets, width))), minlength=size)
+                total += np.bincount(_bucket(np.concatenate(shingle_sets(data, offsets, width))), minlength=size).astype(np.int32)
         yield slices(enumerate(total.reshape(SLICES, -1)))
 
+    # Tasks count in 32 bits, sums of tasks have 64.
+    sizes = {size // SLICES * 4: np.int32, size // SLICES * 8: np.int64}
+
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                total[k] = total.get(k, 0) + np.frombuffer(counts, dtype=np.int64)
-        yield slices(total.items())
+                total[k] = total.get(k, 0) + np.frombuffer(counts, dtype=sizes[len(counts)])
+        yield slices((k, v.astype(np.int64)) for k, v in total.items())
 
     def slices(items) -> pa.RecordBatch:
         pairs = [(k, v.tobytes()) for k, v in items]
@@ -166,22 +170,26 @@ def _compare(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, counts, width
     tasks = pairs.join(per_probe, "b").select("a", "b", F.pmod("a", "trees").alias("tree"))
     members = tasks.select("b", "tree", F.col("a").alias("node"))
     probes = tasks.select("b", "tree", F.col("b").alias("node")).distinct()
-    wanted = stored(members.unionByName(probes).join(nodes.select("node", "key", "id"), "node"))
+    groups = pairs.count() // GROUP_SIZE + 1
+    wanted = members.unionByName(probes).withColumn("group", F.pmod(F.xxhash64("b", "tree"), F.lit(groups)))
+    wanted = stored(wanted.join(nodes.select("node", "key", "id"), "node"))
 
     def walk(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("node")
+        rows = rows.drop_duplicates(["b", "tree", "node"]).reset_index(drop=True)
         sets = [s for _, data, offsets in text_chunks(pa.array(rows["text"], pa.large_string())) for s in shingle_sets(data, offsets, width)]
-        tree, probe, number = PrefixTree(np.zeros(0, np.uint64), len(sets[0])), None, int(rows["b"].iloc[0])
-        for node, values in zip(rows["node"].tolist(), sets):
-            if node == number:
-                probe = values
-            else:
-                frequent_first = np.argsort(-counts.value[_bucket(values)], kind="stable")
-                tree.insert(values[frequent_first], node)
-        found = [key for key, _ in tree.similar(probe, percent)]
-        return pd.DataFrame({"a": np.array(found, dtype=np.int64), "b": np.full(len(found), number, dtype=np.int64)})
+        found = []
+        for (b, _), at in rows.groupby(["b", "tree"]).indices.items():
+            tree, probe = PrefixTree(np.zeros(0, np.uint64), len(sets[at[0]])), None
+            for k in at:
+                if rows["node"][k] == b:
+                    probe = sets[k]
+                else:
+                    frequent_first = np.argsort(-counts.value[_bucket(sets[k])], kind="stable")
+                    tree.insert(sets[k][frequent_first], rows["node"][k])
+            found += [(a, b) for a, _ in tree.similar(probe, percent)]
+        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
-    return stored(_fetch(texts, wanted).groupBy("b", "tree").applyInPandas(walk, "a long, b long"))
+    return stored(_fetch(texts, wanted).groupBy("group").applyInPandas(walk, "a long, b long"))
 
 
 def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
@@ -221,11 +229,15 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     shared = grams.groupBy("gram").count().where("count > 1").select("gram")
     grams = stored(grams.join(shared, "gram"))
 
-    drawn = [F.min(F.struct(F.xxhash64("node", F.lit(k)), F.col("node").alias("b"), F.col("n").alias("m"))).alias(f"h{k}") for k in range(HUBS)]
-    hubs = grams.groupBy("gram").agg(*drawn).select("gram", F.explode(F.array_distinct(F.array(
-        *[F.struct(f"h{k}.b", f"h{k}.m") for k in range(HUBS)]))).alias("h")).select("gram", "h.*")
-    # One order of nodes decides which of two is the hub, and a document is compared with its closest one.
-    to_hubs = (grams.join(hubs, "gram").where(F.xxhash64("b", F.lit(0)) < F.xxhash64("node", F.lit(0)))
+    # Copies with few changes share most of their prefix and make the best hubs; the others are drawn at random.
+    # The order by changes also decides which of two documents is the hub.
+    changes = grams.groupBy("node").agg((F.first("n") / F.count("*")).alias("changes"))
+    ranked = stored(grams.join(changes, "node").select("*", F.struct("changes", F.xxhash64("node")).alias("place")))
+    orders = [F.col("place"), *(F.xxhash64("node", F.lit(k)) for k in range(1, HUBS))]
+    hub = F.struct("place", F.col("node").alias("b"), F.col("n").alias("m"))
+    drawn = ranked.groupBy("gram").agg(F.array_distinct(F.array(*[F.min_by(hub, order) for order in orders])).alias("hubs"))
+    hubs = drawn.select("gram", F.explode("hubs").alias("hub")).select("gram", F.col("hub.place").alias("first"), "hub.b", "hub.m")
+    to_hubs = (ranked.join(hubs, "gram").where("first < place")
                .groupBy(F.col("node").alias("a"), "b", "n", "m").count()
                .where(_may_link(F.col("count"), F.col("n"), F.col("m"), percent))
                .groupBy("a").agg(F.max(F.struct("count", "b"))["b"].alias("b")))
@@ -245,7 +257,8 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                    & ((F.col("y.root") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
                    & (F.least(n, m) * 100 >= F.greatest(n, m) * percent)
                    & _may_link(F.least("x.weight", "y.weight"), n, m, percent))
-            .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"), n.alias("n"), m.alias("m")).count()
+            .groupBy(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"),
+                     F.least(n, m).alias("n"), F.greatest(n, m).alias("m")).count()
             .where(_may_link(F.col("count"), F.col("n"), F.col("m"), percent)).select("a", "b"))
     links = links.unionByName(_compare(stored(rest), texts, nodes, counts, width, percent))
 
