@@ -22,6 +22,7 @@ fewer words than `width` has its word sequence as its only n-gram.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -65,25 +66,22 @@ def ngram_counts(texts: DataFrame, width: int) -> np.ndarray:
                 total += np.bincount(_bucket(np.concatenate(shingle_sets(data, offsets, width))), minlength=size).astype(np.int32)
         yield slices(enumerate(total.reshape(SLICES, -1)))
 
-    # Tasks count in 32 bits, sums of tasks have 64.
-    sizes = {size // SLICES * 4: np.int32, size // SLICES * 8: np.int64}
-
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                total[k] = total.get(k, 0) + np.frombuffer(counts, dtype=sizes[len(counts)])
-        yield slices((k, v.astype(np.int64)) for k, v in total.items())
+                total[k] = total.get(k, 0) + np.frombuffer(zlib.decompress(counts), dtype=np.int64)
+        yield slices(total.items())
 
     def slices(items) -> pa.RecordBatch:
-        pairs = [(k, v.tobytes()) for k, v in items]
+        pairs = [(k, zlib.compress(v.astype(np.int64).tobytes(), 1)) for k, v in items]
         return pa.RecordBatch.from_arrays([pa.array([k for k, _ in pairs], pa.int32()), pa.array([v for _, v in pairs], pa.binary())], ["slice", "counts"])
 
     schema = "slice int, counts binary"
     rows = texts.mapInArrow(count, schema).repartition(SLICES, "slice").mapInArrow(add, schema).collect()
     counts = np.zeros((SLICES, size // SLICES), dtype=np.int64)
     for row in rows:
-        counts[row["slice"]] = np.frombuffer(row["counts"], dtype=np.int64)
+        counts[row["slice"]] = np.frombuffer(zlib.decompress(row["counts"]), dtype=np.int64)
     return np.minimum(counts.reshape(-1), 2**31 - 1).astype(np.int32)
 
 
