@@ -95,9 +95,9 @@ def round_half_away(c, digits: int = 0) -> Column:
 
 
 def safe_corr(x, y) -> Column:
-    """Pearson correlation; NULL when either variance is zero (``corr`` would divide
-    by zero, which raises under ANSI mode)."""
-    x, y = col_(x), col_(y)
+    """Pearson correlation over rows with both values; NULL when either variance is
+    zero (``corr`` would divide by zero, which raises under ANSI mode)."""
+    x, y = F.when(col_(y).isNotNull(), col_(x)), F.when(col_(x).isNotNull(), col_(y))
     return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
 
 

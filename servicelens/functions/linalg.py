@@ -124,7 +124,7 @@ def ols(df: DataFrame, by: list[str], features: list[str], target: str, level: f
                     for j in range(i, k):
                         v = rec[f"cov__{a}__{cols[j]}"]
                         cov[i, j] = cov[j, i] = 0.0 if v is None or pd.isna(v) else v
-                row = {b: rec[b] for b in by}
+                row = dict.fromkeys(f.name for f in schema.fields) | {b: rec[b] for b in by}
                 if rec["n"] and rec["n"] > 0 and not np.isnan(means).any():
                     row.update(solve_row(int(rec["n"]), means, cov, level))
                 else:

@@ -125,53 +125,29 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str]
     return out.select(*[F.col("_grp")[k].alias(k) for k in keys], "q")
 
 
-# Inputs estimated below this size compute quantiles in one aggregate pass.
-SINGLE_PASS_BYTES = 512 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a DataFrame (from file sizes; no job runs)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
-
-
 def quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | None = None) -> DataFrame:
     """Exact interpolated quantiles per group as an array column ``q``.
 
-    Small inputs (estimated below ``servicelens.quantiles.singlePassBytes``,
-    default 512 MB) use Spark's one-pass ``percentile``; larger ones use the
-    distributed rank selection of ``exact_quantiles``. Both give the same values.
+    Without ``by`` there is always one row; ``q`` is NULL if no value is there.
     """
-    by = list(by or [])
-    conf = df.sparkSession.conf.get("servicelens.quantiles.singlePassBytes", None)
-    limit = int(conf) if conf else SINGLE_PASS_BYTES
-    if estimated_bytes(df) > limit:
-        return exact_quantiles(df, value, probs, by)
-    agg = F.percentile(value, [float(p) for p in probs]).alias("q")
-    rows = df.filter(F.col(value).isNotNull())
-    return rows.groupBy(*by).agg(agg) if by else rows.agg(agg)
-
-
-def _single_pass_limit(df: DataFrame) -> int:
-    conf = df.sparkSession.conf.get("servicelens.quantiles.singlePassBytes", None)
-    return int(conf) if conf else SINGLE_PASS_BYTES
+    found = exact_quantiles(df, value, probs, list(by or []))
+    if by:
+        return found
+    one = df.agg(F.count(F.lit(1)).alias("_rows")).withColumn("_key", F.lit(0))
+    return one.join(F.broadcast(found.withColumn("_key", F.lit(0))), "_key", "left").select("q")
 
 
 def grouped_with_quantiles(df: DataFrame, by: list[str], aggs: list, specs: list[tuple]) -> DataFrame:
     """``groupBy(by).agg(aggs)`` plus exact quantile columns.
 
     ``specs`` holds (alias, column, p) with p a float (scalar result) or a list
-    (array result). Small inputs get one aggregate with Spark's ``percentile``;
-    inputs estimated above the single-pass limit get the quantiles from
-    ``exact_quantiles`` joined on the group keys (NULL keys match NULL keys).
+    (array result). Quantiles are joined on the group keys (NULL keys match NULL keys).
     """
-    if estimated_bytes(df) <= _single_pass_limit(df):
-        return df.groupBy(*by).agg(*aggs, *[F.percentile(c, p).alias(a) for a, c, p in specs])
     out = df.groupBy(*by).agg(*aggs)
     for column in dict.fromkeys(c for _, c, _ in specs):
         wanted = [(a, p) for a, c, p in specs if c == column]
         probs = [float(x) for _, p in wanted for x in (p if isinstance(p, list) else [p])]
-        q = exact_quantiles(df, column, probs, by)
+        q = quantiles(df, column, probs, by)
         cols, i = [], 0
         for a, p in wanted:
             if isinstance(p, list):

@@ -106,7 +106,7 @@ def ab_mann_whitney(ab: DataFrame, metric: str = "resolution_time_min",
                    u.alias("u_control"), z.alias("_z"), rb.alias("rank_biserial"))
     return out.select(
         *by, "n_control", "n_variant", "u_control",
-        F.least(F.lit(1.0), 2 * p_norm_upper("_z")).alias("p_value"), "rank_biserial",
+        F.when(F.col("_z").isNotNull(), F.least(F.lit(1.0), 2 * p_norm_upper("_z"))).alias("p_value"), "rank_biserial",
         F.when(F.abs("rank_biserial") < 0.3, "Small").when(F.abs("rank_biserial") < 0.5, "Medium")
         .otherwise("Large").alias("effect_label"))
 

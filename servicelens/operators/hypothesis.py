@@ -139,7 +139,7 @@ def shapiro_wilk(values: DataFrame, by: list[str], value: str = "v", max_n: int
     sums = pos.groupBy(*by).agg(F.first("n").alias("n"), F.sum(a * F.col(value)).alias("ax"))
     ss = values.join(small, by, "left_semi").groupBy(*by).agg(
         (F.var_samp(value) * (F.count(F.lit(1)) - 1)).alias("ss"))
-    w = F.least(F.lit(1.0), F.col("ax") * F.col("ax") / F.col("ss"))
+    w = F.when(F.col("ss") > 0, F.least(F.lit(1.0), F.try_divide(F.col("ax") * F.col("ax"), F.col("ss"))))
     res = sums.join(ss, by).withColumn("w", w)
     n = F.col("n").cast("double")
     ln_n = F.log(n)
@@ -199,10 +199,10 @@ def oneway_table(stats: DataFrame) -> DataFrame:
     ssb = F.col("snm2") - F.col("sx") * F.col("sx") / F.col("N")
     s = s.withColumn("ssb", F.greatest(ssb, F.lit(0.0)))
     s = s.withColumn("dfb", F.col("k") - 1).withColumn("dfw", F.col("N") - F.col("k"))
-    msb = F.col("ssb") / F.col("dfb")
-    msw = F.col("ssw") / F.col("dfw")
+    msb = F.try_divide("ssb", "dfb")
+    msw = F.try_divide("ssw", "dfw")
     s = s.withColumn("msb", msb).withColumn("msw", msw) \
-        .withColumn("f_stat", F.when((F.col("msw") > 0) & (F.col("dfb") > 0), F.col("msb") / F.col("msw")))
+        .withColumn("f_stat", F.when(F.col("dfb") > 0, F.try_divide("msb", "msw")))
     return s.withColumn("p_value", F.when(F.col("f_stat").isNotNull(),
                                           p_f("f_stat", F.col("dfb").cast("double"), F.col("dfw").cast("double"))))
 
@@ -237,7 +237,7 @@ def ttest_welch_groups(df: DataFrame, group_col: str, g1: str, g2: str, value: s
     w = welch_columns("n1", "mean1", "var1", "n2", "mean2", "var2")
     diff = F.col("mean1") - F.col("mean2")
     m = m.select("n1", "n2", "mean1", "mean2", F.when(ok, w["t"]).alias("t_stat"), F.when(ok, w["df"]).alias("df"),
-                 F.when(ok, diff / F.sqrt((F.col("var1") + F.col("var2")) / 2)).alias("cohens_d"),
+                 F.when(ok, F.try_divide(diff, F.sqrt((F.col("var1") + F.col("var2")) / 2))).alias("cohens_d"),
                  F.when(ok, diff - 1.96 * w["se"]).alias("ci_lower"),
                  F.when(ok, diff + 1.96 * w["se"]).alias("ci_upper"))
     m = m.withColumn("p_value", F.when(F.col("t_stat").isNotNull(), p_t_two_sided("t_stat", "df")))
@@ -278,8 +278,9 @@ def anova_oneway(df: DataFrame, group: str, value: str) -> DataFrame:
             .filter(F.col("v").isNotNull()))
     t = oneway_table(group_moments(vals, "g"))
     sst = F.col("ssb") + F.col("ssw")
-    t = t.withColumn("eta_sq", F.col("ssb") / sst).withColumn(
-        "omega_sq", F.greatest(F.lit(0.0), (F.col("ssb") - F.col("dfb") * F.col("msw")) / (sst + F.col("msw"))))
+    t = t.withColumn("eta_sq", F.try_divide(F.col("ssb"), sst)).withColumn(
+        "omega_sq", F.when(F.col("dfb") > 0, F.greatest(F.lit(0.0), F.try_divide(
+            F.col("ssb") - F.col("dfb") * F.col("msw"), sst + F.col("msw")))))
     rows = F.array(
         F.struct(F.lit("between").alias("source"), F.col("ssb").alias("ss"), F.col("dfb").alias("df"),
                  F.col("msb").alias("ms"), F.col("f_stat").alias("f_stat"), F.col("p_value").alias("p_value"),

@@ -264,33 +264,33 @@ def dq_recommendations(df: DataFrame, as_of: str | None = None, id_col: str = "t
     recs = F.array(
         F.when(F.size("critical") > 0, F.struct(
             F.lit("completeness").alias("check"), F.lit("critical").alias("severity"),
-            F.concat(F.lit("Address missing data in columns: "), F.array_join("critical", ", "),
-                     F.lit(". Consider removing or imputing these fields.")).alias("recommendation"))),
+            F.concat(F.lit("More than half of the rows have no value in "), F.array_join("critical", ", "),
+                     F.lit(": find out whether the source still fills them before using them.")).alias("recommendation"))),
         F.when(F.size("warning") > 0, F.struct(
             F.lit("completeness").alias("check"), F.lit("warning").alias("severity"),
-            F.concat(F.lit("Add default values or required-field validation for: "),
-                     F.array_join("warning", ", ")).alias("recommendation"))),
+            F.concat(F.lit("Over a tenth of the rows have no value in "), F.array_join("warning", ", "),
+                     F.lit(": state the row count next to any average of them.")).alias("recommendation"))),
         F.when(F.col("extra") > 0, F.struct(
             F.lit("duplicates").alias("check"), F.lit("warning").alias("severity"),
-            F.concat(F.lit("Remove "), F.col("extra").cast("string"),
-                     F.lit(" repeated records so each id appears once.")).alias("recommendation"))),
+            F.concat(F.col("extra").cast("string"),
+                     F.lit(" rows carry an id that another row has: keep the latest row per id.")).alias("recommendation"))),
         F.when(F.size("outliers") > 0, F.struct(
             F.lit("outliers").alias("check"), F.lit("warning").alias("severity"),
-            F.concat(F.lit("Investigate outliers in columns: "), F.array_join("outliers", ", "),
-                     F.lit(". They may be entry errors or genuine anomalies.")).alias("recommendation"))),
+            F.concat(F.lit("Over 1 % of the values are extreme in "), F.array_join("outliers", ", "),
+                     F.lit(": report medians, and check the largest tickets by hand.")).alias("recommendation"))),
         F.when(F.col("hours") > FRESHNESS_HOURS, F.struct(
             F.lit("timeliness").alias("check"), F.lit("warning").alias("severity"),
-            F.concat(F.lit("Data is "), F.format_number("hours", 1),
-                     F.lit(" hours old. Refresh the data more often.")).alias("recommendation"))),
+            F.concat(F.lit("The newest ticket came in "), F.format_number("hours", 1),
+                     F.lit(" hours before the reference time: check that the latest load ran.")).alias("recommendation"))),
         F.when(F.col("n_gaps") > 0, F.struct(
             F.lit("gaps").alias("check"), F.lit("warning").alias("severity"),
-            F.concat(F.lit("Detected "), F.col("n_gaps").cast("string"),
-                     F.lit(" arrival gaps. Review the ingestion pipeline for interruptions."))
+            F.concat(F.lit("No ticket arrived during "), F.col("n_gaps").cast("string"),
+                     F.lit(" unusually long spans: compare them with known outages and reload lost hours."))
             .alias("recommendation"))),
     )
     kept = F.filter(recs, lambda r: r.isNotNull())
     ok = F.array(F.struct(F.lit("all").alias("check"), F.lit("ok").alias("severity"),
-                          F.lit("Data quality is satisfactory. Continue monitoring.").alias("recommendation")))
+                          F.lit("Every check passed.").alias("recommendation")))
     return (facts.select(F.explode(F.when(F.size(kept) > 0, kept).otherwise(ok)).alias("r"))
             .select("r.*"))
 
@@ -308,9 +308,10 @@ def validate_export(export: DataFrame) -> DataFrame:
     keyed by two independent 64-bit hashes of all columns.
     """
     cols = export.columns
-    content = F.struct(F.xxhash64(*[F.col(c) for c in cols]).alias("h1"),
-                       F.hash(*[F.col(c) for c in cols]).alias("h2"),
-                       F.xxhash64(F.lit("salt"), *[F.col(c) for c in reversed(cols)]).alias("h3"))
+    # Hashes skip nulls, so which columns are null is hashed too.
+    parts = [*map(F.col, cols), *(F.col(c).isNull() for c in cols)]
+    content = F.struct(F.xxhash64(*parts).alias("h1"), F.hash(*parts).alias("h2"),
+                       F.xxhash64(F.lit("salt"), *reversed(parts)).alias("h3"))
     numbered = export.withColumn("_row", F.monotonically_increasing_id()).withColumn("_content", content)
     firsts = numbered.groupBy("_content").agg(F.min("_row").alias("_first"))
     marked = numbered.join(firsts, "_content")

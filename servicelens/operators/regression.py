@@ -47,8 +47,8 @@ def ols_simple(df: DataFrame, x: str, y: str, by: tuple = ("channel",)) -> DataF
     g = g.withColumn("slope_se", F.sqrt(F.col("s2") / F.col("sxx"))) \
         .withColumn("intercept_se", F.sqrt(F.col("s2") * (1 / n + F.col("mx") * F.col("mx") / F.col("sxx")))) \
         .withColumn("_crit", q_t(F.lit(0.975), (F.col("n") - 2).cast("double")))
-    t_slope = F.col("slope") / F.col("slope_se")
-    t_int = F.col("intercept") / F.col("intercept_se")
+    t_slope = F.try_divide("slope", "slope_se")  # a perfect fit has no standard error
+    t_int = F.try_divide("intercept", "intercept_se")
     dfree = (F.col("n") - 2).cast("double")
     return g.select(
         *by, "n", "slope", "intercept", "slope_se", "intercept_se",

@@ -39,14 +39,16 @@ def build_session(master: str = "local[*]", app_name: str = "servicelens",
 def shared_dir(spark: SparkSession) -> str:
     """The folder the cluster shares for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir``. Only when the session names none (a
-    local test run) is a private folder under the system temp dir chosen and
-    registered.
+    Read from ``spark.checkpoint.dir``. A local session that names none gets a
+    private folder under the system temp dir; on a cluster that is an error, as
+    every machine would write its own part.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     local = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"servicelens-{uuid.uuid4().hex[:8]}")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

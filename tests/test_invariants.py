@@ -54,17 +54,13 @@ def test_segmented_equals_each_segment(spark, sf_dir):
 
 
 def test_single_pass_and_distributed_quantiles_agree(spark, sf_dir):
-    from servicelens.functions.ranks import exact_quantiles, quantiles
+    from servicelens.functions.ranks import quantiles
     t = read_table(spark, sf_dir, "helpdesk_tickets")
     probs = [0.05, 0.25, 0.5, 0.75, 0.99]
-    a = {r.channel: r.q for r in quantiles(t, "resolution_minutes", probs, ["channel"]).collect()}
-    b = {r.channel: r.q for r in exact_quantiles(t, "resolution_minutes", probs, ["channel"]).collect()}
-    assert a.keys() == b.keys()
-    for k in a:
-        assert all(abs(x - y) <= 1e-9 * max(1.0, abs(x)) for x, y in zip(a[k], b[k]))
-    spark.conf.set("servicelens.quantiles.singlePassBytes", "1")
-    try:
-        c = {r.channel: r.q for r in quantiles(t, "resolution_minutes", probs, ["channel"]).collect()}
-    finally:
-        spark.conf.unset("servicelens.quantiles.singlePassBytes")
-    assert c == b
+    found = {r.channel: r.q for r in quantiles(t, "resolution_minutes", probs, ["channel"]).collect()}
+    one_pass = t.groupBy("channel").agg(F.percentile("resolution_minutes", probs).alias("q")).where("q is not null")
+    expected = {r.channel: r.q for r in one_pass.collect()}
+    assert found.keys() == expected.keys()
+    for k in found:
+        assert all(abs(x - y) <= 1e-9 * max(1.0, abs(x)) for x, y in zip(found[k], expected[k]))
+    assert [r.q for r in quantiles(t.limit(0), "resolution_minutes", probs).collect()] == [None]
