@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicelens.llm.exact_dedup import exact_duplicates
+from servicelens.llm.lineage import stored
 from servicelens.llm.ngram_join import ngram_groups
 from servicelens.llm.packing import pack_pieces, token_pieces
 from servicelens.llm.quality_model import score_quality, train_quality_model
@@ -28,9 +29,15 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of those whose texts are equal apart from white space."""
-    copies = exact_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of those whose texts are equal apart from white space.
+
+    Rows that repeat an id and its text become one. Rows without an id stay.
+    """
+    by_id = exact_duplicates(docs).groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("kept").alias("stays"))
+    by_id = stored(by_id.where("rows > 1 or not stays"))
+    rest = docs.join(by_id, "doc_id", "left_anti")
+    repeated = docs.join(by_id.where("stays"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return rest.unionByName(repeated).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
