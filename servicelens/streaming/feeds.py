@@ -4,11 +4,10 @@ The feed is read with ``readStream`` (file source, declared schema).
 Redelivered events are dropped with ``dropDuplicates("event_id")``, whose
 seen-ids live in the checkpointed state store; no watermark is set because no
 event may be dropped for lateness. Aggregates run in update mode and each
-micro-batch's changed rows go through ``foreachBatch`` into the partition
-``batch_id=<id>`` of a Parquet table with dynamic partition overwrite, so a
-batch replayed after a restart rewrites exactly the same files: nothing is lost
-(the checkpoint records progress only after the sink commit) and nothing is
-doubled. Readers fold the table by taking, per key, the row of the latest batch.
+micro-batch's changed rows are merged into a table with one current row per key.
+The table has two copies: a batch reads the copy of the batch before it and writes
+the other one, so a batch replayed after a stop finds its input untouched and
+writes the same rows again. Nothing is lost and nothing is doubled.
 """
 
 from __future__ import annotations
@@ -23,30 +22,42 @@ from servicelens.sources.tables import TICKET_EVENT_SCHEMA
 
 
 def read_event_stream(spark: SparkSession, base_dir: str, table: str = "ticket_events") -> DataFrame:
-    return (spark.readStream.schema(TICKET_EVENT_SCHEMA)
-            .option("pathGlobFilter", f"{table}*.parquet").parquet(base_dir))
+    """The change feed as a stream: every file of the table, be it one file or a folder of part files."""
+    return spark.readStream.schema(TICKET_EVENT_SCHEMA).parquet(f"{base_dir.rstrip('/')}/{table}*.parquet")
 
 
-def _batch_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-    return write
+def _copy(path: str, batch_id: int) -> str:
+    return f"{path}/copy{batch_id % 2}"
+
+
+def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the row that the latest batch changed."""
+    values = [c for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_r")).select(*keys, "_r.*")
+
 
+def upsert(batch: DataFrame, batch_id: int, path: str, keys: list[str]) -> DataFrame:
+    """Merge a batch's rows into the table at ``path`` and return the table as it is now."""
+    spark = batch.sparkSession
+    rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    if batch_id > 0:
+        rows = _newest(spark.read.parquet(_copy(path, batch_id - 1)).unionByName(rows), keys)
+    rows.write.mode("overwrite").parquet(_copy(path, batch_id))
+    return spark.read.parquet(_copy(path, batch_id))
 
-def run_to_end(stream: DataFrame, path: str, checkpoint: str, name: str) -> None:
+
+def run_to_end(stream: DataFrame, write_batch, checkpoint: str, name: str) -> None:
     """Process everything available now in update mode, then stop."""
-    q = (stream.writeStream.outputMode("update").foreachBatch(_batch_writer(path))
+    q = (stream.writeStream.outputMode("update").foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint).queryName(name).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Fold a batch-partitioned table: per key, the row written by the latest batch."""
-    table = spark.read.parquet(path)
-    cols = [c for c in table.columns if c not in keys and c != "batch_id"]
-    latest = table.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
-    return latest.select(*keys, "_r.*")
+def current_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``upsert`` keeps at ``path``: its newest complete copy."""
+    copies = [spark.read.parquet(_copy(path, k)) for k in (0, 1) if path_exists(spark, f"{_copy(path, k)}/_SUCCESS")]
+    newest = max(copies, key=lambda copy: copy.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0])
+    return newest.drop("batch_id")
 
 
 def _latest_value(field: str):
@@ -69,9 +80,11 @@ def ticket_state_stream(events: DataFrame) -> DataFrame:
 def stream_ticket_state(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Upsert the feed into a ticket state table keyed by ticket_id and return its
     current contents."""
-    run_to_end(ticket_state_stream(read_event_stream(spark, base_dir)), f"{out_dir}/ticket_state",
+    path = f"{out_dir}/ticket_state"
+    run_to_end(ticket_state_stream(read_event_stream(spark, base_dir)),
+               lambda batch, batch_id: upsert(batch, batch_id, path, ["ticket_id"]),
                f"{out_dir}/_checkpoints/ticket_state", "ticket_state")
-    state = latest_rows(spark, f"{out_dir}/ticket_state", ["ticket_id"])
+    state = current_rows(spark, path)
     return state.select("ticket_id", F.initcap("status").alias("status"), "priority", "channel", "agent_id", "csat",
                         "created_at", "last_event_ts", "n_events", "reopen_count")
 
@@ -95,13 +108,13 @@ def stream_daily_volume(spark: SparkSession, base_dir: str, out_dir: str) -> Dat
     """Per event day and type: distinct events and tickets, mean rated CSAT and the
     largest ingest delay. Two streams (distinct events, distinct tickets) each keep
     their own deduplication state; their tables are joined when read."""
-    run_to_end(daily_event_stream(read_event_stream(spark, base_dir)), f"{out_dir}/daily_events",
-               f"{out_dir}/_checkpoints/daily_events", "daily_events")
-    run_to_end(daily_ticket_stream(read_event_stream(spark, base_dir)), f"{out_dir}/daily_tickets",
-               f"{out_dir}/_checkpoints/daily_tickets", "daily_tickets")
     keys = ["event_date", "event_type"]
-    ev = latest_rows(spark, f"{out_dir}/daily_events", keys)
-    tk = latest_rows(spark, f"{out_dir}/daily_tickets", keys)
+    tables = {"daily_events": daily_event_stream, "daily_tickets": daily_ticket_stream}
+    for name, aggregate in tables.items():
+        run_to_end(aggregate(read_event_stream(spark, base_dir)),
+                   lambda batch, batch_id, path=f"{out_dir}/{name}": upsert(batch, batch_id, path, keys),
+                   f"{out_dir}/_checkpoints/{name}", name)
+    ev, tk = (current_rows(spark, f"{out_dir}/{name}") for name in tables)
     return ev.join(tk, keys, "left").select(
         *keys, "n_events", "n_tickets", F.when(F.col("csat_n") > 0, F.col("csat_sum") / F.col("csat_n")).alias("avg_csat"),
         "max_ingest_delay_seconds")
@@ -133,24 +146,24 @@ def sla_alerts(state: DataFrame, as_of) -> DataFrame:
         F.col("resolved_at").isNotNull().alias("resolved"))
 
 
+ALERT_SCHEMA = ("ticket_id long, priority string, created_at timestamp_ntz, resolved_at timestamp_ntz, "
+                "elapsed_minutes double, limit_minutes double, resolved boolean, batch_id long")
+
+
 def _alert_writer(state_path: str, alerts_path: str):
-    """Write the batch's ticket states, then emit alerts for tickets first seen
-    breaching in this batch (tickets alerted by earlier batches are skipped)."""
-    write_state = _batch_writer(state_path)
+    """Merge the batch into the ticket states, then emit alerts for all tickets that are
+    over their limit by now and had no alert in an earlier batch. An open ticket may pass
+    its limit without an event of its own, so every ticket is checked."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_state(batch, batch_id)
-        spark = batch.sparkSession
-        table = spark.read.parquet(state_path).filter(F.col("batch_id") <= batch_id)
-        as_of = table.agg(F.max("max_ts")).first()[0]
-        current = table.filter(F.col("batch_id") == batch_id).drop("batch_id")
-        alerts = sla_alerts(current, F.lit(as_of).cast("timestamp_ntz")) if as_of is not None else None
-        if alerts is None:
-            return
-        if path_exists(spark, alerts_path):
-            earlier = spark.read.parquet(alerts_path).filter(F.col("batch_id") < batch_id).select("ticket_id")
+        state = upsert(batch, batch_id, state_path, ["ticket_id"])
+        as_of = state.agg(F.max("max_ts").alias("_as_of"))
+        alerts = sla_alerts(with_scalars(state, as_of), F.col("_as_of"))
+        if path_exists(batch.sparkSession, alerts_path):
+            earlier = batch.sparkSession.read.schema(ALERT_SCHEMA).parquet(alerts_path).filter(F.col("batch_id") < batch_id)
             alerts = alerts.join(earlier, "ticket_id", "left_anti")
-        _batch_writer(alerts_path)(alerts, batch_id)
+        (alerts.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(alerts_path))
 
     return write
 
@@ -159,17 +172,13 @@ def stream_sla_alerts(spark: SparkSession, base_dir: str, out_dir: str) -> DataF
     """SLA monitor: alerts are emitted per micro-batch to ``alerts``; the returned
     result is the final alert set over the whole feed (as of its latest event)."""
     state_path = f"{out_dir}/sla_state"
-    q = (sla_state_stream(read_event_stream(spark, base_dir)).writeStream.outputMode("update")
-         .foreachBatch(_alert_writer(state_path, f"{out_dir}/alerts"))
-         .option("checkpointLocation", f"{out_dir}/_checkpoints/sla_state").queryName("sla_alerts")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    state = latest_rows(spark, state_path, ["ticket_id"])
+    run_to_end(sla_state_stream(read_event_stream(spark, base_dir)), _alert_writer(state_path, f"{out_dir}/alerts"),
+               f"{out_dir}/_checkpoints/sla_state", "sla_alerts")
+    state = current_rows(spark, state_path)
     as_of = state.agg(F.max("max_ts").alias("_as_of"))
     return sla_alerts(with_scalars(state, as_of), F.col("_as_of"))
 
 
-
 # --- reference SQL (DuckDB) of the final results, used as tests ------------
 
 _EVENTS_SQL = "SELECT DISTINCT ON (event_id) * FROM ticket_events"

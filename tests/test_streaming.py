@@ -1,12 +1,14 @@
 """Streaming jobs: final results against reference SQL, exactly-once on rerun and
 when the feed arrives in two parts."""
 
+import datetime as dt
 import os
 
 import duckdb
 import pytest
 
 from servicelens.plans import streams
+from servicelens.sources.tables import TICKET_EVENT_SCHEMA
 from servicelens.streaming import feeds
 from tests.oracle import compare, duck
 
@@ -54,3 +56,32 @@ def test_alerts_are_emitted_once(spark, data_root, tmp_path):
     emitted = spark.read.parquet(os.path.join(out, "alerts"))
     assert emitted.count() == emitted.select("ticket_id").distinct().count() > 0
     assert emitted.select("batch_id").distinct().count() >= 2
+
+
+def test_open_tickets_are_alerted_once_time_has_passed(spark, tmp_path):
+    # Made-up events: three critical tickets, created on two days and never answered.
+    table, out = str(tmp_path / "feed" / "ticket_events.parquet"), str(tmp_path / "out")
+
+    def deliver(*events):
+        rows = [(k, k, "created", at, at, "Open", "Critical", "Email", None, None) for k, at in events]
+        spark.createDataFrame(rows, TICKET_EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(table)
+
+    start = dt.datetime(2024, 1, 1)
+    deliver((1, start), (2, start + dt.timedelta(minutes=5)))
+    assert streams.stream_sla_alerts(spark, str(tmp_path / "feed"), out_dir=out).count() == 0
+    deliver((3, start + dt.timedelta(days=1)))
+    final = streams.stream_sla_alerts(spark, str(tmp_path / "feed"), out_dir=out)
+    emitted = spark.read.parquet(f"{out}/alerts")
+    assert sorted(r.ticket_id for r in emitted.collect()) == sorted(r.ticket_id for r in final.collect()) == [1, 2]
+
+
+def test_state_table_has_one_row_per_ticket(spark, data_root, tmp_path):
+    src = os.path.join(data_root, "sf0.001", "ticket_events.parquet")
+    feed, out = tmp_path / "feed", str(tmp_path / "out")
+    feed.mkdir()
+    con = duckdb.connect()
+    for part, rows in enumerate(("LIMIT 500", "OFFSET 500")):
+        con.execute(f"COPY (SELECT * FROM '{src}' ORDER BY ingest_ts {rows}) TO '{feed}/ticket_events_{part}.parquet'")
+        streams.stream_ticket_state(spark, str(feed), out_dir=out)
+    state = feeds.current_rows(spark, f"{out}/ticket_state")
+    assert state.count() == con.execute(f"SELECT count(DISTINCT ticket_id) FROM '{src}'").fetchone()[0]
