@@ -20,8 +20,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def create_if_absent(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """``CREATE TABLE IF NOT EXISTS ... AS``: keep an existing table, else write it."""
-    writer = df.write.mode("ignore")
+    """``CREATE TABLE IF NOT EXISTS ... AS``: keep a finished table, else write it.
+
+    A write that was stopped early leaves only hidden files, and the table is written anew
+    beside them. Data files without Spark's ``_SUCCESS`` mark may be half a table: an error.
+    """
+    names = _file_names(df.sparkSession, path)
+    if "_SUCCESS" in names:
+        return
+    if any(not name.startswith(("_", ".")) for name in names):
+        raise FileExistsError(f"{path} holds data files of an unfinished write; remove it and run again")
+    writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -37,8 +46,18 @@ def read_back(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Spark can reach."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath)
+
+
+def _file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, none if it does not exist."""
+    fs, hpath = _file_system(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []

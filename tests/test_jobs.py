@@ -8,6 +8,7 @@ from servicelens.operators import cleaning as CL
 from servicelens.operators import dashboards as D
 from servicelens.operators import rollups as R
 from servicelens.plans import jobs
+from servicelens.sources.sinks import create_if_absent
 from tests.oracle import compare, duck
 
 
@@ -51,3 +52,19 @@ def test_executive_export(spark, data_root, folder, tmp_path):
     base = os.path.join(data_root, folder)
     compare(jobs.executive_metrics_export(spark, base, out_dir=str(tmp_path)), duck(base), D.EXECUTIVE_KPIS_SQL)
     assert spark.read.json(str(tmp_path / "bottleneck_segments_json")).count() == 20
+
+
+def test_create_if_absent_recovers_from_a_stopped_write(spark, tmp_path):
+    table = tmp_path / "table"
+    (table / "_temporary" / "0").mkdir(parents=True)
+    create_if_absent(spark.range(3), str(table))
+    create_if_absent(spark.range(5), str(table))
+    assert spark.read.parquet(str(table)).count() == 3
+
+
+def test_create_if_absent_refuses_half_a_table(spark, tmp_path):
+    table = tmp_path / "table"
+    spark.range(3).write.parquet(str(table))
+    (table / "_SUCCESS").unlink()
+    with pytest.raises(FileExistsError):
+        create_if_absent(spark.range(3), str(table))
