@@ -18,7 +18,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import LongType
 
 from servicelens.functions.distributions import (
-    Z_80, Z_975, norm_ppf, p_chi2, p_norm_upper, p_t_two_sided, q_t,
+    Z_80, Z_975, p_chi2, p_norm_upper, p_t_two_sided, q_t,
 )
 from servicelens.functions.exprs import breach_by_rule, nan_to_null, norm_arm
 from servicelens.functions.ranks import midranks, tie_term
@@ -174,44 +174,32 @@ def ci_proportion(ab: DataFrame, flag: str = "sla_breach", by: tuple = ("experim
                     F.least(F.lit(100.0), 100.0 * (F.col("p") + half)).alias("ci_upper"))
 
 
-_EXACT_MAX = 15
-
-
-def _poisson_table(exact_max: int = _EXACT_MAX, terms: int = 60) -> np.ndarray:
-    """Row λ holds the cumulative Poisson(λ) probabilities P(X ≤ j), j = 0…terms − 1."""
-    table = np.full((exact_max + 1, terms), 2.0)
-    for lam in range(exact_max + 1):
-        pk, cdf = math.exp(-lam), 0.0
-        for j in range(terms):
-            cdf += pk
-            table[lam, j] = cdf
-            pk *= lam / (j + 1)
-    table[0, :] = 1.0
-    return table
-
-
-_POISSON_CDF = _poisson_table()
+def _poisson_cdf(mean: int) -> tuple[int, np.ndarray]:
+    """(first count, P(X ≤ count) from there on) of a Poisson variable, over all counts
+    whose probability a double can tell from 0 when drawing."""
+    reach = 12 * math.sqrt(mean) + 30
+    counts = np.arange(max(0, math.floor(mean - reach)), math.ceil(mean + reach))
+    with np.errstate(divide="ignore"):
+        log_p = np.concatenate([[0.0], np.cumsum(np.log(mean / counts[1:]))])
+    p = np.exp(log_p - log_p.max())
+    return int(counts[0]), np.cumsum(p) / p.sum()
 
 
 @pandas_udf(LongType())
 def poisson_draw(lam: pd.Series, u: pd.Series) -> pd.Series:
-    """Poisson(λ) draw for integer means λ from uniforms ``u``: exact cdf inversion
-    for λ ≤ 15 (vectorized over the batch), normal approximation above."""
-    lam_a = lam.to_numpy(dtype="int64")
-    u_a = u.to_numpy(dtype="float64")
-    out = np.zeros(len(lam_a), dtype="int64")
-    small = lam_a <= _EXACT_MAX
-    if small.any():
-        out[small] = (u_a[small, None] >= _POISSON_CDF[np.maximum(lam_a[small], 0)]).sum(axis=1)
-    for i in np.nonzero(~small)[0]:
-        out[i] = max(0, round(lam_a[i] + math.sqrt(lam_a[i]) * norm_ppf(u_a[i])))
-    return pd.Series(out)
+    """Poisson(λ) draw for integer means λ from uniforms ``u`` by inversion of the
+    distribution function, one array operation per distinct λ of the batch."""
+    drawn = np.zeros(len(lam), dtype="int64")
+    for mean, rows in lam.groupby(lam).indices.items():
+        first, cdf = _poisson_cdf(int(mean))
+        drawn[rows] = first + np.searchsorted(cdf, u.to_numpy()[rows], side="right")
+    return pd.Series(drawn)
 
 
 def poisson_one(u: Column) -> Column:
     """Poisson(1) draw from a uniform ``u`` by comparing with the cdf thresholds."""
     k = F.lit(0)
-    for t in _POISSON_CDF[1]:
+    for t in _poisson_cdf(1)[1]:
         if t >= 1.0 - 1e-15:
             break
         k = k + F.when(u >= float(t), 1).otherwise(0)

@@ -1,6 +1,7 @@
 """A/B experiment queries: statistics against reference SQL, p-values against
 the library's distribution functions, and the bootstrap against brute force."""
 
+import math
 import os
 
 import numpy as np
@@ -91,3 +92,12 @@ def test_power_matches_normal_formula(spark, sf_dir):
         expected = 1 - dist.norm_cdf(1.959964 - 0.02 / se)
         assert r.power == pytest.approx(expected, rel=1e-9)
         assert r.adequate == (r.power >= 0.8)
+
+
+@pytest.mark.parametrize("mean", [0, 3, 40, 5000])
+def test_poisson_draws_invert_the_distribution(spark, mean):
+    uniforms = [0.001, 0.2, 0.5, 0.8, 0.999]
+    rows = spark.createDataFrame([(mean, u) for u in uniforms], "mean long, u double")
+    drawn = {r.u: r.k for r in rows.select("u", X.poisson_draw("mean", "u").alias("k")).collect()}
+    below = lambda k: sum(math.exp(j * math.log(mean) - mean - math.lgamma(j + 1)) for j in range(k)) if mean else float(k > 0)
+    assert all(below(k) <= u < below(k + 1) for u, k in drawn.items())
