@@ -37,28 +37,32 @@ def learner_frame(units: DataFrame, outcome: str = "csat_after", treated: str =
     for c in categorical:
         rows = rows.filter(F.col(c).isNotNull())
     rows = rows.select("unit_id", F.col(treated).cast("double").alias("T"), F.col(outcome).alias("y"),
-                       *features, *categorical).withColumn("_row", F.monotonically_increasing_id())
+                       *features, *categorical)
     stages = [StringIndexer(inputCols=categorical, outputCols=[f"{c}__idx" for c in categorical],
                             handleInvalid="keep"),
               OneHotEncoder(inputCols=[f"{c}__idx" for c in categorical],
                             outputCols=[f"{c}__vec" for c in categorical]),
               VectorAssembler(inputCols=features + [f"{c}__vec" for c in categorical], outputCol="x")]
-    return Pipeline(stages=stages).fit(rows).transform(rows).select("_row", "unit_id", "T", "y", "x", *features)
+    return Pipeline(stages=stages).fit(rows).transform(rows).select("unit_id", "T", "y", "x", *features)
 
 
 def _gbt(label: str, trees: int, depth: int, seed: int, features: str = "x") -> GBTRegressor:
     return GBTRegressor(featuresCol=features, labelCol=label, maxIter=trees, maxDepth=depth, seed=seed)
 
 
-def _with_treatment(df: DataFrame, t: float) -> DataFrame:
-    assembler = VectorAssembler(inputCols=["x", "_t"], outputCol="xt")
-    return assembler.transform(df.withColumn("_t", F.lit(t)))
+def _predict(model, df: DataFrame, column: str) -> DataFrame:
+    return model.transform(df).withColumnRenamed("prediction", column)
+
+
+def _with_treatment(df: DataFrame, t: Column) -> DataFrame:
+    """Features with a treatment value as the last one, as ``xt``."""
+    return VectorAssembler(inputCols=["x", "_t"], outputCol="xt").transform(df.drop("xt").withColumn("_t", t))
 
 
 class SharedFits:
     """Fits shared by the learners, computed on first use."""
 
-    def __init__(self, data: DataFrame, trees: int = 20, depth: int = 4, seed: int = 42):
+    def __init__(self, data: DataFrame, trees: int = 100, depth: int = 4, seed: int = 42):
         self.data, self.trees, self.depth, self.seed = data, trees, depth, seed
         self._t = None
         self._e = None
@@ -69,20 +73,18 @@ class SharedFits:
             self._t = (gbt.fit(self.data.filter(F.col("T") == 0)), gbt.fit(self.data.filter(F.col("T") == 1)))
         return self._t
 
-    def propensity(self) -> DataFrame:
+    def with_propensity(self, df: DataFrame) -> DataFrame:
+        """Add ``e``, the clipped probability of treatment."""
         if self._e is None:
-            lr = LogisticRegression(featuresCol="x", labelCol="T", regParam=0.0, maxIter=200)
-            model = lr.fit(self.data)
-            lo, hi = PROPENSITY_CLIP
-            self._e = model.transform(self.data).select(
-                "_row", F.least(F.greatest(vector_to_array("probability")[1], F.lit(lo)), F.lit(hi)).alias("e"))
-        return self._e
-
-    def t_predictions(self) -> DataFrame:
+            self._e = LogisticRegression(featuresCol="x", labelCol="T", regParam=0.0, maxIter=200).fit(self.data)
+        lo, hi = PROPENSITY_CLIP
+        e = F.least(F.greatest(vector_to_array("probability")[1], F.lit(lo)), F.lit(hi))
+        return self._e.transform(df).select(*df.columns, e.alias("e"))
+
+    def predictions(self) -> DataFrame:
+        """The data with ``mu0`` and ``mu1``, the outcome expected without and with treatment, and ``e``."""
         m0, m1 = self.outcome_models()
-        p0 = m0.transform(self.data).select("_row", F.col("prediction").alias("mu0"))
-        p1 = m1.transform(self.data).select("_row", F.col("prediction").alias("mu1"))
-        return self.data.join(p0, "_row").join(p1, "_row")
+        return self.with_propensity(_predict(m1, _predict(m0, self.data, "mu0"), "mu1"))
 
 
 def _aipw(mu0: Column, mu1: Column) -> Column:
@@ -104,18 +106,16 @@ def summarize(effects: DataFrame, learner: str) -> DataFrame:
 
 def s_learner(fits: SharedFits) -> DataFrame:
     """One model of y on (x, T); effect μ(x, 1) − μ(x, 0)."""
-    d = VectorAssembler(inputCols=["x", "T"], outputCol="xt").transform(fits.data)
-    model = _gbt("y", fits.trees, fits.depth, fits.seed, "xt").fit(d)
-    p1 = model.transform(_with_treatment(fits.data, 1.0)).select("_row", F.col("prediction").alias("mu1"))
-    p0 = model.transform(_with_treatment(fits.data, 0.0)).select("_row", F.col("prediction").alias("mu0"))
-    eff = fits.data.join(p0, "_row").join(p1, "_row").join(fits.propensity(), "_row")
+    model = _gbt("y", fits.trees, fits.depth, fits.seed, "xt").fit(_with_treatment(fits.data, F.col("T")))
+    eff = _predict(model, _with_treatment(fits.data, F.lit(0.0)), "mu0")
+    eff = fits.with_propensity(_predict(model, _with_treatment(eff, F.lit(1.0)), "mu1"))
     eff = eff.withColumn("cate", F.col("mu1") - F.col("mu0")).withColumn("_psi", _aipw(F.col("mu0"), F.col("mu1")))
     return summarize(eff, "s_learner")
 
 
 def t_learner(fits: SharedFits) -> DataFrame:
     """One model per arm; effect μ₁(x) − μ₀(x)."""
-    eff = fits.t_predictions().join(fits.propensity(), "_row")
+    eff = fits.predictions()
     eff = eff.withColumn("cate", F.col("mu1") - F.col("mu0")).withColumn("_psi", _aipw(F.col("mu0"), F.col("mu1")))
     return summarize(eff, "t_learner")
 
@@ -123,14 +123,12 @@ def t_learner(fits: SharedFits) -> DataFrame:
 def x_learner(fits: SharedFits) -> DataFrame:
     """Imputed effects y − μ₀ (treated) and μ₁ − y (control), one second-stage model
     per arm, combined as e·τ₀ + (1 − e)·τ₁."""
-    base = fits.t_predictions().join(fits.propensity(), "_row")
+    base = fits.predictions()
     imputed = base.withColumn("d", F.when(F.col("T") == 1, F.col("y") - F.col("mu0")).otherwise(F.col("mu1") - F.col("y")))
     gbt = _gbt("d", fits.trees, fits.depth, fits.seed)
     tau1 = gbt.fit(imputed.filter(F.col("T") == 1))
     tau0 = gbt.fit(imputed.filter(F.col("T") == 0))
-    p1 = tau1.transform(base).select("_row", F.col("prediction").alias("tau1"))
-    p0 = tau0.transform(base).select("_row", F.col("prediction").alias("tau0"))
-    eff = base.join(p0, "_row").join(p1, "_row")
+    eff = _predict(tau0, _predict(tau1, base, "tau1"), "tau0")
     eff = eff.withColumn("cate", F.col("e") * F.col("tau0") + (1 - F.col("e")) * F.col("tau1")) \
         .withColumn("_psi", _aipw(F.col("mu0"), F.col("mu1")) - (F.col("mu1") - F.col("mu0")) + F.col("cate"))
     return summarize(eff, "x_learner")
@@ -138,7 +136,7 @@ def x_learner(fits: SharedFits) -> DataFrame:
 
 def dr_learner(fits: SharedFits, winsor=(0.01, 0.99)) -> DataFrame:
     """AIPW pseudo-outcomes with clipped propensities, winsorized at the 1st and 99th percentiles."""
-    base = fits.t_predictions().join(fits.propensity(), "_row").withColumn("_raw", _aipw(F.col("mu0"), F.col("mu1")))
+    base = fits.predictions().withColumn("_raw", _aipw(F.col("mu0"), F.col("mu1")))
     q = base.agg(F.percentile("_raw", list(winsor)).alias("_q"))
     eff = with_scalars(base, q).withColumn("cate", F.least(F.greatest("_raw", F.col("_q")[0]), F.col("_q")[1])) \
         .withColumn("_psi", F.col("_raw"))

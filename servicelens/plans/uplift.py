@@ -8,9 +8,9 @@ from servicelens.operators import uplift as UP
 from servicelens.sources.tables import read_table
 
 
-def _fits(spark, base_dir, trees=20):
+def _fits(spark, base_dir):
     data = UP.learner_frame(read_table(spark, base_dir, "program_units")).cache()
-    return UP.SharedFits(data, trees=trees)
+    return UP.SharedFits(data)
 
 
 def s_learner(spark, base_dir):
