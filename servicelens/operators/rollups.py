@@ -155,6 +155,23 @@ def ticket_summary(tickets: DataFrame) -> DataFrame:
     )
 
 
+def weekly_cohort_csat(tickets: DataFrame) -> DataFrame:
+    """Mean CSAT and reopen rate of the tickets created in each week (from Monday), by customer tier."""
+    week = F.date_sub(F.to_date("created_at"), F.weekday("created_at"))
+    total = F.count(F.lit(1))
+    return tickets.groupBy(week.alias("week_start"), "customer_tier").agg(
+        total.alias("tickets"), F.count(_rated()).alias("rated_tickets"), F.avg(_rated()).alias("avg_csat"),
+        pct(F.count_if("reopened"), total).alias("reopen_rate"))
+
+
+WEEKLY_COHORT_CSAT_SQL = """
+SELECT CAST(date_trunc('week', created_at) AS DATE) AS week_start, customer_tier, count(*) AS tickets,
+  count(csat) FILTER (WHERE NOT isnan(csat)) AS rated_tickets, avg(csat) FILTER (WHERE NOT isnan(csat)) AS avg_csat,
+  100.0 * count(*) FILTER (WHERE reopened) / count(*) AS reopen_rate
+FROM helpdesk_tickets GROUP BY 1, 2
+"""
+
+
 # --- SQL layer -------------------------------------------------------------
 
 def dedupe_taxonomy(taxonomy: DataFrame) -> DataFrame:

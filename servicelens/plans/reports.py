@@ -46,6 +46,10 @@ def ticket_summary(spark, base_dir):
     return rollups.ticket_summary(_tickets(spark, base_dir))
 
 
+def weekly_cohort_csat(spark, base_dir):
+    return rollups.weekly_cohort_csat(_tickets(spark, base_dir))
+
+
 def standardized_tickets(spark, base_dir):
     """The standardized ticket view, registered as ``standardized_tickets``."""
     std = _standardized(spark, base_dir)

@@ -16,6 +16,7 @@ CASES = [
     (reports.priority_metrics, R.PRIORITY_METRICS_SQL, ["priority"]),
     (reports.channel_metrics, R.CHANNEL_METRICS_SQL, ["channel"]),
     (reports.ticket_summary, R.TICKET_SUMMARY_SQL, None),
+    (reports.weekly_cohort_csat, R.WEEKLY_COHORT_CSAT_SQL, ["week_start", "customer_tier"]),
     (reports.standardized_tickets, R.STANDARDIZED_TICKETS_SQL, None),
     (reports.daily_overall_metrics, R.DAILY_OVERALL_METRICS_SQL, ["date"]),
     (reports.mv_agent_performance, R.MV_AGENT_PERFORMANCE_SQL, ["agent_id"]),
