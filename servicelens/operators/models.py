@@ -131,26 +131,24 @@ def _label_of(model: PipelineModel) -> list[str]:
 
 
 def predict(model: PipelineModel, df: DataFrame, name: str) -> DataFrame:
-    spec = MODEL_SPECS[name]
+    """Add the model's prediction. Classifiers also get ``predicted_label``; their rows need no label."""
     frame = prepare(df, name)
-    if spec["kind"] != "regressor":
-        frame = frame.withColumn(spec["label"], F.coalesce(F.col(spec["label"]), F.lit(_label_of(model)[0])))
-    scored = model.transform(frame)
-    if spec["kind"] != "regressor":
-        scored = IndexToString(inputCol="prediction", outputCol="predicted_label",
-                               labels=_label_of(model)).transform(scored)
-    return scored
+    if MODEL_SPECS[name]["kind"] == "regressor":
+        return model.transform(frame)
+    scored = PipelineModel(model.stages[1:]).transform(frame)
+    return IndexToString(inputCol="prediction", outputCol="predicted_label", labels=_label_of(model)).transform(scored)
 
 
 def evaluate(models: dict, test: DataFrame) -> DataFrame:
     """(model, metric, value, n_test) rows: accuracy and F1 for classifiers (binary F1
-    for the breach model), MAE and R² for the CSAT regressor."""
-    parts = []
+    for the breach model), MAE and R² for the CSAT regressor. n_test counts all test rows,
+    also those without the label that a model predicts."""
+    parts, n_test = [], test.count()
     for name, spec in MODEL_SPECS.items():
         scored = predict(models[name], test.filter(F.col(spec["label"]).isNotNull()), name)
         if spec["kind"] == "regressor":
             y, p = F.col(spec["label"]), F.col("prediction")
-            m = scored.agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(y - p)).alias("mae"),
+            m = scored.agg(F.avg(F.abs(y - p)).alias("mae"),
                            (1 - F.sum((y - p) ** 2) / (F.count(F.lit(1)) * F.var_pop(y))).alias("r2"))
             metrics = {"mae": "mae", "r2": "r2"}
         else:
@@ -159,8 +157,7 @@ def evaluate(models: dict, test: DataFrame) -> DataFrame:
             cells = scored.groupBy(y.alias("y"), p.alias("p")).agg(F.count(F.lit(1)).alias("c"))
             if spec["kind"] == "binary":
                 pos = "1.0"
-                m = cells.agg(F.sum("c").alias("n"),
-                              (F.sum(F.when(F.col("y") == F.col("p"), F.col("c"))) / F.sum("c")).alias("accuracy"),
+                m = cells.agg((F.sum(F.when(F.col("y") == F.col("p"), F.col("c"))) / F.sum("c")).alias("accuracy"),
                               F.sum(F.when((F.col("y") == pos) & (F.col("p") == pos), F.col("c"))).alias("tp"),
                               F.sum(F.when((F.col("y") != pos) & (F.col("p") == pos), F.col("c"))).alias("fp"),
                               F.sum(F.when((F.col("y") == pos) & (F.col("p") != pos), F.col("c"))).alias("fn"))
@@ -173,12 +170,12 @@ def evaluate(models: dict, test: DataFrame) -> DataFrame:
                 cls = per.join(pred, "y", "left").fillna(0, subset=["predicted", "tp"])
                 f1 = F.when(F.col("support") + F.col("predicted") > 0,
                             2 * F.col("tp") / (F.col("support") + F.col("predicted"))).otherwise(0.0)
-                m = cls.agg(F.sum("support").alias("n"), (F.sum("tp") / F.sum("support")).alias("accuracy"),
+                m = cls.agg((F.sum("tp") / F.sum("support")).alias("accuracy"),
                             (F.sum(f1 * F.col("support")) / F.sum("support")).alias("f1"))
             metrics = {"accuracy": "accuracy", "f1": "f1"}
         parts.append(m.select(F.explode(F.array(*[F.struct(F.lit(name).alias("model"), F.lit(k).alias("metric"),
                                                            F.col(v).cast("double").alias("value"),
-                                                           F.col("n").cast("long").alias("n_test"))
+                                                           F.lit(n_test).cast("long").alias("n_test"))
                                                   for k, v in metrics.items()])).alias("r")).select("r.*"))
     out = parts[0]
     for p in parts[1:]:
@@ -187,19 +184,15 @@ def evaluate(models: dict, test: DataFrame) -> DataFrame:
 
 
 def score(models: dict, tickets: DataFrame) -> DataFrame:
-    """Score every ticket row with all four models (no refitting)."""
-    base = model_frame(tickets)
-    keyed = base.withColumn("_row", F.monotonically_increasing_id())
-    pr = predict(models["priority_model"], keyed, "priority_model").select("_row", F.col("predicted_label")
-                                                                         .alias("predicted_priority"))
-    ro = predict(models["routing_model"], keyed, "routing_model").select("_row", F.col("predicted_label")
-                                                                       .alias("predicted_issue_group"))
-    cs = predict(models["csat_model"], keyed, "csat_model").select(
-        "_row", F.least(F.greatest(F.col("prediction"), F.lit(1.0)), F.lit(5.0)).alias("predicted_csat"))
-    sl_model = models["sla_model"]
-    labels = _label_of(sl_model)
-    pos = labels.index("1.0") if "1.0" in labels else None
-    sl = predict(sl_model, keyed, "sla_model").select(
-        "_row", (vector_to_array("probability")[pos] if pos is not None else F.lit(0.0)).alias("breach_probability"))
-    return (keyed.select("_row", "ticket_id").join(pr, "_row").join(ro, "_row").join(cs, "_row").join(sl, "_row")
-            .select("ticket_id", "predicted_priority", "predicted_issue_group", "predicted_csat", "breach_probability"))
+    """Score every ticket row with all four models (no refitting), one after another on the same rows."""
+    labels = _label_of(models["sla_model"])
+    results = {
+        "priority_model": ("predicted_priority", F.col("predicted_label")),
+        "routing_model": ("predicted_issue_group", F.col("predicted_label")),
+        "csat_model": ("predicted_csat", F.least(F.greatest(F.col("prediction"), F.lit(1.0)), F.lit(5.0))),
+        "sla_model": ("breach_probability", vector_to_array("probability")[labels.index("1.0")] if "1.0" in labels else F.lit(0.0)),
+    }
+    frame = model_frame(tickets)
+    for name, (column, result) in results.items():
+        frame = predict(models[name], frame, name).select(*frame.columns, result.alias(column))
+    return frame.select("ticket_id", *[column for column, _ in results.values()])
