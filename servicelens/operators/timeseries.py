@@ -238,6 +238,8 @@ def _arma11_css(x: np.ndarray, phi: float, theta: float) -> tuple[float, np.ndar
 
 def fit_arima111(y: np.ndarray, horizon: int = 7) -> dict:
     """ARIMA(1,1,1) by conditional least squares on the differenced, demeaned series."""
+    if len(y) < 5:
+        raise ValueError("three parameters need at least four changes")
     dx = np.diff(y)
     mu = dx.mean()
     x = dx - mu
@@ -295,6 +297,8 @@ def _holt_winters_sse(y, alpha, beta, gamma, m, seasonal):
 
 def fit_holt_winters(y: np.ndarray, horizon: int = 7, seasonal: bool = True, m: int = 7) -> dict:
     """Additive Holt(-Winters) smoothing with parameters chosen by grid search on squared error."""
+    if len(y) < 3:
+        raise ValueError("a level and a trend need at least three values")
     seasonal = seasonal and len(y) >= 2 * m
     grid = np.linspace(0.05, 0.95, 10)
     best = None
@@ -343,10 +347,10 @@ def _forecast_frame(key, last_date, model, fit, horizon, widen) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[f.name for f in FORECAST_SCHEMA.fields])
 
 
-def fitted_forecast(series: DataFrame, key: str, model: str, horizon: int = 7, min_days: int = 14) -> DataFrame:
+def fitted_forecast(series: DataFrame, key: str, model: str, horizon: int = 7) -> DataFrame:
     """Fit ``model`` ('arima', 'holt_winters' or 'auto' with a 'model' column chosen per
-    key) to each series and forecast ``horizon`` days; short or failed series fall
-    back to simple smoothing, and the model used is reported."""
+    key) to each series and forecast ``horizon`` days. Where a fit is impossible,
+    simple smoothing stands in; the model used is reported."""
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("t")
@@ -354,8 +358,6 @@ def fitted_forecast(series: DataFrame, key: str, model: str, horizon: int = 7, m
         k, last = pdf["key"].iloc[0], pd.Timestamp(pdf["date"].iloc[-1])
         choice = pdf["choice"].iloc[0] if "choice" in pdf.columns else model
         try:
-            if len(y) < min_days:
-                raise ValueError("short series")
             if choice == "arima":
                 return _forecast_frame(k, last, "arima(1,1,1)", fit_arima111(y, horizon), horizon, True)
             return _forecast_frame(k, last, "holt_winters", fit_holt_winters(y, horizon), horizon, False)
