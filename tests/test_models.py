@@ -28,6 +28,7 @@ def test_scores_are_in_range(trained):
         if k in ("accuracy", "f1"):
             assert 0.0 <= r.value <= 1.0
         assert r.n_test > 0
+    assert len({r.n_test for r in scores}) == 1
 
 
 def test_split_is_deterministic(spark, trained):
