@@ -35,9 +35,11 @@ from servicelens.llm.components import connected_components
 from servicelens.llm.lineage import stored
 from servicelens.llm.wordhash import shingle_sets, text_chunks
 
-#: The count sketch has 2**SKETCH_BITS counters, cut into SLICES for summing: 16 MB at any input size.
-SKETCH_BITS = 22
-SLICES = 64
+#: The count sketch has 2**SKETCH_BITS counters of one byte, cut into SLICES for summing: 64 MB at any input size.
+SKETCH_BITS = 26
+SLICES = 256
+#: N-grams that a task gathers before it passes them on to be counted.
+GATHERED = 4_000_000
 #: Hubs for each shared n-gram.
 HUBS = 3
 #: Documents put into one prefix tree at most, and comparisons that one group of rows holds on average.
@@ -52,37 +54,52 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
 
 
 def ngram_counts(texts: DataFrame, width: int) -> np.ndarray:
-    """How many documents hold the n-grams of each sketch counter.
+    """How many documents hold the n-grams of each sketch counter, as levels of one byte.
 
-    `texts` has one column, the text. Every task returns one sketch; sketches are added
-    slice by slice, in as many steps as there are rows, so no task holds more than one.
+    `texts` has one column, the text. A level is eight times the binary logarithm of the
+    count plus one, so rare n-grams are told apart exactly and frequent ones to 9 %. Tasks
+    send the counters their n-grams fall on, sorted and as gaps, which is about a byte
+    for an n-gram; each slice of the sketch is summed by one task.
     """
-    size = 1 << SKETCH_BITS
+    size = (1 << SKETCH_BITS) // SLICES
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, dtype=np.int32)
+    def places(sets: list[np.ndarray]) -> pa.RecordBatch:
+        counters = np.sort(_bucket(np.concatenate(sets)))
+        cuts = np.searchsorted(counters, np.arange(SLICES + 1) * size)
+        gaps = [np.diff(counters[a:b], prepend=k * size).astype(np.uint32) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+        return slices((k, part) for k, part in enumerate(gaps) if len(part))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, held = [], 0
         for batch in batches:
             for _, data, offsets in text_chunks(batch.column(0)):
-                total += np.bincount(_bucket(np.concatenate(shingle_sets(data, offsets, width))), minlength=size).astype(np.int32)
-        yield slices(enumerate(total.reshape(SLICES, -1)))
+                found = shingle_sets(data, offsets, width)
+                sets += found
+                held += sum(map(len, found))
+                if held >= GATHERED:
+                    yield places(sets)
+                    sets, held = [], 0
+        if held:
+            yield places(sets)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
-            for k, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                total[k] = total.get(k, 0) + np.frombuffer(zlib.decompress(counts), dtype=np.int64)
-        yield slices(total.items())
+            for k, gaps in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                counts = total.setdefault(k, np.zeros(size, dtype=np.int64))
+                np.add.at(counts, np.cumsum(np.frombuffer(zlib.decompress(gaps), dtype=np.uint32)), 1)
+        yield slices((k, np.minimum(8 * np.log2(counts + 1), 255).astype(np.uint8)) for k, counts in total.items())
 
     def slices(items) -> pa.RecordBatch:
-        pairs = [(k, zlib.compress(v.astype(np.int64).tobytes(), 1)) for k, v in items]
+        pairs = [(k, zlib.compress(v.tobytes(), 1)) for k, v in items]
         return pa.RecordBatch.from_arrays([pa.array([k for k, _ in pairs], pa.int32()), pa.array([v for _, v in pairs], pa.binary())], ["slice", "counts"])
 
     schema = "slice int, counts binary"
-    rows = texts.mapInArrow(count, schema).repartition(SLICES, "slice").mapInArrow(add, schema).collect()
-    counts = np.zeros((SLICES, size // SLICES), dtype=np.int64)
+    rows = texts.mapInArrow(gather, schema).repartition(SLICES, "slice").mapInArrow(add, schema).collect()
+    levels = np.zeros((SLICES, size), dtype=np.uint8)
     for row in rows:
-        counts[row["slice"]] = np.frombuffer(zlib.decompress(row["counts"]), dtype=np.int64)
-    return np.minimum(counts.reshape(-1), 2**31 - 1).astype(np.int32)
+        levels[row["slice"]] = np.frombuffer(zlib.decompress(row["counts"]), dtype=np.uint8)
+    return levels.reshape(-1)
 
 
 def _least_overlap(n: Column, m: Column, percent: int) -> Column:
@@ -182,7 +199,7 @@ def _compare(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, counts, width
                 if rows["node"][k] == b:
                     probe = sets[k]
                 else:
-                    frequent_first = np.argsort(-counts.value[_bucket(sets[k])], kind="stable")
+                    frequent_first = np.argsort(~counts.value[_bucket(sets[k])], kind="stable")
                     tree.insert(sets[k][frequent_first], rows["node"][k])
             found += [(a, b) for a, _ in tree.similar(probe, percent)]
         return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
