@@ -146,23 +146,21 @@ def match_radius(units: DataFrame, score: Column, caliper: str = "0.01", outcome
     rows = units.filter(F.col(outcome).isNotNull()).select(
         F.col(id_col).alias("_id"), score.cast("decimal(20,10)").alias("_s"), F.col(treated).alias("_g"),
         F.col(outcome).cast("double").alias("_y"))
-    rows = rows.withColumn("_row", F.monotonically_increasing_id())
-    controls = rows.filter(F.col("_g") != 1).select(F.col("_s").alias("_v"), F.lit(0).alias("_kind"),
-                                                    F.lit(None).cast("long").alias("_row"), F.lit("c").alias("_side"),
-                                                    F.lit(1).alias("_n"), F.col("_y").alias("_sum"))
-    tr = rows.filter(F.col("_g") == 1)
-    lo = tr.select((F.col("_s") - c).alias("_v"), F.lit(-1).alias("_kind"), "_row", F.lit("lo").alias("_side"),
-                   F.lit(0).alias("_n"), F.lit(0.0).alias("_sum"))
-    hi = tr.select((F.col("_s") + c).alias("_v"), F.lit(1).alias("_kind"), "_row", F.lit("hi").alias("_side"),
-                   F.lit(0).alias("_n"), F.lit(0.0).alias("_sum"))
-    pts = controls.unionByName(lo).unionByName(hi).withColumn("_vd", F.col("_v").cast("double"))
+    point = lambda side, value, kind, n, y: F.struct(
+        F.lit(side).alias("_side"), value.cast("decimal(21,10)").alias("_v"), F.lit(kind).alias("_kind"),
+        F.lit(n).alias("_n"), y.alias("_sum"))
+    window = F.array(point("lo", F.col("_s") - c, -1, 0, F.lit(0.0)), point("hi", F.col("_s") + c, 1, 0, F.lit(0.0)))
+    control = F.array(point("c", F.col("_s"), 0, 1, F.col("_y")))
+    # Both edges of a treated row come from one pass and carry its values, so nothing is joined on the row number.
+    pts = (rows.filter(F.col("_g").isNotNull()).withColumn("_row", F.monotonically_increasing_id())
+           .select("_row", "_id", "_s", "_y", F.explode(F.when(F.col("_g") == 1, window).otherwise(control)).alias("_p"))
+           .select("_row", "_id", "_s", "_y", "_p.*").withColumn("_vd", F.col("_v").cast("double")))
     counted = running_before(pts, "_vd", ["_n", "_sum"], ["_v", "_kind"])
-    q = counted.filter(F.col("_side") != "c").groupBy("_row").agg(
-        (F.sum(F.when(F.col("_side") == "hi", F.col("_n_before"))) -
-         F.sum(F.when(F.col("_side") == "lo", F.col("_n_before")))).alias("n_matches"),
-        (F.sum(F.when(F.col("_side") == "hi", F.col("_sum_before"))) -
-         F.sum(F.when(F.col("_side") == "lo", F.col("_sum_before")))).alias("_total"))
-    out = tr.join(q, "_row").filter(F.col("n_matches") > 0)
+    inside = lambda total: (F.sum(F.when(F.col("_side") == "hi", F.col(total)))
+                            - F.sum(F.when(F.col("_side") == "lo", F.col(total))))
+    out = (counted.filter(F.col("_side") != "c").groupBy("_row", "_id", "_s", "_y")
+           .agg(inside("_n_before").alias("n_matches"), inside("_sum_before").alias("_total"))
+           .filter(F.col("n_matches") > 0))
     mean = F.col("_total") / F.col("n_matches")
     return out.select(F.col("_id").alias(id_col), F.col("_s").cast("double").alias("score"),
                       F.col("n_matches").cast("long"), mean.alias("control_mean"), (F.col("_y") - mean).alias("effect"))
