@@ -116,3 +116,13 @@ def epoch_micros(ts) -> Column:
     session time zone (a cast to a zoned timestamp would shift across DST changes)."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_diff("MICROSECOND", epoch, col_(ts).cast("timestamp_ntz"))
+
+
+def parse_local_time(c: Column, *formats: str) -> Column:
+    """Text as a time without zone, by the first format that fits, else NULL.
+
+    The text is read as UTC, so hours that summer time skips somewhere stay as written
+    whatever the session's zone is.
+    """
+    seconds = [F.unix_seconds(F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit(f + "X"))) for f in formats]
+    return F.timestamp_add("SECOND", F.coalesce(*seconds), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

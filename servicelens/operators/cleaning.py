@@ -14,7 +14,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from servicelens.functions.exprs import epoch_micros, lookup, sla_limit
+from servicelens.functions.exprs import epoch_micros, lookup, parse_local_time, sla_limit
 from servicelens.functions.frames import with_scalars
 from servicelens.operators.quality import EXPORT_FORMATS
 
@@ -72,17 +72,13 @@ def parse_flag(c: Column) -> Column:
     return F.when(v.isin("true", "1", "yes"), True).when(v.isin("false", "0", "no"), False)
 
 
-def parse_time(c: Column, formats=EXPORT_FORMATS) -> Column:
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)) for f in formats]).cast("timestamp_ntz")
-
-
 def clean_tickets(raw: DataFrame) -> DataFrame:
     """Canonical tickets from a raw export (one row per export row, repeats kept)."""
     df = normalize_columns(raw)
-    own = parse_time(F.col("ticket_created_at"))
-    first_resp = parse_time(F.col("first_response_time"), ("yyyy-MM-dd HH:mm:ss",))
-    resolved = parse_time(F.col("time_to_resolution"), ("yyyy-MM-dd HH:mm:ss",))
-    purchase = F.try_to_timestamp(F.col("date_of_purchase"), F.lit("yyyy-MM-dd")).cast("timestamp_ntz")
+    own = parse_local_time(F.col("ticket_created_at"), *EXPORT_FORMATS)
+    first_resp = parse_local_time(F.col("first_response_time"), "yyyy-MM-dd HH:mm:ss")
+    resolved = parse_local_time(F.col("time_to_resolution"), "yyyy-MM-dd HH:mm:ss")
+    purchase = parse_local_time(F.col("date_of_purchase"), "yyyy-MM-dd")
     created = F.coalesce(own, first_resp, purchase)
     source = (F.when(own.isNotNull(), "ticket_created_at").when(first_resp.isNotNull(), "first_response_time")
               .when(purchase.isNotNull(), "date_of_purchase"))

@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from servicelens.functions.exprs import STANDARD_PRIORITIES, STANDARD_STATUSES, epoch_micros, trim_ws
+from servicelens.functions.exprs import (
+    STANDARD_PRIORITIES, STANDARD_STATUSES, epoch_micros, parse_local_time, trim_ws,
+)
 from servicelens.functions.frames import long_from_wide_structs, with_scalars
 from servicelens.functions.ranks import quantiles
+from servicelens.session import shared_dir
 
 # Text that stands for a missing value in exports (matched after trimming, case as written).
 PLACEHOLDERS = ("N/A", "NA", "null", "None", "-", "Unknown")
@@ -123,12 +126,12 @@ def dq_duplicates_rate_from_groups(df: DataFrame, id_col: str) -> DataFrame:
 def parse_export_time(c) -> Column:
     """Creation time in any of the export's three layouts, else NULL."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)) for f in EXPORT_FORMATS]).cast("timestamp_ntz")
+    return parse_local_time(c, *EXPORT_FORMATS)
 
 
 def parse_plain_time(c) -> Column:
     c = F.col(c) if isinstance(c, str) else c
-    return F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    return parse_local_time(c, "yyyy-MM-dd HH:mm:ss")
 
 
 ACCURACY_RULES = ("priority_allowed", "status_allowed", "csat_range", "id_pattern", "created_format")
@@ -164,7 +167,7 @@ def dq_freshness(df: DataFrame, as_of: str, time_col: str = "created_at",
                  limit_hours: float = FRESHNESS_HOURS) -> DataFrame:
     """Hours from the latest row to ``as_of`` and a score capped to [0, 1]."""
     latest = df.agg(F.max(time_col).alias("latest"))
-    hours = _hours_between(F.to_timestamp(F.lit(as_of)), F.col("latest"))
+    hours = _hours_between(F.lit(as_of).cast("timestamp_ntz"), F.col("latest"))
     score = F.least(F.lit(1.0), F.greatest(F.lit(0.0), 1 - hours / limit_hours))
     return latest.select("latest", hours.alias("hours_since"), score.alias("score"),
                          (hours <= limit_hours).alias("fresh"))
@@ -217,7 +220,7 @@ def quality_assessment(df: DataFrame, as_of: str | None = None, id_col: str = "t
              & F.coalesce(F.col("csat").between(1.0, 5.0), F.lit(False)))
     acc = df.agg((1 - F.try_divide(F.count_if(~valid).cast("double"), F.count(F.lit(1)).cast("double")))
                  .alias("accuracy"), F.max(time_col).alias("latest"))
-    ref = F.col("latest") if as_of is None else F.to_timestamp(F.lit(as_of))
+    ref = F.col("latest") if as_of is None else F.lit(as_of).cast("timestamp_ntz")
     hours = _hours_between(ref, F.col("latest"))
     row = with_scalars(with_scalars(with_scalars(comp, out), dup), acc).select(
         F.col("score").alias("completeness"),
@@ -254,7 +257,7 @@ def dq_recommendations(df: DataFrame, as_of: str | None = None, id_col: str = "t
     dup_n = df.groupBy(id_col).agg(F.count(F.lit(1)).alias("n")).agg(F.sum(F.col("n") - 1).alias("extra"))
     outl = dq_outliers(df).filter(F.col("outlier_rate") > OUTLIER_RATE_MAX).agg(
         F.array_sort(F.collect_list("column_name")).alias("cols"))
-    ref = F.col("latest") if as_of is None else F.to_timestamp(F.lit(as_of))
+    ref = F.col("latest") if as_of is None else F.lit(as_of).cast("timestamp_ntz")
     fresh = df.agg(F.max(time_col).alias("latest")).select(_hours_between(ref, F.col("latest")).alias("hours"))
     gaps = dq_gaps(df, time_col).agg(F.count(F.lit(1)).alias("n_gaps"))
     facts = with_scalars(with_scalars(with_scalars(with_scalars(with_scalars(
@@ -305,7 +308,8 @@ def validate_export(export: DataFrame) -> DataFrame:
     distinct row content, the smallest number: an aggregate by content plus a
     join (Spark's adaptive skew handling splits a content group holding a large
     share of the rows) instead of one window per content group. Content is
-    keyed by two independent 64-bit hashes of all columns.
+    keyed by independent hashes of all columns. The numbered rows are written to the
+    shared folder first, as both sides of the join must see the same numbers.
     """
     cols = export.columns
     # Hashes skip nulls, so which columns are null is hashed too.
@@ -313,6 +317,8 @@ def validate_export(export: DataFrame) -> DataFrame:
     content = F.struct(F.xxhash64(*parts).alias("h1"), F.hash(*parts).alias("h2"),
                        F.xxhash64(F.lit("salt"), *reversed(parts)).alias("h3"))
     numbered = export.withColumn("_row", F.monotonically_increasing_id()).withColumn("_content", content)
+    shared_dir(export.sparkSession)
+    numbered = numbered.checkpoint()
     firsts = numbered.groupBy("_content").agg(F.min("_row").alias("_first"))
     marked = numbered.join(firsts, "_content")
     created = parse_export_time("ticket_created_at")

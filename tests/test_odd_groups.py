@@ -53,3 +53,14 @@ def test_shifted_text_is_no_copy(spark):
     rows = [("1", None, None, None, "x", None), ("1", None, None, None, None, "x"), ("1", None, None, None, None, "x")]
     found = quality.validate_export(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns)))
     assert sorted(r["reasons"] for r in found.collect()) == [[], [], ["repeated_row"]]
+
+
+def test_times_stay_as_written_in_zones_with_summer_time(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = spark.createDataFrame([("2024-03-10 02:30:00",), ("2024-03-10T02:30:00",), ("03/10/2024 02:30",), ("soon",), (None,)], "t string")
+        found = [r[0] for r in rows.select(quality.parse_export_time("t").cast("string")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == ["2024-03-10 02:30:00"] * 3 + [None] * 2
