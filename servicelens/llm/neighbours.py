@@ -95,8 +95,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, effort: float =
         stored = stored.sort_values("id", kind="stable")
         ids, raw = stored["id"].to_numpy(), _matrix(stored["vector"])
         _, first, same = np.unique(raw, axis=0, return_index=True, return_inverse=True)
-        members = np.argsort(same.ravel(), kind="stable")
-        starts = np.searchsorted(same.ravel()[members], np.arange(len(first) + 1))
+        same = pd.Series(same.ravel())
+        once = np.flatnonzero(~pd.DataFrame({"id": ids, "same": same}).duplicated())
+        members = once[np.argsort(same[once], kind="stable")]
+        starts = np.searchsorted(same[members], np.arange(len(first) + 1))
         distinct, probe = raw[first], _matrix(asked["vector"])
         sizes, probe_sizes = np.sqrt((distinct * distinct).sum(axis=1)), np.sqrt((probe * probe).sum(axis=1))
         points, units, found = distinct / sizes[:, None], probe / probe_sizes[:, None], []
