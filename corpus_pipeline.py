@@ -28,22 +28,30 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
     return score_quality(docs, model, score_col="_score").where(F.col("_score") >= ACCEPTED).drop("_score")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a key of their own in `_row`. Keys are in order of doc_id, and rows without one come last."""
+    doc_id = F.col("doc_id")
+    return stored(docs.withColumn("_row", F.struct(doc_id.isNull().alias("unnamed"), doc_id, F.monotonically_increasing_id().alias("number"))))
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of those whose texts are equal apart from white space.
+    """Keep one row of those whose texts are equal apart from white space.
 
-    Rows that repeat an id and its text become one. Rows without an id stay.
+    Rows are told apart even if they share an id or have none.
     """
-    by_id = exact_duplicates(docs).groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("kept").alias("stays"))
-    by_id = stored(by_id.where("rows > 1 or not stays"))
-    rest = docs.join(by_id, "doc_id", "left_anti")
-    repeated = docs.join(by_id.where("stays"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return rest.unionByName(repeated).select(*docs.columns)
+    rows = _numbered(docs)
+    copies = exact_duplicates(rows, "_row").where("not kept").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = ngram_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the row with the smallest id of each group of near copies.
+
+    Rows are told apart even if they share an id or have none.
+    """
+    rows = _numbered(docs)
+    copies = ngram_groups(rows, "_row").where("_row != component_id").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

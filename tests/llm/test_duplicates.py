@@ -62,3 +62,15 @@ def test_exact_copies_match_brute_force(spark):
 @pytest.mark.parametrize("operator", [ngram_groups, exact_duplicates])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_copies_are_dropped_by_row_not_by_id(spark):
+    import corpus_pipeline
+
+    text = lambda name: " ".join(f"{name}{k}" for k in range(60))
+    rows = [(1, text("a")), (2, text("a") + " end"), (2, text("b")), (None, text("c")), (None, text("c")), (None, text("d")), (3, text("b")), (3, text("e"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    once = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert sorted(r["text"] for r in once.collect()) == sorted({text for _, text in rows})
+    left = {(r["doc_id"], r["text"]) for r in corpus_pipeline.drop_near_copies(spark, once, "").collect()}
+    assert left == {(1, text("a")), (2, text("b")), (None, text("c")), (None, text("d")), (3, text("e"))}
