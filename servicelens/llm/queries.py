@@ -13,11 +13,13 @@ from servicelens.llm.bpe import ByteBpe
 from servicelens.llm.exact_dedup import exact_duplicates
 from servicelens.llm.language_model import score_texts
 from servicelens.llm.license_scan import known_licenses, license_statements
+from servicelens.llm.mixing import mix_by_weight
 from servicelens.llm.neighbours import nearest
 from servicelens.llm.ngram_join import ngram_groups
 from servicelens.llm.packing import pack_pieces, token_pieces
 from servicelens.llm.quality_model import score_quality, train_quality_model
 from servicelens.llm.secret_scan import STRONG, find_secrets
+from servicelens.llm.source_divergence import source_divergence as compare_sources
 from servicelens.sources.tables import read_table
 
 #: Vocabulary file below TOKENIZER_DIR, and the id that ends a document in packed sequences.
@@ -100,3 +102,13 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     model = train_quality_model(docs, labels.where(~held_out))
     scored = score_quality(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
+
+
+def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often a training mix uses each document, so that sources get shares of 5, 2 and 1 in turn."""
+    return mix_by_weight(read_table(spark, base_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each source apart."""
+    return compare_sources(read_table(spark, base_dir, "documents"))
