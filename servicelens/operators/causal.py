@@ -25,7 +25,7 @@ from servicelens.operators.regression import fit_penalized_logistic, zscore
 COVARIATES = ["ticket_complexity", "agent_experience_years", "response_time_historical", "prior_tickets"]
 
 
-def _t_inference(est: Column, se: Column, dof: Column) -> dict[str, Column]:
+def t_inference(est: Column, se: Column, dof: Column) -> dict[str, Column]:
     t = F.when(se > 0, est / se)
     crit = q_t(F.lit(0.975), dof.cast("double"))
     return {"t": t, "p": F.when(t.isNotNull(), p_t_two_sided(t, dof.cast("double"))),
@@ -57,7 +57,7 @@ def diff_in_diff(units: DataFrame, pre: str = "csat_before", post: str = "csat_a
     did = (F.col("m11") - F.col("m10")) - (F.col("m01") - F.col("m00"))
     se = F.sqrt(sse / dof * sum((1.0 / F.col(f"n{g}{t}") for g in (0, 1) for t in (0, 1)), F.lit(0.0)))
     s = s.withColumn("did", did).withColumn("se", se).withColumn("_sse", sse)
-    inf = _t_inference(F.col("did"), F.col("se"), dof)
+    inf = t_inference(F.col("did"), F.col("se"), dof)
     return s.select(
         F.col("m00").alias("control_pre"), F.col("m01").alias("control_post"),
         F.col("m10").alias("treated_pre"), F.col("m11").alias("treated_post"), "did", "se",
@@ -226,7 +226,7 @@ def iv_2sls(units: DataFrame, outcome: str = "csat_after", treatment: str = "tre
     sse1 = n * (F.col("vt") - gamma * F.col("czt"))
     se_g = F.sqrt(sse1 / (n - 2) / (n * F.col("vz")))
     m = m.withColumn("effect", beta).withColumn("se", se).withColumn("first_stage_f", (gamma / se_g) ** 2)
-    inf = _t_inference(F.col("effect"), F.col("se"), F.col("n") - 2)
+    inf = t_inference(F.col("effect"), F.col("se"), F.col("n") - 2)
     return m.select("n", "effect", "se", inf["t"].alias("t_stat"), inf["p"].alias("p_value"),
                     inf["lo"].alias("ci_lower"), inf["hi"].alias("ci_upper"), "first_stage_f",
                     (F.col("first_stage_f") > 10).alias("strong_instrument"), "corr_zt")

@@ -11,6 +11,7 @@ fitted models (ARIMA, Holt-Winters) run once per series in ``applyInPandas``.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -55,6 +56,34 @@ def regularize_series(tickets: DataFrame, key: str = "channel") -> DataFrame:
                     F.col("raw").isNull().alias("filled"))
 
 
+#: Last day of a date's period, and the step from one period's first day to the next.
+PERIODS = {
+    "W": (lambda day: F.next_day(F.date_sub(day, 1), "Sunday"), "INTERVAL 7 DAYS"),
+    "M": (F.last_day, "INTERVAL 1 MONTH"),
+}
+
+
+def period_series(tickets: DataFrame, key: str = "channel", time_col: str = "created_at", freqs: tuple = ("W", "M")) -> DataFrame:
+    """Rows per period of each key, without gaps from its first to its last row.
+
+    freqs: 'W' for weeks that end on Sunday, 'M' for calendar months. A period without rows takes
+    the value of the one before and is marked as filled, so unfilled values add up to the key's
+    rows. Rows with a null key are left out.
+    """
+    days = daily_counts(tickets, key, time_col).where(F.col("date").isNotNull())
+    tables = []
+    for freq in freqs:
+        end, step = PERIODS[freq]
+        counts = days.groupBy("key", end("date").alias("period_end")).agg(F.sum("raw").alias("raw"))
+        # Months are stepped through by their first days, as their last days differ.
+        start = (lambda c: F.trunc(c, "month")) if freq == "M" else (lambda c: c)
+        grid = counts.groupBy("key").agg(F.explode(F.sequence(start(F.min("period_end")), start(F.max("period_end")), F.expr(step))).alias("day"))
+        tables.append(grid.select("key", end("day").alias("period_end")).join(counts, ["key", "period_end"], "left").withColumn("freq", F.lit(freq)))
+    series = reduce(DataFrame.unionByName, tables)
+    before = Window.partitionBy("key", "freq").orderBy("period_end")
+    return series.select(F.col("key").alias(key), "freq", "period_end", F.last("raw", ignorenulls=True).over(before).alias("value"), F.col("raw").isNull().alias("filled"))
+
+
 def detect_trend(series: DataFrame, key: str = "channel") -> DataFrame:
     """OLS slope of value on position, fit, direction, strength and moving-average change."""
     g = series.groupBy("key").agg(
@@ -431,3 +460,14 @@ h AS (SELECT * FROM z WHERE abs(z) > 3)
 SELECT channel, date, value, z, count(*) OVER (PARTITION BY channel) AS n_anomalies,
   count(*) OVER (PARTITION BY channel)::DOUBLE / days AS anomaly_rate FROM h
 """
+
+PERIOD_SERIES_SQL = """
+WITH days AS (SELECT channel, CAST(created_at AS DATE) AS d FROM helpdesk_tickets WHERE channel IS NOT NULL AND created_at IS NOT NULL),
+ends AS (SELECT channel, 'W' AS freq, d + CAST((7 - isodow(d)) AS INTEGER) AS period_end FROM days UNION ALL SELECT channel, 'M', last_day(d) FROM days),
+raw AS (SELECT channel, freq, period_end, count(*)::DOUBLE AS n FROM ends GROUP BY ALL),
+span AS (SELECT channel, freq, min(period_end) AS a, max(period_end) AS b FROM raw GROUP BY ALL),
+grid AS (SELECT channel, freq, CAST(unnest(generate_series(a, b, INTERVAL 7 DAY)) AS DATE) AS period_end FROM span WHERE freq = 'W'
+  UNION ALL SELECT channel, freq, last_day(CAST(unnest(generate_series(date_trunc('month', a), b, INTERVAL 1 MONTH)) AS DATE)) FROM span WHERE freq = 'M')
+SELECT channel, freq, period_end, last_value(n IGNORE NULLS) OVER (PARTITION BY channel, freq ORDER BY period_end) AS value, n IS NULL AS filled
+FROM grid LEFT JOIN raw USING (channel, freq, period_end)
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from servicelens.operators import adjusted_effects as AE
 from servicelens.operators import causal as CA
 from servicelens.sources.tables import read_table
 
@@ -51,3 +52,13 @@ def subgroup_effects(spark, base_dir):
 
 def heterogeneity_q(spark, base_dir):
     return CA.heterogeneity_q(CA.subgroup_effects(_units(spark, base_dir)))
+
+
+def adjusted_programme_effects(spark, base_dir):
+    """Effect of the programme on satisfaction, with the accounts' history held constant."""
+    return AE.adjusted_effects(_units(spark, base_dir))
+
+
+def discontinuity_kernels(spark, base_dir):
+    """Effect of priority routing, which starts at an account score of 70."""
+    return AE.discontinuity_kernels(_units(spark, base_dir))

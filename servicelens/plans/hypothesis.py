@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from servicelens.operators import group_pairs
 from servicelens.operators import hypothesis as H
 from servicelens.session import output_dir
 from servicelens.sources.sinks import read_back, write_json, write_table
@@ -63,3 +64,8 @@ def ticket_stats_report(spark, base_dir, out_dir=None):
     report = read_back(spark, f"{out}/report")
     write_json(report, f"{out}/report_json")
     return report
+
+
+def pairwise_mann_whitney(spark, base_dir):
+    """Which issue groups differ in resolution time."""
+    return group_pairs.pairwise_mann_whitney(_tickets(spark, base_dir), "issue_group", "resolution_minutes")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from servicelens.operators import column_rules
 from servicelens.operators import quality as Q
 from servicelens.session import output_dir
 from servicelens.sources.sinks import read_back, write_json, write_table
@@ -66,3 +67,8 @@ def validate_ticket_export(spark, base_dir, out_dir=None):
     write_table(checked.select(F.explode("reasons").alias("reason")).groupBy("reason").count(),
                 f"{out}/reason_counts")
     return checked.select("ticket_id", "valid", "reasons")
+
+
+def check_column_rules(spark, base_dir, rules=column_rules.EXPORT_RULES):
+    """Check the raw export against the caller's rules per column."""
+    return column_rules.check_column_rules(read_export(spark, base_dir), rules)

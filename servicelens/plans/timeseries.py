@@ -52,3 +52,8 @@ def forecast_holt_winters(spark, base_dir):
 
 def forecast_metrics(spark, base_dir):
     return TS.forecast_metrics(_series(spark, base_dir), "channel")
+
+
+def period_series(spark, base_dir):
+    """Weekly and monthly ticket volume per channel."""
+    return TS.period_series(read_table(spark, base_dir, "helpdesk_tickets"), "channel")
