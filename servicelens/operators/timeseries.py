@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from servicelens.functions.arima import fit_arima
 from servicelens.functions.distributions import Z_975
 from servicelens.functions.exprs import weekday_name
 
@@ -194,6 +195,25 @@ def forecast_ses(series: DataFrame, key: str = "channel", alpha: float = 0.3, ho
                     "forecast", (F.col("forecast") - half).alias("lower"), (F.col("forecast") + half).alias("upper"))
 
 
+def with_scores(tests: DataFrame) -> DataFrame:
+    """Error measures of the array column ``forecast`` against ``actual``: mae, mse, rmse, mape (NULL if
+    an actual value is 0), the share of days whose change has the forecast sign, and a grade by mape."""
+    days = F.size("actual").cast("double")
+    total = lambda column: F.aggregate(column, F.lit(0.0), lambda a, e: a + e)
+    changes = lambda c: F.transform(F.sequence(F.lit(2), F.size(c)), lambda i: F.signum(F.element_at(c, i) - F.element_at(c, i - 1)))
+    error = F.zip_with("actual", "forecast", lambda a, f: a - f)
+    share = F.zip_with("actual", "forecast", lambda a, f: F.abs(a - f) / F.when(a != 0, a))
+    same = F.zip_with(changes("actual"), changes("forecast"), lambda a, f: (a == f).cast("double"))
+    out = tests.withColumns({"mae": total(F.transform(error, F.abs)) / days, "mse": total(F.transform(error, lambda e: e * e)) / days,
+                             "mape": 100.0 * total(share) / days, "direction_accuracy": total(same) / (days - 1)})
+    grade = (F.when(F.col("mape") < 10, "Excellent").when(F.col("mape") < 20, "Good")
+             .when(F.col("mape") < 30, "Fair").when(F.col("mape").isNotNull(), "Poor"))
+    return out.withColumn("rmse", F.sqrt("mse")).withColumn("grade", grade)
+
+
+SCORES = ["mae", "mse", "rmse", "mape", "direction_accuracy", "grade"]
+
+
 def forecast_backtest(series: DataFrame, key: str = "channel", alpha: float = 0.3, test_days: int = 7,
                       min_days: int = 9) -> DataFrame:
     """Hold out the last ``test_days`` days, forecast them flat from the training fit,
@@ -201,23 +221,44 @@ def forecast_backtest(series: DataFrame, key: str = "channel", alpha: float = 0.
     g = _sorted_points(series).withColumn("_n", F.size("_pts")).filter(F.col("_n") >= min_days)
     train = F.slice("_pts", 1, F.col("_n") - test_days)
     test = F.slice("_pts", F.col("_n") - test_days + 1, test_days)
-    g = g.withColumn("_fc", _ses_fold(train, alpha)["s"]).withColumn("_test", test)
-    err = F.transform("_test", lambda p: p["value"] - F.col("_fc"))
-    g = g.withColumn("_err", err)
-    k = float(test_days)
-    mae = F.aggregate("_err", F.lit(0.0), lambda a, e: a + F.abs(e)) / k
-    mse = F.aggregate("_err", F.lit(0.0), lambda a, e: a + e * e) / k
-    any_zero = F.exists("_test", lambda p: p["value"] == 0)
-    mape = F.when(~any_zero, 100.0 * F.aggregate("_test", F.lit(0.0),
-                                                 lambda a, p: a + F.abs(p["value"] - F.col("_fc")) / p["value"]) / k)
-    pairs = F.sequence(F.lit(2), F.lit(test_days))
-    same = F.aggregate(pairs, F.lit(0), lambda a, i: a + F.when(
-        F.signum(F.element_at("_test", i)["value"] - F.element_at("_test", i - 1)["value"]) == 0, 1).otherwise(0))
-    out = g.select(F.col("key").alias(key), mae.alias("mae"), mse.alias("mse"), F.sqrt(mse).alias("rmse"),
-                   mape.alias("mape"), (same / float(test_days - 1)).alias("direction_accuracy"))
-    grade = (F.when(F.col("mape") < 10, "Excellent").when(F.col("mape") < 20, "Good")
-             .when(F.col("mape") < 30, "Fair").when(F.col("mape").isNotNull(), "Poor"))
-    return out.withColumn("grade", grade)
+    tests = g.select(F.col("key").alias(key), F.transform(test, lambda p: p["value"]).alias("actual"),
+                     F.array_repeat(_ses_fold(train, alpha)["s"], test_days).alias("forecast"))
+    return with_scores(tests).select(key, *SCORES)
+
+
+#: Forecasts without a constant, each a function of (training values, days to forecast).
+HOLDOUT_MODELS = {
+    "arima": lambda y, days: fit_arima(y, days),
+    "seasonal_arima": lambda y, days: fit_arima(y, days, season=7),
+    "holt_winters": lambda y, days: fit_holt_winters(y, days, seasonal=False),
+    "ses": lambda y, days: fit_ses(y, days),
+}
+
+
+def forecast_accuracy(series: DataFrame, key: str = "channel", test_days: int = 7, min_days: int = 9) -> DataFrame:
+    """Fit each of HOLDOUT_MODELS to all but the last ``test_days`` days and score it on these days.
+
+    One row per key and model, with the training days, the test days' values and their forecasts.
+    Where too few days make a fit impossible, simple smoothing stands in and ``model_used`` says so.
+    Keys with fewer than ``min_days`` days are left out. Each fit is a task of its own.
+    """
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        y = pdf.sort_values("t")["value"].to_numpy(float)
+        train, model = y[:-test_days], pdf["model"].iloc[0]
+        used = model
+        try:
+            found = HOLDOUT_MODELS[model](train, test_days)
+        except ValueError:
+            used, found = "ses", HOLDOUT_MODELS["ses"](train, test_days)
+        return pd.DataFrame({"key": pdf["key"].iloc[:1], "model": model, "model_used": used, "train_days": len(train),
+                             "actual": [y[-test_days:].tolist()], "forecast": [list(map(float, found["forecast"]))]})
+
+    enough = series.groupBy("key").count().where(F.col("count") >= min_days).select("key")
+    each = series.join(enough, "key").select("key", "t", "value", F.explode(F.array(*map(F.lit, HOLDOUT_MODELS))).alias("model"))
+    tests = each.groupBy("key", "model").applyInPandas(
+        fit, "key string, model string, model_used string, train_days long, actual array<double>, forecast array<double>")
+    return with_scores(tests).select(F.col("key").alias(key), "model", "model_used", "train_days", "actual", "forecast", *SCORES)
 
 
 def detect_anomalies(series: DataFrame, key: str = "channel", threshold: float = 3.0) -> DataFrame:
@@ -258,70 +299,19 @@ def detect_change_points(series: DataFrame, key: str = "channel", min_length: in
 
 # --- fitted forecasts, one series per applyInPandas call ---------------------
 
-def _arma11_css(x: np.ndarray, phi: float, theta: float) -> tuple[float, np.ndarray]:
-    e = np.zeros(len(x))
-    for t in range(1, len(x)):
-        e[t] = x[t] - phi * x[t - 1] - theta * e[t - 1]
-    return float(e[1:] @ e[1:]), e
-
-
-def fit_arima111(y: np.ndarray, horizon: int = 7) -> dict:
-    """ARIMA(1,1,1) by conditional least squares on the differenced, demeaned series."""
-    if len(y) < 5:
-        raise ValueError("three parameters need at least four changes")
-    dx = np.diff(y)
-    mu = dx.mean()
-    x = dx - mu
-    best = (math.inf, 0.0, 0.0)
-    for phi in np.linspace(-0.95, 0.95, 39):
-        for theta in np.linspace(-0.95, 0.95, 39):
-            sse, _ = _arma11_css(x, phi, theta)
-            if sse < best[0]:
-                best = (sse, phi, theta)
-    step = 0.05
-    _, phi, theta = best
-    while step > 1e-4:
-        improved = False
-        for dp, dt in ((step, 0), (-step, 0), (0, step), (0, -step)):
-            p2, t2 = np.clip(phi + dp, -0.99, 0.99), np.clip(theta + dt, -0.99, 0.99)
-            sse, _ = _arma11_css(x, p2, t2)
-            if sse < best[0] - 1e-12:
-                best, phi, theta, improved = (sse, p2, t2), p2, t2, True
-        if not improved:
-            step /= 2
-    sse, e = _arma11_css(x, phi, theta)
-    n = len(x) - 1
-    sigma = float(np.std(e[1:])) if n > 0 else 0.0
-    last_x, last_e, level = x[-1], e[-1], y[-1]
-    out = []
-    for h in range(1, horizon + 1):
-        fx = phi * last_x + theta * last_e if h == 1 else phi * last_x
-        last_e = 0.0
-        last_x = fx
-        level = level + fx + mu
-        out.append(level)
-    k = 3
-    s2 = max(sse / max(n, 1), 1e-12)
-    return {"forecast": out, "sigma": sigma, "aic": n * math.log(s2) + 2 * k,
-            "bic": n * math.log(s2) + k * math.log(max(n, 1)), "params": f"phi={phi:.4f},theta={theta:.4f}"}
-
-
-def _holt_winters_sse(y, alpha, beta, gamma, m, seasonal):
-    level, trend = y[0], (y[1] - y[0]) if len(y) > 1 else 0.0
-    season = [y[i] - np.mean(y[:m]) for i in range(m)] if seasonal else [0.0] * m
-    sse, errs = 0.0, []
+def _smooth(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray, gamma: np.ndarray, m: int, seasonal: bool):
+    """Level, trend and season after the series and all one-step errors, for many parameter sets at once."""
+    level, trend = np.full(len(alpha), y[0]), np.full(len(alpha), y[1] - y[0])
+    season = np.repeat(y[:m, None] - y[:m].mean(), len(alpha), axis=1) if seasonal else np.zeros((m, len(alpha)))
+    errors = np.zeros((len(y) - 1, len(alpha)))
     for t in range(1, len(y)):
-        s = season[t % m] if seasonal else 0.0
-        pred = level + trend + s
-        err = y[t] - pred
-        errs.append(err)
-        sse += err * err
-        new_level = alpha * (y[t] - s) + (1 - alpha) * (level + trend)
-        trend = beta * (new_level - level) + (1 - beta) * trend
+        s, before = season[t % m].copy(), level
+        errors[t - 1] = y[t] - (level + trend + s)
+        level = alpha * (y[t] - s) + (1 - alpha) * (level + trend)
+        trend = beta * (level - before) + (1 - beta) * trend
         if seasonal:
-            season[t % m] = gamma * (y[t] - new_level) + (1 - gamma) * s
-        level = new_level
-    return sse, level, trend, season, np.array(errs)
+            season[t % m] = gamma * (y[t] - level) + (1 - gamma) * s
+    return level, trend, season, errors
 
 
 def fit_holt_winters(y: np.ndarray, horizon: int = 7, seasonal: bool = True, m: int = 7) -> dict:
@@ -330,22 +320,15 @@ def fit_holt_winters(y: np.ndarray, horizon: int = 7, seasonal: bool = True, m:
         raise ValueError("a level and a trend need at least three values")
     seasonal = seasonal and len(y) >= 2 * m
     grid = np.linspace(0.05, 0.95, 10)
-    best = None
-    for a in grid:
-        for b in (0.01, 0.05, 0.1, 0.2, 0.3):
-            for g in (grid if seasonal else [0.0]):
-                sse = _holt_winters_sse(y, a, b, g, m, seasonal)[0]
-                if best is None or sse < best[0]:
-                    best = (sse, a, b, g)
-    sse, a, b, g = best
-    _, level, trend, season, errs = _holt_winters_sse(y, a, b, g, m, seasonal)
-    n = len(y)
-    fc = [level + h * trend + (season[(n - 1 + h) % m] if seasonal else 0.0) for h in range(1, horizon + 1)]
-    k = 3 + (1 if seasonal else 0)
-    s2 = max(sse / max(n - 1, 1), 1e-12)
-    return {"forecast": fc, "sigma": float(np.std(errs)) if len(errs) else 0.0,
-            "aic": (n - 1) * math.log(s2) + 2 * k, "bic": (n - 1) * math.log(s2) + k * math.log(max(n - 1, 1)),
-            "params": f"alpha={a:.2f},beta={b:.2f},gamma={g:.2f}"}
+    sets = np.stack(np.meshgrid(grid, [0.01, 0.05, 0.1, 0.2, 0.3], grid if seasonal else [0.0], indexing="ij")).reshape(3, -1)
+    level, trend, season, errs = _smooth(np.asarray(y, dtype=float), *sets, m, seasonal)
+    sums = (errs**2).sum(axis=0)
+    k = int(np.argmin(sums))
+    sse, (a, b, g), n = float(sums[k]), sets[:, k], len(y)
+    fc = [float(level[k] + h * trend[k] + season[(n - 1 + h) % m, k]) for h in range(1, horizon + 1)]
+    size, s2 = 3 + seasonal, max(sse / (n - 1), 1e-12)
+    return {"forecast": fc, "sigma": float(np.std(errs[:, k])), "aic": (n - 1) * math.log(s2) + 2 * size,
+            "bic": (n - 1) * math.log(s2) + size * math.log(n - 1), "params": f"alpha={a:.2f},beta={b:.2f},gamma={g:.2f}"}
 
 
 def fit_ses(y: np.ndarray, horizon: int = 7, alpha: float = 0.3) -> dict:
@@ -377,7 +360,7 @@ def _forecast_frame(key, last_date, model, fit, horizon, widen) -> pd.DataFrame:
 
 
 def fitted_forecast(series: DataFrame, key: str, model: str, horizon: int = 7) -> DataFrame:
-    """Fit ``model`` ('arima', 'holt_winters' or 'auto' with a 'model' column chosen per
+    """Fit ``model`` ('arima', 'seasonal_arima', 'holt_winters' or 'auto' with a 'model' column chosen per
     key) to each series and forecast ``horizon`` days. Where a fit is impossible,
     simple smoothing stands in; the model used is reported."""
 
@@ -388,7 +371,9 @@ def fitted_forecast(series: DataFrame, key: str, model: str, horizon: int = 7) -
         choice = pdf["choice"].iloc[0] if "choice" in pdf.columns else model
         try:
             if choice == "arima":
-                return _forecast_frame(k, last, "arima(1,1,1)", fit_arima111(y, horizon), horizon, True)
+                return _forecast_frame(k, last, "arima(1,1,1)", fit_arima(y, horizon, drift=True), horizon, True)
+            if choice == "seasonal_arima":
+                return _forecast_frame(k, last, "arima(1,1,1)(1,1,1)", fit_arima(y, horizon, season=7), horizon, True)
             return _forecast_frame(k, last, "holt_winters", fit_holt_winters(y, horizon), horizon, False)
         except (ValueError, FloatingPointError, np.linalg.LinAlgError):
             return _forecast_frame(k, last, "ses", fit_ses(y, horizon), horizon, True)

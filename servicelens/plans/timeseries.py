@@ -57,3 +57,8 @@ def forecast_metrics(spark, base_dir):
 def period_series(spark, base_dir):
     """Weekly and monthly ticket volume per channel."""
     return TS.period_series(read_table(spark, base_dir, "helpdesk_tickets"), "channel")
+
+
+def forecast_accuracy_models(spark, base_dir):
+    """How well four models forecast the last week of each channel."""
+    return TS.forecast_accuracy(_series(spark, base_dir), "channel")

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from servicelens.functions import arima
 from servicelens.operators import timeseries as TS
 from servicelens.plans import timeseries
 from tests.oracle import compare, duck
@@ -114,6 +115,59 @@ def test_arima_recovers_ar_coefficient():
     d = np.zeros(600)
     for t in range(1, 600):
         d[t] = 0.6 * d[t - 1] + e[t]
-    fit = TS.fit_arima111(np.cumsum(d) + 100)
+    fit = TS.fit_arima(np.cumsum(d) + 100, drift=True)
     phi = float(fit["params"].split(",")[0].split("=")[1])
     assert abs(phi - 0.6) < 0.15
+
+
+def test_seasonal_arima_recovers_planted_coefficients():
+    rng = np.random.default_rng(7)
+    phi, theta, seasonal_phi, seasonal_theta = 0.5, 0.3, 0.4, -0.7
+    e, x = rng.normal(size=3000), np.zeros(3000)
+    for t in range(8, 3000):
+        x[t] = (phi * x[t - 1] + seasonal_phi * x[t - 7] - phi * seasonal_phi * x[t - 8]
+                + e[t] + theta * e[t - 1] + seasonal_theta * e[t - 7] + theta * seasonal_theta * e[t - 8])
+    params, _ = arima.fit(x[100:], 7)
+    assert np.allclose(params, [phi, theta, seasonal_phi, seasonal_theta], atol=0.08)
+
+
+def test_array_recursion_equals_one_set_at_a_time():
+    rng = np.random.default_rng(8)
+    x, sets = rng.normal(size=40), rng.uniform(-0.9, 0.9, (6, 4))
+    found = arima.errors(x, sets, 7)
+    for k, (p, q, sp, sq) in enumerate(sets):
+        e = np.zeros(40)
+        for t in range(8, 40):
+            e[t] = x[t] - p * x[t - 1] - sp * x[t - 7] + p * sp * x[t - 8] - q * e[t - 1] - sq * e[t - 7] - q * sq * e[t - 8]
+        assert np.allclose(found[:, k], e)
+
+
+def test_seasonal_forecast_repeats_a_pure_week():
+    week = np.array([5.0, 9, 7, 7, 8, 1, 0])
+    assert np.allclose(arima.fit_arima(np.tile(week, 12), 7, season=7)["forecast"], week)
+
+
+def test_holdout_of_each_model(spark, base):
+    series = _series(base)
+    rows = timeseries.forecast_accuracy_models(spark, base).collect()
+    assert {(r.channel, r.model) for r in rows} == {(ch, m) for ch, y in series.items() if len(y) >= 9 for m in TS.HOLDOUT_MODELS}
+    backtest = {r.channel: r for r in timeseries.forecast_backtest(spark, base).collect()}
+    for r in rows:
+        actual, forecast = np.array(r.actual), np.array(r.forecast)
+        assert r.train_days == len(series[r.channel]) - 7 and np.array_equal(actual, series[r.channel][-7:]) and r.model_used == r.model
+        assert np.isclose(r.mae, abs(actual - forecast).mean()) and np.isclose(r.rmse, np.sqrt(((actual - forecast) ** 2).mean()))
+        assert np.isclose(r.direction_accuracy, (np.sign(np.diff(actual)) == np.sign(np.diff(forecast))).mean())
+        steps = np.diff(forecast)
+        if r.model == "holt_winters":
+            assert np.allclose(steps, steps[0])
+        if r.model == "arima":
+            assert np.allclose(steps[1:] * steps[0], steps[:-1] * steps[1]) and abs(steps[1]) <= abs(steps[0]) + 1e-9
+        if r.model == "ses":
+            assert all(np.isclose(r[c], backtest[r.channel][c]) for c in ("mae", "mse", "rmse", "direction_accuracy"))
+
+
+def test_smoothing_stands_in_for_short_series(spark):
+    days = [("a", t, float(t % 3)) for t in range(10)] + [("b", t, 1.0) for t in range(8)]
+    rows = TS.forecast_accuracy(spark.createDataFrame(days, "key string, t int, value double"), "key").collect()
+    assert {(r.key, r.model, r.model_used) for r in rows} == {
+        ("a", "arima", "ses"), ("a", "seasonal_arima", "ses"), ("a", "ses", "ses"), ("a", "holt_winters", "holt_winters")}
