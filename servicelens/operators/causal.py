@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 
 from servicelens.functions.distributions import p_chi2, p_t_two_sided, q_t
-from servicelens.functions.exprs import safe_corr
+from servicelens.functions.exprs import nan_to_null, safe_corr
 from servicelens.functions.frames import with_scalars
 from servicelens.functions.linalg import complete_rows, ols
 from servicelens.functions.ranks import running_before
@@ -40,10 +40,9 @@ def diff_in_diff(units: DataFrame, pre: str = "csat_before", post: str = "csat_a
     differences and its variance is s²·Σ 1/n_cell; everything comes from one
     aggregate over the stacked (unit, period) rows.
     """
-    stacked = (units.select(F.col(treated).alias("g"), F.lit(0).alias("t"), F.col(pre).cast("double").alias("y"))
-               .unionByName(units.filter(F.col(post).isNotNull())
-                            .select(F.col(treated).alias("g"), F.lit(1).alias("t"),
-                                    F.col(post).cast("double").alias("y")))
+    outcome = lambda c: nan_to_null(F.col(c).cast("double")).alias("y")
+    stacked = (units.select(F.col(treated).alias("g"), F.lit(0).alias("t"), outcome(pre))
+               .unionByName(units.select(F.col(treated).alias("g"), F.lit(1).alias("t"), outcome(post)))
                .filter(F.col("y").isNotNull()))
     aggs = [F.count(F.lit(1)).alias("N"), F.var_samp("y").alias("var_all")]
     for g in (0, 1):
@@ -55,15 +54,15 @@ def diff_in_diff(units: DataFrame, pre: str = "csat_before", post: str = "csat_a
               F.lit(0.0))
     dof = F.col("N") - 4
     did = (F.col("m11") - F.col("m10")) - (F.col("m01") - F.col("m00"))
-    se = F.sqrt(sse / dof * sum((1.0 / F.col(f"n{g}{t}") for g in (0, 1) for t in (0, 1)), F.lit(0.0)))
+    se = F.sqrt(F.try_divide(sse, F.when(dof > 0, dof)) * sum((F.try_divide(F.lit(1.0), F.col(f"n{g}{t}")) for g in (0, 1) for t in (0, 1)), F.lit(0.0)))
     s = s.withColumn("did", did).withColumn("se", se).withColumn("_sse", sse)
     inf = t_inference(F.col("did"), F.col("se"), dof)
     return s.select(
         F.col("m00").alias("control_pre"), F.col("m01").alias("control_post"),
         F.col("m10").alias("treated_pre"), F.col("m11").alias("treated_post"), "did", "se",
         inf["t"].alias("t_stat"), inf["p"].alias("p_value"), inf["lo"].alias("ci_lower"), inf["hi"].alias("ci_upper"),
-        (1 - F.col("_sse") / ((F.col("N") - 1) * F.col("var_all"))).alias("r2"),
-        (100.0 * F.col("did") / F.col("m00")).alias("relative_effect_pct"), F.col("N").alias("n_obs"))
+        (1 - F.try_divide("_sse", (F.col("N") - 1) * F.col("var_all"))).alias("r2"),
+        F.try_divide(100.0 * F.col("did"), F.col("m00")).alias("relative_effect_pct"), F.col("N").alias("n_obs"))
 
 
 def propensity_scores(units: DataFrame, treated: str = "treated", covariates=None,
@@ -143,7 +142,7 @@ def match_radius(units: DataFrame, score: Column, caliper: str = "0.01", outcome
     pairs are formed.
     """
     c = F.lit(caliper).cast("decimal(20,10)")
-    rows = units.filter(F.col(outcome).isNotNull()).select(
+    rows = units.filter(nan_to_null(F.col(outcome).cast("double")).isNotNull()).select(
         F.col(id_col).alias("_id"), score.cast("decimal(20,10)").alias("_s"), F.col(treated).alias("_g"),
         F.col(outcome).cast("double").alias("_y"))
     point = lambda side, value, kind, n, y: F.struct(
@@ -218,14 +217,14 @@ def iv_2sls(units: DataFrame, outcome: str = "csat_after", treatment: str = "tre
                  F.var_pop("z").alias("vz"), F.var_pop("t").alias("vt"), F.var_pop("y").alias("vy"),
                  F.covar_pop("t", "y").alias("cty"), safe_corr("z", "t").alias("corr_zt"))
     n = F.col("n").cast("double")
-    beta = F.col("czy") / F.col("czt")
+    beta = F.try_divide("czy", "czt")
     ssu = n * (F.col("vy") - 2 * beta * F.col("cty") + beta * beta * F.col("vt"))
-    sigma2 = ssu / (n - 2)
-    se = F.sqrt(sigma2 * n * F.col("vz")) / F.abs(n * F.col("czt"))
-    gamma = F.col("czt") / F.col("vz")
+    spare = F.when(n > 2, n - 2)
+    se = F.try_divide(F.sqrt(ssu / spare * n * F.col("vz")), F.abs(n * F.col("czt")))
+    gamma = F.try_divide("czt", "vz")
     sse1 = n * (F.col("vt") - gamma * F.col("czt"))
-    se_g = F.sqrt(sse1 / (n - 2) / (n * F.col("vz")))
-    m = m.withColumn("effect", beta).withColumn("se", se).withColumn("first_stage_f", (gamma / se_g) ** 2)
+    se_g = F.sqrt(F.try_divide(sse1 / spare, n * F.col("vz")))
+    m = m.withColumn("effect", beta).withColumn("se", se).withColumn("first_stage_f", F.try_divide(gamma, se_g) ** 2)
     inf = t_inference(F.col("effect"), F.col("se"), F.col("n") - 2)
     return m.select("n", "effect", "se", inf["t"].alias("t_stat"), inf["p"].alias("p_value"),
                     inf["lo"].alias("ci_lower"), inf["hi"].alias("ci_upper"), "first_stage_f",

@@ -309,14 +309,14 @@ def kruskal_wallis(df: DataFrame, group: str, value: str) -> DataFrame:
     h = with_scalars(h, tie_term(pooled))
     nn = F.col("n").cast("double")
     raw = 12.0 / (nn * (nn + 1)) * F.col("s") - 3 * (nn + 1)
-    corr = 1 - F.col("tie_term") / (nn * nn * nn - nn)
+    corr = 1 - F.try_divide("tie_term", nn * nn * nn - nn)
     h = h.withColumn("h_stat", F.when(corr > 0, raw / corr))
-    eff = F.greatest(F.lit(0.0), (F.col("h_stat") - F.col("groups") + 1) / (nn - F.col("groups")))
-    h = h.withColumn("effect", eff)
-    return h.select("groups", "n", "h_stat",
+    eff = F.try_divide(F.col("h_stat") - F.col("groups") + 1, nn - F.col("groups"))
+    h = h.withColumn("effect", F.when(eff.isNotNull(), F.greatest(F.lit(0.0), eff)))
+    return h.select("groups", F.coalesce("n", F.lit(0)).alias("n"), "h_stat",
                     p_chi2("h_stat", (F.col("groups") - 1).cast("double")).alias("p_value"), "effect",
                     F.when(F.col("effect") < 0.06, "Small").when(F.col("effect") < 0.14, "Medium")
-                    .otherwise("Large").alias("effect_label"))
+                    .when(F.col("effect").isNotNull(), "Large").alias("effect_label"))
 
 
 def chi2_goodness_of_fit(df: DataFrame, category: str) -> DataFrame:
@@ -430,7 +430,8 @@ def ticket_stats_report(tickets: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("p_value"))
     mom = rated.filter(F.col("csat").isNotNull()).agg(
         F.count(F.lit(1)).alias("n"), F.skewness("csat").alias("g1"), F.kurtosis("csat").alias("g2"))
-    k2 = dagostino_k2(F.col("n"), F.col("g1"), F.col("g2") + 3)
+    # The approximation divides by n − 3.
+    k2 = dagostino_k2(F.when(F.col("n") > 3, F.col("n")), F.col("g1"), F.col("g2") + 3)
     norm = mom.select(F.lit("csat_normal_dagostino").alias("test"), "n", k2.alias("statistic"),
                       F.exp(-k2 / 2).alias("p_value"))
     three = rated.filter(F.col("channel").isin("Email", "Chat", "Phone"))

@@ -120,7 +120,7 @@ def zscore(df: DataFrame, features: list[str]) -> DataFrame:
                    *[F.stddev_pop(c).alias(f"_s_{c}") for c in features])
     out = with_scalars(df, stats)
     for c in features:
-        out = out.withColumn(f"z_{c}", (F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}"))
+        out = out.withColumn(f"z_{c}", F.coalesce(F.try_divide(F.col(c) - F.col(f"_m_{c}"), F.col(f"_s_{c}")), F.lit(0.0)))
     return out.drop(*[f"_m_{c}" for c in features], *[f"_s_{c}" for c in features])
 
 
@@ -138,9 +138,18 @@ def fit_penalized_logistic(rows: DataFrame, label: str, zfeatures: list[str]):
 def logistic_regression(df: DataFrame, target: str = "escalated",
                         features=("first_response_minutes", "handling_minutes", "wait_minutes")) -> DataFrame:
     """L2-penalized logistic regression on z-scored features with odds ratios, Wald
-    intervals from (XᵀWX)⁻¹, and in-sample accuracy, AUC and event rate."""
+    intervals from (XᵀWX)⁻¹, and in-sample accuracy, AUC and event rate. Without both
+    outcomes, every term has nulls but for the event rate."""
     features = list(features)
     rows = complete_rows(df.select(F.col(target).cast("double").alias("y"), *features), ["y"] + features)
+    schema = T.StructType([T.StructField(c, T.StringType() if c == "term" else T.DoubleType())
+                           for c in ("term", "coef", "odds_ratio", "se", "or_ci_lower", "or_ci_upper",
+                                     "accuracy", "auc", "event_rate")])
+    names = ["intercept"] + features
+    rate = rows.agg(F.avg("y")).first()[0]
+    if rate in (None, 0.0, 1.0):
+        # With one outcome only there is nothing to tell apart.
+        return df.sparkSession.createDataFrame([(name, *[None] * 7, rate) for name in names], schema)
     rows = zscore(rows, features)
     zf = [f"z_{c}" for c in features]
     model, data = fit_penalized_logistic(rows, "y", zf)
@@ -160,10 +169,6 @@ def logistic_regression(df: DataFrame, target: str = "escalated",
         .alias("auc"))
     coef = [float(model.intercept)] + [float(c) for c in model.coefficients]
     k = len(cols)
-    names = ["intercept"] + features
-    schema = T.StructType([T.StructField(c, T.StringType() if c == "term" else T.DoubleType())
-                           for c in ("term", "coef", "odds_ratio", "se", "or_ci_lower", "or_ci_upper",
-                                     "accuracy", "auc", "event_rate")])
 
     def finish(batches):
         for pdf in batches:
