@@ -11,7 +11,7 @@ range in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from servicelens.functions.frames import with_scalars
@@ -79,87 +79,87 @@ def running_before(df: DataFrame, value: str, weights: list[str], tiebreak: list
     return out.drop("_range", *[f"_o_{w}" for w in weights])
 
 
-def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | None = None,
-                    ranges: int = 256) -> DataFrame:
-    """Exact, linearly interpolated quantiles without gathering a group's values in one task.
+#: Ranks that ``percentile_approx`` finds are off by 1/ACCURACY of a group at most.
+ACCURACY = 10_000
 
-    Spark's ``percentile`` finishes each group in one task holding every distinct
-    value; for a whole large table that is one task and one huge map. Here the
-    quantile positions are turned into target ranks, the value ranges holding
-    those ranks are found from per-range totals, and only those ranges are
-    ordered (in parallel) to read the values at the target ranks. Returns one
-    row per group with ``q``, an array in the order of ``probs``.
-    """
-    keys = list(by or [])
-    # Group keys travel as one struct (never null itself), so NULL keys join like any value.
-    df = df.withColumn("_grp", F.struct(*keys) if keys else F.struct(F.lit(0).alias("_all")))
-    by = ["_grp"]
-    counts = (df.filter(F.col(value).isNotNull()).groupBy(*by, value)
-              .agg(F.count(F.lit(1)).alias("_ties")))
-    edges = counts.agg(F.percentile_approx(F.col(value).cast("double"),
-                                           [i / ranges for i in range(1, ranges)], 10000).alias("_edges"))
-    v = F.col(value).cast("double")
-    with_range = with_scalars(counts, edges).withColumn(
-        "_range", F.size(F.filter("_edges", lambda e: e < v))).drop("_edges")
-    totals = with_range.groupBy(*by, "_range").agg(F.sum("_ties").alias("_rt"))
-    part = Window.partitionBy(*by)
-    totals = (totals.withColumn("_off", F.coalesce(F.sum("_rt").over(
-        part.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .withColumn("_n", F.sum("_rt").over(part)))
-    pos = F.explode(F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(float(p)).alias("_p")) for i, p in enumerate(probs)]))
-    targets = (totals.select(*by, "_n").distinct().select(*by, "_n", pos.alias("_t")).select(*by, "_n", "_t.*")
-               .withColumn("_pos", F.col("_p") * (F.col("_n") - 1))
-               .select(*by, "_i", "_pos", F.explode(F.array(F.floor("_pos"), F.ceil("_pos"))).alias("_k")))
-    located = targets.join(totals, by).filter((F.col("_k") >= F.col("_off")) & (F.col("_k") < F.col("_off") + F.col("_rt")))
-    needed = located.select(*by, "_range", "_off").distinct()
-    inside = Window.partitionBy(*by, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ordered = (with_range.join(needed, by + ["_range"])
-               .withColumn("_before", F.col("_off") + F.coalesce(F.sum("_ties").over(inside), F.lit(0))))
-    picked = (ordered.join(located.select(*by, "_range", "_i", "_pos", "_k"), by + ["_range"])
-              .filter((F.col("_k") >= F.col("_before")) & (F.col("_k") < F.col("_before") + F.col("_ties")))
-              .groupBy(*by, "_i").agg(F.first("_pos").alias("_pos"),
-                                      F.min_by(v, "_k").alias("_lo"), F.max_by(v, "_k").alias("_hi")))
-    interp = F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo"))
-    out = (picked.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("_i", interp.alias("_q")))).alias("_qs"))
-           .select(*by, F.transform("_qs", lambda s: s["_q"]).alias("q")))
-    return out.select(*[F.col("_grp")[k].alias(k) for k in keys], "q")
 
+def _brackets(column: str, probs: list[float]) -> Column:
+    """Values surely below and above each quantile but for one neighbour, as (low, high) pairs one after another."""
+    margin = 2 / ACCURACY
+    return F.percentile_approx(column, [q for p in probs for q in (max(p - margin, 0.0), min(p + margin, 1.0))], ACCURACY)
 
-def quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | None = None) -> DataFrame:
-    """Exact interpolated quantiles per group as an array column ``q``.
 
-    Without ``by`` there is always one row; ``q`` is NULL if no value is there.
-    """
-    found = exact_quantiles(df, value, probs, list(by or []))
-    if by:
-        return found
-    one = df.agg(F.count(F.lit(1)).alias("_rows")).withColumn("_key", F.lit(0))
-    return one.join(F.broadcast(found.withColumn("_key", F.lit(0))), "_key", "left").select("q")
+def _at_rank(blocks: Column, rank: Column) -> Column:
+    """The value at a 0-based rank of sorted blocks of (value, n, side). Of the block below the bracket only
+    the last value is known, and of the block above only the first."""
+    known = lambda e, k: (F.when(e["side"] < 0, k == e["n"] - 1).when(e["side"] > 0, k == 0).otherwise(F.lit(True)))
+    none = F.struct(F.lit(0).cast("long").alias("passed"), F.lit(None).cast("double").alias("value"))
+    found = lambda state, e: F.when(known(e, rank - state["passed"]), e["value"]).otherwise(
+        F.raise_error(F.lit("a quantile lies outside the range found for it")).cast("double"))
+    return F.aggregate(blocks, none, lambda state, e: F.struct(
+        (state["passed"] + e["n"]).alias("passed"),
+        F.when((rank >= state["passed"]) & (rank < state["passed"] + e["n"]), found(state, e)).otherwise(state["value"]).alias("value")))["value"]
 
 
 def grouped_with_quantiles(df: DataFrame, by: list[str], aggs: list, specs: list[tuple]) -> DataFrame:
-    """``groupBy(by).agg(aggs)`` plus exact quantile columns.
+    """``groupBy(by).agg(aggs)`` plus exact, linearly interpolated quantile columns.
+
+    ``specs`` holds (alias, column, p) with p a float (scalar result) or a list (array result).
+
+    Spark's ``percentile`` finishes each group in one task that holds every distinct value.
+    Here a sketch of fixed size first brackets all quantiles of all columns in one pass. A second
+    pass counts the values inside the brackets, a few ten-thousandths of a group, and only the
+    number of those outside. NULL group keys form a group, and a group without values has NULLs.
+    """
+    if not specs:
+        return df.groupBy(*by).agg(*aggs)
+    columns = list(dict.fromkeys(c for _, c, _ in specs))
+    listed = lambda p: [float(x) for x in p] if isinstance(p, list) else [float(p)]
+    probs = [sorted({x for _, column, p in specs if column == c for x in listed(p)}) for c in columns]
+    # Group keys travel as one struct (never null itself), so NULL keys join like any value.
+    group = F.struct(*by).alias("_grp") if by else F.lit(0).alias("_grp")
+    values = df.select(group, *[F.col(c).cast("double").alias(f"_v{i}") for i, c in enumerate(columns)])
+    aggregates = [_brackets(f"_v{i}", found).alias(f"_b{i}") for i, found in enumerate(probs)]
+    near = values.join(values.groupBy("_grp").agg(*aggregates), "_grp") if by else with_scalars(values, values.agg(*aggregates))
+
+    tests = []
+    for i, found in enumerate(probs):
+        for j in range(len(found)):
+            v, low, high = F.col(f"_v{i}"), F.col(f"_b{i}")[2 * j], F.col(f"_b{i}")[2 * j + 1]
+            side = F.when(v < low, -1).when(v > high, 1).otherwise(0)
+            tests.append(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), side.alias("side"), v.alias("v")))
+    rows = near.select("_grp", F.explode(F.array(*tests)).alias("t")).select("_grp", "t.*").where("v is not null")
+    counts = rows.groupBy("_grp", "i", "j", "side", F.when(F.col("side") == 0, F.col("v")).alias("inside")).agg(
+        F.count("*").alias("n"), F.min("v").alias("least"), F.max("v").alias("most"))
+    blocks = counts.groupBy("_grp").agg(F.collect_list(F.struct(
+        "i", "j", F.when(F.col("side") < 0, F.col("most")).otherwise(F.col("least")).alias("value"), "n", "side")).alias("_blocks"))
+
+    for i, found in enumerate(probs):
+        results = []
+        for j, p in enumerate(found):
+            own = F.array_sort(F.transform(F.filter("_blocks", lambda e: (e["i"] == i) & (e["j"] == j)), lambda e: F.struct(e["value"], e["n"], e["side"])))
+            blocks = blocks.withColumn(f"_o{j}", own)
+            rank = p * (F.aggregate(f"_o{j}", F.lit(0).cast("long"), lambda total, e: total + e["n"]) - 1)
+            low, high = (_at_rank(F.col(f"_o{j}"), near_rank) for near_rank in (F.floor(rank), F.ceil(rank)))
+            results.append(low + (rank - F.floor(rank)) * (high - low))
+        blocks = blocks.withColumn(f"_q{i}", F.when(F.size("_o0") > 0, F.array(*results)))
+
+    def result(alias: str, column: str, p) -> Column:
+        i = columns.index(column)
+        found = [F.col(f"_q{i}")[probs[i].index(x)] for x in listed(p)]
+        return (F.when(F.col(f"_q{i}").isNotNull(), F.array(*found)) if isinstance(p, list) else found[0]).alias(alias)
+
+    picked = blocks.select("_grp", *[result(*spec) for spec in specs])
+    if not by:
+        out = df.agg(*(aggs or [F.lit(1).alias("_one")])).withColumn("_grp", F.lit(0))
+        return out.join(F.broadcast(picked), "_grp", "left").drop("_grp", "_one")
+    out = df.groupBy(*by).agg(*(aggs or [F.lit(1).alias("_one")])).withColumn("_grp", F.struct(*by))
+    return out.join(picked, "_grp", "left").drop("_grp", "_one")
+
+
+def quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | None = None) -> DataFrame:
+    """Exact interpolated quantiles per group as an array column ``q``.
 
-    ``specs`` holds (alias, column, p) with p a float (scalar result) or a list
-    (array result). Quantiles are joined on the group keys (NULL keys match NULL keys).
+    Groups without values are absent. Without ``by`` there is always one row; ``q`` is NULL if no value is there.
     """
-    out = df.groupBy(*by).agg(*aggs)
-    for column in dict.fromkeys(c for _, c, _ in specs):
-        wanted = [(a, p) for a, c, p in specs if c == column]
-        probs = [float(x) for _, p in wanted for x in (p if isinstance(p, list) else [p])]
-        q = quantiles(df, column, probs, by)
-        cols, i = [], 0
-        for a, p in wanted:
-            if isinstance(p, list):
-                cols.append(F.slice("q", i + 1, len(p)).alias(a))
-                i += len(p)
-            else:
-                cols.append(F.col("q")[i].alias(a))
-                i += 1
-        q = q.select(*[F.col(k).alias(f"_qk_{k}") for k in by], *cols)
-        cond = None
-        for k in by:
-            c = out[k].eqNullSafe(q[f"_qk_{k}"])
-            cond = c if cond is None else cond & c
-        out = (out.join(q, cond, "left") if by else with_scalars(out, q)).drop(*[f"_qk_{k}" for k in by])
-    return out
+    return grouped_with_quantiles(df.where(F.col(value).isNotNull()), list(by or []), [], [("q", value, list(probs))])

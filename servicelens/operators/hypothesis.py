@@ -38,7 +38,7 @@ def describe(df: DataFrame, measures=MEASURES) -> DataFrame:
 
     Moments come from one wide aggregate. Quantiles and the mode work on
     (measure, value) counts: quantiles by distributed rank selection
-    (``exact_quantiles``) and the mode by a count-ordered ``min_by``, so no task
+    (``quantiles``) and the mode by a count-ordered ``min_by``, so no task
     ever holds all distinct values of a measure.
     """
     cols = list(measures)
