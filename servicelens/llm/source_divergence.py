@@ -36,31 +36,30 @@ LETTERS = bytes(c if c >= 128 or 97 <= c <= 122 else c + 32 if 65 <= c <= 90 els
 
 def term_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of (lang, source, term, n, docs) from rows of (lang, source, text), each sorted by term."""
-    words, documents = defaultdict(Counter), defaultdict(Counter)
+    blocks: dict[tuple, tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
 
-    def run() -> pa.RecordBatch:
-        rows = sorted((term, *group, n, documents[group][term]) for group, counts in words.items() for term, n in counts.items())
-        words.clear()
-        documents.clear()
-        terms, langs, sources, n, docs = zip(*rows)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(langs), pa.array(sources), pa.array(terms, pa.binary()).cast(pa.string()), pa.array(n, pa.int64()), pa.array(docs, pa.int64())],
-            ["lang", "source", "term", "n", "docs"])
+    def runs() -> Iterator[pa.RecordBatch]:
+        for (lang, source), (counts, documents) in blocks.items():
+            terms = sorted(counts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(lang, len(terms)), pa.repeat(source, len(terms)), pa.array(terms, pa.binary()).cast(pa.string()),
+                 pa.array([counts[t] for t in terms], pa.int64()), pa.array([documents[t] for t in terms], pa.int64())],
+                ["lang", "source", "term", "n", "docs"])
+        blocks.clear()
 
     held = 0
     for batch in batches:
         texts = batch.column(2).cast(pa.large_binary())
         for lang, source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts):
-            terms, counts = text.as_py().translate(LETTERS).split(), words[lang, source]
+            terms, (counts, documents) = text.as_py().translate(LETTERS).split(), blocks[lang, source]
             held -= len(counts)
             counts.update(terms)
             held += len(counts)
-            documents[lang, source].update(set(terms))
+            documents.update(set(terms))
             if held >= BLOCK_ENTRIES:
-                yield run()
+                yield from runs()
                 held = 0
-    if held:
-        yield run()
+    yield from runs()
 
 
 def shares(counts: np.ndarray, total: int | np.ndarray, terms: int) -> np.ndarray:
@@ -81,13 +80,12 @@ def _corrections(frequencies: DataFrame, totals: dict[str, dict], top: int) -> D
     """Rows of (lang, source, part, item, value): the corrections of each pair of sources, and candidates for the top terms."""
 
     def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {}
+        sums, best = {}, defaultdict(list)
         for batch in batches:
             langs, terms = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             rows = defaultdict(list)
             for k, (lang, found) in enumerate(zip(langs, batch.column(2).to_pylist())):
                 rows[lang].append((terms[k], found))
-            best = []
             for lang, found in rows.items():
                 total = totals[lang]
                 place, size, kept = total["place"], total["words"], total["terms"]
@@ -108,10 +106,11 @@ def _corrections(frequencies: DataFrame, totals: dict[str, dict], top: int) -> D
                     value = distance(p[at, i], overall[at])
                     if len(at) > top:
                         at, value = (x[value >= np.partition(value, -top)[-top]] for x in (at, value))
-                    first = heapq.nsmallest(top, ((-v, found[k][0].encode()) for k, v in zip(at.tolist(), value.tolist())))
-                    best += [(lang, source, "term", term.decode(), -v) for v, term in first]
-            if best:
-                yield as_batch(best)
+                    more = [(-v, found[k][0].encode()) for k, v in zip(at.tolist(), value.tolist())]
+                    best[lang, source] = heapq.nsmallest(top, best[lang, source] + more)
+        for (lang, source), first in best.items():
+            if first:
+                yield as_batch([(lang, source, "term", term.decode(), -v) for v, term in first])
         for lang, pairs in sums.items():
             both, names = pairs + pairs.T, list(totals[lang]["place"])
             for i, source in enumerate(names):
