@@ -28,22 +28,54 @@ def _argument_problems(arguments: Column) -> Column:
             .otherwise(F.concat(missing, wrong)))
 
 
+def _chains(nodes: DataFrame) -> DataFrame:
+    """For each call the next one up its chain that does not wait for exactly one call, the steps to it, and what it waits for.
+
+    Each round doubles the steps that every call looks ahead, so a chain takes as many rounds as
+    its length has binary digits. `n_needs` stays null where a chain runs into a circle.
+    """
+    one = F.col("n_needs") == 1
+    chains = nodes.select(*KEY, F.when(one, F.col("first")).otherwise(F.col("call_id")).alias("up"), one.cast("long").alias("steps"), F.when(~one, F.col("n_needs")).alias("n_needs"))
+    longest, reach = nodes.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0, 1
+    while reach <= longest and not chains.where("n_needs is null").isEmpty():
+        ahead = chains.select("conv_id", F.col("call_id").alias("up"), F.col("up").alias("next"), F.col("steps").alias("more"), F.col("n_needs").alias("kind"))
+        chains = stored(chains.join(ahead, ["conv_id", "up"]).select(*KEY, F.col("next").alias("up"), (F.col("steps") + F.col("more")).alias("steps"), F.col("kind").alias("n_needs")))
+        reach *= 2
+    return chains
+
+
 def _levels(calls: DataFrame) -> DataFrame:
-    """(conv_id, call_id, level) of calls, each after the calls it depends on. Calls on or behind a cycle are left out."""
+    """(conv_id, call_id, level) of calls, each after the calls it depends on. Calls on or behind a circle are left out.
+
+    Calls that wait for one other call form chains, which are passed in a few steps. Only calls that
+    wait for several are ordered round by round, and each round reads those that the last one settled.
+    """
     keys = calls.select(*KEY).distinct()
-    needs = (calls.select(*KEY, F.explode("after").alias("first")).distinct()
-             .join(keys.select("conv_id", F.col("call_id").alias("first")), ["conv_id", "first"]))
-    needs = stored(needs)
-    open_needs = needs.groupBy(*KEY).agg(F.count("*").alias("n_needs"))
-    levels = newest = stored(keys.join(open_needs, KEY, "left_anti").withColumn("level", F.lit(0)))
-    level = 0
-    while not newest.isEmpty():
-        level += 1
-        met = (needs.join(levels.select("conv_id", F.col("call_id").alias("first")), ["conv_id", "first"])
-               .groupBy(*KEY).agg(F.count("*").alias("n_needs")))
-        newest = stored(met.join(open_needs, [*KEY, "n_needs"]).join(levels, KEY, "left_anti").select(*KEY, F.lit(level).alias("level")))
-        levels = levels.unionByName(newest)
-    return levels
+    needs = stored(calls.select(*KEY, F.explode("after").alias("first")).distinct()
+                   .join(keys.select("conv_id", F.col("call_id").alias("first")), ["conv_id", "first"]))
+    counted = needs.groupBy(*KEY).agg(F.count("*").alias("n_needs"), F.min("first").alias("first"))
+    chains = _chains(stored(keys.join(counted, KEY, "left").na.fill(0, ["n_needs"])))
+    ends = chains.where("n_needs is not null")
+    joins = ends.where("n_needs > 1 and steps = 0").select("conv_id", F.col("call_id").alias("up"), "n_needs", F.lit(0).cast("long").alias("level"), F.lit(0).alias("round"))
+    if not joins.isEmpty():
+        # What each such call waits for, as the end of a chain and the steps from there.
+        waits = needs.join(joins.select("conv_id", F.col("up").alias("call_id")), KEY).join(
+            ends.select("conv_id", F.col("call_id").alias("first"), "up", "steps", (F.col("n_needs") == 0).alias("free")), ["conv_id", "first"])
+        waits = stored(waits.select(*KEY, "up", "free", (F.col("steps") + 1).alias("steps")))
+        told, number = waits.where("free").withColumn("level", F.lit(0)), 1
+        while True:
+            news = told.groupBy("conv_id", F.col("call_id").alias("up")).agg(F.count("*").alias("met"), F.max(F.col("level") + F.col("steps")).alias("least"))
+            left = F.col("n_needs") - F.coalesce("met", F.lit(0))
+            joins = stored(joins.join(news, ["conv_id", "up"], "left").select(
+                "conv_id", "up", left.alias("n_needs"), F.greatest("level", "least").alias("level"),
+                F.when((F.col("n_needs") > 0) & (left == 0), number).otherwise(F.col("round")).alias("round")))
+            settled = joins.where(F.col("round") == number)
+            if settled.isEmpty():
+                break
+            told, number = waits.where("not free").join(settled.select("conv_id", "up", "level"), ["conv_id", "up"]), number + 1
+    settled = joins.where("n_needs = 0").select("conv_id", "up", "level")
+    return (ends.join(settled, ["conv_id", "up"], "left").where("n_needs = 0 or level is not null")
+            .select(*KEY, (F.coalesce("level", F.lit(0)) + F.col("steps")).alias("level")))
 
 
 def tool_messages(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
