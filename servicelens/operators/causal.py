@@ -18,7 +18,7 @@ from servicelens.functions.distributions import p_chi2, p_t_two_sided, q_t
 from servicelens.functions.exprs import nan_to_null, safe_corr
 from servicelens.functions.frames import with_scalars
 from servicelens.functions.linalg import complete_rows, ols
-from servicelens.functions.ranks import running_before
+from servicelens.functions.ranks import quantiles, running_before
 from servicelens.operators.experiments import poisson_draw
 from servicelens.operators.regression import fit_penalized_logistic, zscore
 
@@ -171,7 +171,7 @@ def match_strata(units: DataFrame, score: Column, outcome: str = "csat_after", t
     rows = units.filter(F.col(outcome).isNotNull()).select(
         score.cast("double").alias("s"), F.col(treated).alias("g"), F.col(outcome).cast("double").alias("y"))
     probs = [i / strata for i in range(1, strata)]
-    edges = rows.agg(F.percentile("s", probs).alias("_e"))
+    edges = quantiles(rows, "s", probs).withColumnRenamed("q", "_e")
     with_edges = with_scalars(rows, edges)
     stratum = F.size(F.filter("_e", lambda e: e < F.col("s"))) + 1
     st = with_edges.withColumn("stratum", stratum.cast("int"))
@@ -258,7 +258,7 @@ def subgroup_effects(units: DataFrame, outcome: str = "csat_after", treated: str
     rows = units.filter(F.col(outcome).isNotNull()).select(
         F.col(treated).alias("g"), F.col(outcome).cast("double").alias("y"), F.col(categorical).alias("_cat"),
         F.col(continuous).cast("double").alias("_x"))
-    edges = rows.agg(F.percentile("_x", [0.25, 0.5, 0.75]).alias("_e"))
+    edges = quantiles(rows, "_x", [0.25, 0.5, 0.75]).withColumnRenamed("q", "_e")
     q = F.concat(F.lit("Q"), (F.size(F.filter("_e", lambda e: e < F.col("_x"))) + 1).cast("string"))
     labeled = with_scalars(rows, edges).select("g", "y", F.explode(F.array(
         F.struct(F.lit("overall").alias("variable"), F.lit("all").alias("level")),

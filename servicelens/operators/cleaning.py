@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from servicelens.functions.exprs import epoch_micros, lookup, parse_local_time, sla_limit
 from servicelens.functions.frames import with_scalars
+from servicelens.functions.ranks import grouped_with_quantiles
 from servicelens.operators.quality import EXPORT_FORMATS
 
 # Raw export columns (after name normalization) and their canonical names.
@@ -121,7 +122,7 @@ def impute_medians(df: DataFrame, measures=IMPUTED_MEASURES) -> DataFrame:
     """Add ``<measure>_imputed`` copies with NULLs replaced by the measure's median
     (3 for CSAT, 30 otherwise when the median is missing or not positive); the
     three durations are floored at 1. One global aggregate, broadcast back."""
-    meds = df.agg(*[F.median(m).alias(f"_med_{m}") for m in measures])
+    meds = grouped_with_quantiles(df, [], [], [(f"_med_{m}", m, 0.5) for m in measures])
     out = with_scalars(df, meds)
     for m in measures:
         fallback = 3.0 if m == "csat_score" else 30.0

@@ -214,7 +214,7 @@ def group_moments(vals: DataFrame, group: str, value: str = "v") -> DataFrame:
 
 def levene_median(vals: DataFrame, group: str, value: str = "v") -> DataFrame:
     """Levene's test on absolute deviations from group medians (Brown-Forsythe)."""
-    med = vals.groupBy(group).agg(F.median(value).alias("_med"))
+    med = quantiles(vals, value, [0.5], [group]).select(group, F.col("q")[0].alias("_med"))
     dev = vals.join(med, group).select(group, F.abs(F.col(value) - F.col("_med")).alias("z"))
     t = oneway_table(group_moments(dev, group, "z"))
     return t.select(F.col("f_stat").alias("levene_f"), F.col("p_value").alias("levene_p"))

@@ -23,6 +23,7 @@ from servicelens.functions.distributions import Z_975
 from servicelens.functions.exprs import safe_corr
 from servicelens.functions.frames import with_scalars
 from servicelens.functions.linalg import complete_rows
+from servicelens.functions.ranks import grouped_with_quantiles
 
 FEATURES = ["ticket_complexity", "agent_experience_years", "response_time_historical", "prior_tickets"]
 CATEGORICAL = ["customer_tier"]
@@ -173,9 +174,8 @@ def effect_heterogeneity(effects: DataFrame, effect: str, features: list[str]) -
     e = effects.filter(F.col(effect).isNotNull()).select(F.col(effect).cast("double").alias("_e"),
                                                          *[F.col(f).cast("double").alias(f) for f in features])
     long = e.unpivot(["_e"], features, "feature", "v").filter(F.col("v").isNotNull())
-    stats = long.groupBy("feature").agg(
-        safe_corr("_e", "v").alias("_corr"), F.count_distinct("v").alias("_k"),
-        F.percentile("v", [0.25, 0.5, 0.75]).alias("_q"))
+    stats = grouped_with_quantiles(
+        long, ["feature"], [safe_corr("_e", "v").alias("_corr"), F.count_distinct("v").alias("_k")], [("_q", "v", [0.25, 0.5, 0.75])])
     joined = long.join(stats, "feature")
     quart = F.concat(F.lit("Q"), (F.size(F.filter("_q", lambda q: q < F.col("v"))) + 1).cast("string"))
     as_text = F.regexp_replace(F.col("v").cast("string"), r"\.0$", "")
