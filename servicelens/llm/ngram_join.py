@@ -10,8 +10,8 @@ reaches a threshold. The join is exact:
 3. A few hubs are chosen per shared n-gram, and a document is compared with the hub that
    shares most of its prefix. That joins the members of large groups of near copies
    without forming the pairs inside the group.
-4. Documents that still lie in different groups and share enough prefix n-grams are
-   compared pair by pair.
+4. Documents that share enough prefix n-grams with another group are compared with the
+   parts of that group.
 5. Each comparison puts the ordered sets into a prefix tree and walks it once per
    probe: documents with a common beginning share its overlap, and subtrees that are
    too short or too long to reach the threshold are left out.
@@ -179,34 +179,73 @@ def _fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.alias("t").join(wanted.alias("w"), match).select("w.*", "t.text")
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, counts, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) that reach the threshold. Sets of a are stored in trees, several for a frequent b."""
-    per_probe = pairs.groupBy("b").agg(F.ceil(F.count("*") / TREE_SIZE).alias("trees"))
-    tasks = pairs.join(per_probe, "b").select("a", "b", F.pmod("a", "trees").alias("tree"))
-    members = tasks.select("b", "tree", F.col("a").alias("node"))
-    probes = tasks.select("b", "tree", F.col("b").alias("node")).distinct()
-    groups = pairs.count() // GROUP_SIZE + 1
-    wanted = members.unionByName(probes).withColumn("group", F.pmod(F.xxhash64("b", "tree"), F.lit(groups)))
-    wanted = stored(wanted.join(nodes.select("node", "key", "id"), "node"))
+def _compare(wanted: DataFrame, texts: DataFrame, nodes: DataFrame, counts, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) that reach the threshold, with a stored in a prefix tree and b a probe of the same tree.
+
+    wanted: tree (struct), node and probe, whether the node is one. A tree's rows go to one task, so
+    the caller keeps trees and their lists of probes small.
+    """
+    wanted = stored(wanted)
+    groups = wanted.count() // GROUP_SIZE + 1
+    wanted = stored(wanted.select(F.xxhash64("tree").alias("tree"), "node", "probe").join(nodes.select("node", "key", "id"), "node")
+                    .withColumn("group", F.pmod("tree", F.lit(groups))))
 
     def walk(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates(["b", "tree", "node"]).reset_index(drop=True)
+        rows = rows.drop_duplicates(["tree", "node"]).reset_index(drop=True)
         sets = [s for _, data, offsets in text_chunks(pa.array(rows["text"], pa.large_string())) for s in shingle_sets(data, offsets, width)]
         found = []
-        for (b, _), at in rows.groupby(["b", "tree"]).indices.items():
-            tree, probe = PrefixTree(np.zeros(0, np.uint64), len(sets[at[0]])), None
+        for at in rows.groupby("tree").indices.values():
+            tree, probes = PrefixTree(np.zeros(0, np.uint64), len(sets[at[0]])), []
             for k in at:
-                if rows["node"][k] == b:
-                    probe = sets[k]
+                if rows["probe"][k]:
+                    probes.append(k)
                 else:
                     frequent_first = np.argsort(~counts.value[_bucket(sets[k])], kind="stable")
                     tree.insert(sets[k][frequent_first], rows["node"][k])
-            found += [(a, b) for a, _ in tree.similar(probe, percent)]
+            found += [(a, rows["node"][k]) for k in probes for a, _ in tree.similar(sets[k], percent)]
         return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
     return stored(_fetch(texts, wanted).groupBy("group").applyInPandas(walk, "a long, b long"))
 
 
+def _around_hubs(pairs: DataFrame) -> DataFrame:
+    """Trees of the documents a that chose the same hub b, with b as their probe."""
+    per_hub = pairs.groupBy("b").agg(F.ceil(F.count("*") / TREE_SIZE).alias("trees"))
+    members = pairs.join(per_hub, "b").select(F.struct("b", F.pmod("a", "trees").alias("part")).alias("tree"), "a", "b")
+    return members.select("tree", F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(False).alias("probe")), F.struct(F.col("b").alias("node"), F.lit(True).alias("probe")))).alias("n")).select("tree", "n.*").distinct()
+
+
+def _between_groups(grams: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Trees of each group's documents, with the documents of smaller groups that may link to one of them as probes.
+
+    A group is cut into parts of bounded size, and one row stands for all documents of a part that
+    share an n-gram. So a document meets a large group of near copies once for each part, not once for each copy.
+    """
+    placed = grams.select("node", "n").distinct().join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    sizes = placed.groupBy("root").agg(F.count("*").alias("size"))
+    placed = stored(placed.join(sizes, "root").select(
+        "node", "n", F.struct("size", "root").alias("rank"), F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / TREE_SIZE)).alias("part")))
+    grams = grams.select("node", "gram").join(placed, "node")
+    parts = grams.groupBy("gram", "rank", "part").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    several = parts.groupBy("gram").agg(F.min("rank").alias("low"), F.max("rank").alias("high")).where("low < high").select("gram", "high")
+    probes = grams.join(several, "gram").where("rank < high").select("gram", "node", "n", F.col("rank").alias("own"))
+
+    # The common n-grams of a document with a part bound those with any of the part's documents.
+    n, most, least = F.col("n"), F.col("most"), F.greatest("least", F.ceil(F.col("n") * percent / F.lit(100.0) - F.lit(1e-9)))
+    fits = F.col("count") + F.greatest(_behind(n, percent), _behind(most, percent)) >= _least_overlap(n, least, percent)
+    near = (probes.join(parts.join(several.select("gram"), "gram"), "gram")
+            .where((F.col("own") < F.col("rank")) & (n * 100 >= F.col("least") * percent) & (most * 100 >= n * percent))
+            .groupBy("node", "n", "rank", "part").agg(F.count("*").alias("count"), F.min("least").alias("least"), F.max("most").alias("most")).where(fits))
+    near = stored(near.select("node", F.struct("rank.root", "part").alias("group")))
+    per_part = near.groupBy("group").agg(F.ceil(F.count("*") / TREE_SIZE).cast("int").alias("lists"))
+    tree = lambda number: F.struct("group", number.cast("int").alias("list")).alias("tree")
+    asked = near.join(per_part, "group").select(tree(F.pmod("node", "lists")), "node", F.lit(True).alias("probe"))
+    members = (placed.select("node", F.struct("rank.root", "part").alias("group")).join(per_part, "group")
+               .select("group", "node", F.explode(F.sequence(F.lit(0), F.col("lists") - 1)).alias("number")))
+    return asked.unionByName(members.select(tree(F.col("number")), "node", F.lit(False).alias("probe")))
+
+
 def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
     """Group documents whose n-gram sets are at least `percent` % similar, directly or through others.
 
@@ -256,26 +295,11 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                .groupBy(F.col("node").alias("a"), "b", "n", "m").count()
                .where(_may_link(F.col("count"), F.col("n"), F.col("m"), percent))
                .groupBy("a").agg(F.max(F.struct("count", "b"))["b"].alias("b")))
-    links = _compare(stored(to_hubs), texts, nodes, counts, width, percent)
-
-    # What is left: pairs in different groups. Pairs inside a gram's largest group are never formed.
-    roots = connected_components(links)
-    placed = grams.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    sizes = placed.groupBy("gram", "root").count().groupBy("gram").agg(
-        F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("groups"))
-    open_grams = placed.join(sizes.where("groups > 1"), "gram").drop("groups")
-    weights = open_grams.groupBy("node").agg(F.count("*").alias("weight"))
-    open_grams = stored(open_grams.join(weights, "node"))
-    x, y = open_grams.where("root != main").alias("x"), open_grams.alias("y")
-    n, m = F.col("x.n"), F.col("y.n")
-    rest = (x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.root") != F.col("y.root"))
-                   & ((F.col("y.root") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
-                   & (F.least(n, m) * 100 >= F.greatest(n, m) * percent)
-                   & _may_link(F.least("x.weight", "y.weight"), n, m, percent))
-            .groupBy(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"),
-                     F.least(n, m).alias("n"), F.greatest(n, m).alias("m")).count()
-            .where(_may_link(F.col("count"), F.col("n"), F.col("m"), percent)).select("a", "b"))
-    links = links.unionByName(_compare(stored(rest), texts, nodes, counts, width, percent))
+    links = _compare(_around_hubs(stored(to_hubs)), texts, nodes, counts, width, percent)
+
+    # What is left: documents that may link to one of another group.
+    rest = _between_groups(grams, connected_components(links), percent)
+    links = links.unionByName(_compare(rest, texts, nodes, counts, width, percent))
 
     nodes = nodes.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = nodes.groupBy("root").agg(F.min("id").alias("component_id"))
