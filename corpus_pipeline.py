@@ -28,10 +28,27 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
     return score_quality(docs, model, score_col="_score").where(F.col("_score") >= ACCEPTED).drop("_score")
 
 
+#: Keys of dropped rows are broadcast up to this many (about 50 bytes each) and joined by a shuffle beyond.
+BROADCAST_KEYS = 200_000
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The rows with a key of their own in `_row`. Keys are in order of doc_id, and rows without one come last."""
+    """The rows with a key of their own in `_row`. Keys are in order of doc_id, and rows without one come last.
+
+    A row of a stored table is named by its file and place there, so its key is the same at every read.
+    """
+    number = F.monotonically_increasing_id()
+    if docs.inputFiles():
+        number = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
     doc_id = F.col("doc_id")
-    return stored(docs.withColumn("_row", F.struct(doc_id.isNull().alias("unnamed"), doc_id, F.monotonically_increasing_id().alias("number"))))
+    return docs.withColumn("_row", F.struct(doc_id.isNull().alias("unnamed"), doc_id, number.alias("number")))
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    dropped = stored(dropped.select("_row"))
+    if dropped.count() <= BROADCAST_KEYS:
+        dropped = F.broadcast(dropped)
+    return rows.join(dropped, "_row", "left_anti").drop("_row")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -40,8 +57,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
     Rows are told apart even if they share an id or have none.
     """
     rows = _numbered(docs)
-    copies = exact_duplicates(rows, "_row").where("not kept").select("_row")
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    return _without(rows, exact_duplicates(rows, "_row").where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -50,8 +66,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
     Rows are told apart even if they share an id or have none.
     """
     rows = _numbered(docs)
-    copies = ngram_groups(rows, "_row").where("_row != component_id").select("_row")
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    return _without(rows, ngram_groups(rows, "_row").where("_row != component_id"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
