@@ -20,10 +20,10 @@ import pyarrow as pa
 
 from servicelens.llm.wordhash import BASE, BASE_INVERSE, _power_table, text_chunks
 
-#: Longer words are encoded one at a time: they are rare and would make the trie deep.
+#: Longer words, such as sentences without spaces, would make the trie deep. They are merged pair by pair.
 TRIE_DEPTH = 32
 #: Texts are encoded in blocks of about this many bytes.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 #: Words whose ids are kept for later blocks; beyond that the store starts anew.
 KEPT_WORDS = 2_000_000
 NEVER = np.int64(2**40)
@@ -65,11 +65,11 @@ class ByteBpe:
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self.made = np.full(n, -1, dtype=np.int64)  # number of the rule that makes a token
         self.left, self.right = np.zeros(n, dtype=np.int64), np.zeros(n, dtype=np.int64)
-        pairs = np.zeros(len(merges), dtype=np.int64)
+        pairs, self.result = np.zeros(len(merges), dtype=np.int64), np.zeros(len(merges), dtype=np.int64)
         for rule, (a, b) in enumerate(merges):
             k, x, y = vocab[a + b], vocab[a], vocab[b]
             self.made[k], self.left[k], self.right[k] = rule, x, y
-            pairs[rule] = x << 20 | y
+            pairs[rule], self.result[rule] = x << 20 | y, k
         self.rules = np.argsort(pairs, kind="stable")
         self.pairs = pairs[self.rules]
         self.some_pair = np.zeros(1 << 20, dtype=bool)  # tells most absent pairs without a search
@@ -84,7 +84,8 @@ class ByteBpe:
         self.some_token[hashes >> np.uint64(44)] = True
         self.sizes = np.array([len(t) for t in self.tokens], dtype=np.int64)
         self.lengths = sorted({len(t) for t in self.tokens if t}, reverse=True)
-        self.by_bytes = {t: k for k, t in enumerate(self.tokens) if t}
+        by_bytes = {t: k for k, t in enumerate(self.tokens) if t}
+        self.single = np.array([by_bytes.get(bytes([b]), 0) for b in range(256)], dtype=np.int64)
         self.kinds = _character_kinds()
         self._forget()
         for content, k in self.special.items():
@@ -166,19 +167,42 @@ class ByteBpe:
                     start[quote + size : quote + size + 1] = True
         return at[start]
 
-    def _encode_long(self, word: bytes) -> list[int]:
-        last: list[int] = []
-        for end in range(1, len(word) + 1):
-            for size in self.lengths:
-                token = self.by_bytes.get(word[end - size : end]) if size <= end else None
-                if token is not None and (size == end or self.may_follow(np.array([last[end - size - 1]]), np.array([token]))[0]):
-                    last.append(token)
-                    break
-        ids, end = [], len(word)
-        while end:
-            ids.append(last[end - 1])
-            end -= int(self.sizes[ids[-1]])
-        return ids[::-1]
+    def _encode_long(self, data: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of long words, one word after the other, and how many each has.
+
+        All words are merged together: each step applies the first rule that fits anywhere, at all places at once.
+        """
+        ends = np.cumsum(size)
+        at = np.repeat(start - (ends - size), size) + np.arange(int(size.sum()))
+        token, word = self.single[data[at]], np.repeat(np.arange(len(size)), size)
+        while True:
+            # Merged tokens stay in place until few are left. `after` and `before` skip them.
+            n = len(token)
+            after, before = np.arange(1, n + 2), np.arange(-1, n)
+            rule = np.full(n + 1, NEVER)  # of each token and the one after it; the last entry stands for none
+            same = np.flatnonzero(word[1:] == word[:-1])
+            rule[same] = self._rule(token[same], token[same + 1])
+            token, alive, left = np.append(token, 0), np.ones(n, dtype=bool), n
+            while left > n // 2 and (first := rule.min()) < NEVER:
+                at = np.flatnonzero(rule == first)
+                if len(at) > 1 and token[at[0]] == token[after[at[0]]]:
+                    # In a row of equal tokens, every second pair overlaps the one before.
+                    new_row = np.append(True, after[at[:-1]] != at[1:])
+                    rank = np.arange(len(at))
+                    at = at[(rank - np.maximum.accumulate(np.where(new_row, rank, 0))) % 2 == 0]
+                gone = after[at]
+                token[at], after[at], alive[gone], rule[gone] = self.result[first], after[gone], False, NEVER
+                before[after[at]] = at
+                left -= len(gone)
+                for a in (at, before[at]):
+                    b = after[a]
+                    near = (a >= 0) & (b < n)
+                    near[near] = word[a[near]] == word[b[near]]
+                    rule[a[~near & (a >= 0)]] = NEVER
+                    rule[a[near]] = self._rule(token[a[near]], token[b[near]])
+            token, word = token[:n][alive], word[alive]
+            if left > n // 2 or not n:
+                return token, np.bincount(word, minlength=len(size))
 
     def _encode_words(self, data: np.ndarray, sums: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of distinct words, one word after the other, and how many each has. Sizes must not rise."""
@@ -248,10 +272,12 @@ class ByteBpe:
         at = np.searchsorted(self.known, hashes[short])
         base, count = np.zeros(len(first), dtype=np.int64), np.zeros(len(first), dtype=np.int64)
         base[short], count[short] = self.known_at[at], self.known_count[at]
-        others = [[special[w]] if w in special else self._encode_long(raw[start[x] : start[x] + size[x]]) for w, x in zip(apart.tolist(), first[apart].tolist())]
-        count[apart] = [len(one) for one in others]
-        base[apart] = len(self.known_ids) + np.cumsum(count[apart]) - count[apart]
-        ids = np.concatenate([self.known_ids, np.array([x for one in others for x in one], dtype=np.int64)]) if others else self.known_ids
+        long = np.array([w for w in apart.tolist() if w not in special], dtype=np.int64)
+        long_ids, count[long] = self._encode_long(data, start[first[long]], size[first[long]])
+        base[long] = len(self.known_ids) + np.cumsum(count[long]) - count[long]
+        count[list(special)] = 1
+        base[list(special)] = len(self.known_ids) + len(long_ids) + np.arange(len(special))
+        ids = np.concatenate([self.known_ids, long_ids, np.array(list(special.values()), dtype=np.int64)]) if len(apart) else self.known_ids
         per_word = count[word]
         ends = np.concatenate([[0], np.cumsum(per_word)])
         flat = ids[np.repeat(base[word] - ends[:-1], per_word) + np.arange(ends[-1])]

@@ -130,12 +130,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, length_col: str = "leng
     """Put pieces into as few sequences of at most `capacity` tokens as best-fit decreasing finds.
 
     `pieces` has any columns besides the length, which must be 1 to `capacity`. Adds
-    sequence_id and offset (place in the sequence, without gaps from 0). Repeated rows are
-    packed one by one; an empty table gives an empty result.
+    sequence_id and offset (place in the sequence, without gaps from 0), in place of earlier
+    columns of these names. Repeated rows are packed one by one; an empty table gives an empty result.
     """
-    rows = stored(pieces.withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
-    length = F.col(length_col)
-    by_part = stored(rows.groupBy(length.alias("_length"), "_part").count())
+    kept = [F.col(f"`{c}`") for c in pieces.columns if c not in ("sequence_id", "offset")]
+    rows = stored(pieces.select(F.struct(*kept).alias("piece"), F.col(length_col).cast("long").alias("_length"),
+                                F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row")))
+    by_part = stored(rows.groupBy("_length", "_part").count())
     counts = {r["_length"]: r["n"] for r in by_part.groupBy("_length").agg(F.sum("count").alias("n")).collect()}
     if any(not 1 <= k <= capacity for k in counts):
         raise ValueError(f"piece lengths must be 1 to {capacity}")
@@ -143,11 +144,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, length_col: str = "leng
         best_fit(counts, capacity), "_length long, _first long, _end long, _sequence long, _each long, _offset long")
     before = Window.partitionBy("_length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     by_part = by_part.select("_length", "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
-    numbered = (rows.withColumn("_length", length.cast("long"))
-                .withColumn("_number", F.row_number().over(Window.partitionBy("_part", "_length").orderBy("_row")) - 1)
+    numbered = (rows.withColumn("_number", F.row_number().over(Window.partitionBy("_part", "_length").orderBy("_row")) - 1)
                 .join(by_part, ["_length", "_part"]).withColumn("_number", F.col("_number") + F.col("_before")))
     placed = numbered.join(F.broadcast(runs), (numbered["_length"] == runs["_length"]) & F.col("_number").between(F.col("_first"), F.col("_end") - 1))
     inside = F.col("_number") - F.col("_first")
-    return placed.select(*pieces.columns,
+    return placed.select("piece.*",
                          (F.col("_sequence") + F.floor(inside / F.col("_each"))).alias("sequence_id"),
-                         (F.col("_offset") + inside % F.col("_each") * length).alias("offset"))
+                         (F.col("_offset") + inside % F.col("_each") * numbered["_length"]).alias("offset"))

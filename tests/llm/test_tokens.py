@@ -29,7 +29,7 @@ def test_ids_and_round_trip_match_the_library(texts):
     assert [ids.tolist() for ids in found] == expected
     assert [own.decode(ids) for ids in found] == texts
     assert own.encode(pa.array([None], pa.string()))[0].tolist() == []
-    broken = np.array([own.by_bytes["é".encode()[:1]], own.by_bytes[b"a"]])
+    broken = np.array([own.single["é".encode()[0]], own.single[ord("a")]])
     assert own.decode(broken) == library.decode(broken.tolist(), skip_special_tokens=False)
 
 
@@ -72,3 +72,23 @@ def test_best_fit_equals_piece_by_piece():
             for k in range(end - first):
                 used[sequence + k // each] = used.get(sequence + k // each, 0) + length
         assert sorted(capacity - u for u in used.values()) == sorted(free)
+
+
+def test_long_words_match_the_library():
+    random.seed(3)
+    han = lambda n: "".join(chr(random.choice([0x4E00 + int(random.paretovariate(0.6)) % 9000, 0x3042 + random.randrange(60)])) for _ in range(n))
+    texts = [han(random.randrange(5, 400)) + random.choice(["。", "", " x"]) for _ in range(60)]
+    texts += ["a" * n for n in (32, 33, 34, 35, 1001)] + ["ab" * 500, "=-" * 300 + "=", "aaab" * 77, "x" * 40 + "<|endoftext|>" + "y" * 50, han(20000)]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    library.no_truncation()
+    library.no_padding()
+    for text, ids in zip(texts, ByteBpe(path).encode(pa.array(texts))):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text[:40]
+
+
+def test_packing_keeps_columns_of_any_name(spark):
+    pieces = spark.createDataFrame([(1, 600, 7, 8, 9), (2, 500, 7, 8, 9), (3, 400, 7, 8, 9)], "id int, length int, sequence_id int, _first int, `a.b` int")
+    found = pack_pieces(pieces)
+    assert found.columns == ["id", "length", "_first", "a.b", "sequence_id", "offset"]
+    assert len({r["sequence_id"] for r in found.collect()}) == 2 and {r["_first"] for r in found.collect()} == {8}
