@@ -63,6 +63,8 @@ def text_chunks(column: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) ->
         part = offsets[first : last + 1]
         yield first, data[part[0] : part[-1]], part - part[0]
         first = last
+    # Python workers live on between tasks, so what they no longer use goes back to the machine.
+    pa.default_memory_pool().release_unused()
 
 
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
