@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from servicelens.functions.distributions import Z_975, f_ppf, ncf_sf, p_t_two_sided, q_t
-from servicelens.functions.exprs import epoch_micros, nan_to_null
+from servicelens.functions.exprs import epoch_micros
 from servicelens.functions.frames import with_scalars
 from servicelens.functions.linalg import complete_rows, gram, ols
 from servicelens.functions.ranks import midranks, running_before
@@ -317,9 +317,3 @@ def segment_regression_power(df: DataFrame, target: str = "csat", features=None,
             yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
     return fit.mapInPandas(search, schema)
-
-
-def nan_clean(df: DataFrame, cols: list[str]) -> DataFrame:
-    for c in cols:
-        df = df.withColumn(c, nan_to_null(c))
-    return df
