@@ -271,6 +271,9 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     words are equally likely.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    kind = texts.schema["id"].dataType.simpleString()
+    if texts.isEmpty():
+        return docs.sparkSession.createDataFrame([], f"`{id_col}` {kind}, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double")
     counts = corpus_counts(texts.select("text", "learn"))
     words = counts.where(F.col("kind") == WORD)
     ends = texts.where("learn").count()
@@ -308,7 +311,6 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
                      pa.ListArray.from_arrays(pa.array(rare_at), pa.array(hashes[~common])), pa.ListArray.from_arrays(pa.array(runs_at), pa.array(codes[rare_runs]))],
                     ["id", "learned", "n_tokens", "known", "logs", "score", "bytes", "rare", "rare_runs"])
 
-    kind = texts.schema["id"].dataType.simpleString()
     scored = stored(texts.select("id", "text", "learn").mapInArrow(
         score, f"id {kind}, learned boolean, n_tokens long, known long, logs double, score double, bytes long, rare array<long>, rare_runs array<long>")
         .withColumn("row", F.monotonically_increasing_id()))
