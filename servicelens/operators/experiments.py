@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType
 from servicelens.functions.distributions import (
     Z_80, Z_975, p_chi2, p_norm_upper, p_t_two_sided, q_t,
 )
-from servicelens.functions.exprs import breach_by_rule, nan_to_null, norm_arm
+from servicelens.functions.exprs import breach_by_rule, lookup, nan_to_null, norm_arm
 from servicelens.functions.ranks import grouped_with_quantiles, midranks, quantiles, tie_term
 
 ARMS = ("control", "variant")
@@ -344,6 +344,31 @@ def experiment_readout(ab: DataFrame, measures=MEASURE_METRICS, flags=FLAG_METRI
         "statistic", p.alias("p_value")).withColumn("significant", F.col("p_value") < 0.05)
 
 
+#: Share of tickets that each experiment plans to give the variant; half where nothing is named.
+PLANNED_SHARES = {"exp_auto_tagging": 0.45}
+
+
+def experiment_validity(ab: DataFrame, planned: dict[str, float] = PLANNED_SHARES) -> DataFrame:
+    """Whether each experiment's assignment is sound: arm sizes against the plan, tickets in both arms, unusable labels.
+
+    Tickets count once, however often they were logged, and those seen in both arms belong to neither.
+    A small split_p says that the arms are not split as planned, so a readout would mislead.
+    """
+    arm = norm_arm()
+    seen = lambda name: F.coalesce(F.bool_or(arm == name), F.lit(False))
+    tickets = ab.groupBy("experiment_id", "ticket_id").agg(
+        seen("control").alias("c"), seen("variant").alias("v"),
+        F.count_if(~F.coalesce(arm.isin("control", "variant"), F.lit(False))).alias("invalid"))
+    arms = tickets.groupBy("experiment_id").agg(
+        F.count_if(F.col("c") & ~F.col("v")).alias("n_control"), F.count_if(F.col("v") & ~F.col("c")).alias("n_variant"),
+        F.count_if(F.col("c") & F.col("v")).alias("in_both"), F.sum("invalid").alias("invalid_rows"))
+    share, n = lookup(planned, F.col("experiment_id"), 0.5), F.col("n_control") + F.col("n_variant")
+    # With two arms both differ from the plan by the same number of tickets.
+    statistic = F.try_divide((F.col("n_variant") - n * share) ** 2, n * share * (1 - share))
+    return arms.select("*", F.try_divide("n_variant", n).alias("variant_share"),
+                       F.when(statistic.isNotNull(), p_chi2(statistic, F.lit(1.0))).alias("split_p"))
+
+
 def stack_arms(groups: dict[str, DataFrame], label: str = "arm") -> DataFrame:
     """UNION ALL of several frames, each tagged with its name."""
     frames = [df.withColumn(label, F.lit(name)) for name, df in groups.items()]

@@ -11,6 +11,8 @@ and reloaded for scoring, never refitted.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -105,14 +107,18 @@ def class_weights(train: DataFrame, label: str) -> DataFrame:
     return with_scalars(counts, totals).select(label, (F.col("_n") / (F.col("_k") * F.col("_n_class"))).alias("_weight"))
 
 
+def labelled_split(tickets: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows: tickets with a priority and a rating."""
+    return split(model_frame(tickets).filter(F.col("priority_raw").isNotNull() & F.col("csat").isNotNull()), seed=seed)
+
+
 def fit_models(tickets: DataFrame, trees: int = 100, depth: int = 6, seed: int = 42):
     """Fit the four pipelines on the training split; returns (models, test frame).
 
     The training split is persisted (memory and disk, recomputable from its
     lineage if an executor is lost) because every pipeline stage scans it.
     """
-    base = model_frame(tickets).filter(F.col("priority_raw").isNotNull() & F.col("csat").isNotNull())
-    train, test = split(base, seed=seed)
+    train, test = labelled_split(tickets, seed)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     models = {}
     for name, spec in MODEL_SPECS.items():
@@ -183,6 +189,30 @@ def evaluate(models: dict, test: DataFrame) -> DataFrame:
     return out
 
 
+def class_report(models: dict, test: DataFrame) -> DataFrame:
+    """Precision, recall and F1 of every classifier for each label that is true for or predicted on a test row.
+
+    Rows without the true label are left out. Each row counts once for its true and once for its
+    predicted label, so one small aggregate per model holds everything. A ratio over nothing is 0.
+    """
+    parts = []
+    for name, spec in MODEL_SPECS.items():
+        if spec["kind"] == "regressor":
+            continue
+        scored = predict(models[name], test.filter(F.col(spec["label"]).isNotNull()), name)
+        shown = (lambda c: (c.cast("double") == 1).cast("string")) if spec["kind"] == "binary" else (lambda c: c.cast("string"))
+        sides = scored.select(shown(F.col(spec["label"])).alias("y"), shown(F.col("predicted_label")).alias("p")).select(
+            F.explode(F.array(*[F.struct(F.col(c).alias("label"), F.lit(c).alias("side"), (F.col("y") == F.col("p")).alias("hit"))
+                                for c in ("y", "p")])).alias("s")).select("s.*")
+        parts.append(sides.groupBy(F.lit(name).alias("model"), "label").agg(
+            F.count_if(F.col("side") == "y").alias("support"), F.count_if(F.col("side") == "p").alias("predicted"),
+            F.count_if((F.col("side") == "y") & F.col("hit")).alias("correct")))
+    ratio = lambda part, whole: F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+    return reduce(DataFrame.unionByName, parts).select(
+        "*", ratio(F.col("correct"), F.col("predicted")).alias("precision"), ratio(F.col("correct"), F.col("support")).alias("recall"),
+        ratio(2 * F.col("correct"), F.col("support") + F.col("predicted")).alias("f1"))
+
+
 def score(models: dict, tickets: DataFrame) -> DataFrame:
     """Score every ticket row with all four models (no refitting), one after another on the same rows."""
     labels = _label_of(models["sla_model"])

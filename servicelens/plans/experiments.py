@@ -44,6 +44,11 @@ def segment_power(spark, base_dir):
     return X.segment_power(read_table(spark, base_dir, "helpdesk_tickets"))
 
 
+def experiment_validity(spark, base_dir):
+    """Checks to read before any result of an experiment."""
+    return X.experiment_validity(_ab(spark, base_dir))
+
+
 def experiment_readout(spark, base_dir, out_dir=None):
     """Full readout per experiment and metric, exported as JSON."""
     out = out_dir or output_dir(spark, "experiment_readout", base_dir)

@@ -27,13 +27,25 @@ def train_ticket_models(spark, base_dir, out_dir=None, trees=100):
     return read_back(spark, f"{out}/scores")
 
 
+def _saved_models(spark, base_dir, out_dir):
+    """The saved models. They are trained first only when none have been saved yet."""
+    out = _model_dir(spark, base_dir, out_dir)
+    if not all(path_exists(spark, f"{out}/models/{n}/metadata") for n in M.MODEL_SPECS):
+        train_ticket_models(spark, base_dir, out_dir)
+    return {n: PipelineModel.load(f"{out}/models/{n}") for n in M.MODEL_SPECS}
+
+
+def model_class_report(spark, base_dir, out_dir=None):
+    """How well the saved classifiers tell each label on the test tickets."""
+    models = _saved_models(spark, base_dir, out_dir)
+    return M.class_report(models, M.labelled_split(read_table(spark, base_dir, "helpdesk_tickets"))[1])
+
+
 def score_tickets(spark, base_dir, out_dir=None):
     """Score every helpdesk ticket with the saved models and write the scored table.
     Models are trained first only when none have been saved yet."""
     out = _model_dir(spark, base_dir, out_dir)
-    if not all(path_exists(spark, f"{out}/models/{n}/metadata") for n in M.MODEL_SPECS):
-        train_ticket_models(spark, base_dir, out_dir)
-    models = {n: PipelineModel.load(f"{out}/models/{n}") for n in M.MODEL_SPECS}
+    models = _saved_models(spark, base_dir, out_dir)
     scored = M.score(models, read_table(spark, base_dir, "helpdesk_tickets"))
     write_table(scored, f"{out}/scored_tickets")
     return read_back(spark, f"{out}/scored_tickets")

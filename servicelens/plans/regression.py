@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from servicelens.operators import regression as RG
+from servicelens.operators import residual_tests
 from servicelens.sources.tables import read_table
 
 
@@ -36,3 +37,8 @@ def regression_diagnostics(spark, base_dir):
 
 def segment_regression_power(spark, base_dir):
     return RG.segment_regression_power(_tickets(spark, base_dir))
+
+
+def residual_normality(spark, base_dir):
+    """Whether the residuals of the satisfaction regression are normal in each channel."""
+    return residual_tests.residual_normality(_tickets(spark, base_dir))

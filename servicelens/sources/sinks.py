@@ -25,7 +25,7 @@ def create_if_absent(df: DataFrame, path: str, partition_by: list[str] | None =
     A write that was stopped early leaves only hidden files, and the table is written anew
     beside them. Data files without Spark's ``_SUCCESS`` mark may be half a table: an error.
     """
-    names = _file_names(df.sparkSession, path)
+    names = file_names(df.sparkSession, path)
     if "_SUCCESS" in names:
         return
     if any(not name.startswith(("_", ".")) for name in names):
@@ -57,7 +57,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _file_names(spark: SparkSession, path: str) -> list[str]:
+def file_names(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder, none if it does not exist."""
     fs, hpath = _file_system(spark, path)
     return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []

@@ -51,6 +51,20 @@ def test_scoring_reloads_and_covers_every_row(spark, trained):
     assert again == sorted(rows, key=lambda r: (r.ticket_id, r.predicted_csat))
 
 
+def test_class_report_adds_up_to_the_saved_scores(spark, trained):
+    base, out, scores = trained
+    rows = models.model_class_report(spark, base, out_dir=out).collect()
+    saved = {(r.model, r.metric): r.value for r in scores}
+    for name in ("priority_model", "routing_model", "sla_model"):
+        own = [r for r in rows if r.model == name]
+        support = sum(r.support for r in own)
+        assert support == sum(r.predicted for r in own) > 0
+        assert sum(r.correct for r in own) / support == pytest.approx(saved[name, "accuracy"])
+        f1 = {r.label: r.f1 for r in own}.get("true", 0.0) if name == "sla_model" else sum(r.f1 * r.support for r in own) / support
+        assert f1 == pytest.approx(saved[name, "f1"])
+    assert {r.label for r in rows if r.model == "sla_model"} <= {"true", "false"}
+
+
 def test_unseen_and_null_categories_are_scored(spark, trained):
     base, out, _ = trained
     loaded = {n: PipelineModel.load(f"{out}/models/{n}") for n in M.MODEL_SPECS}
