@@ -10,8 +10,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 from servicelens.functions.distributions import (
     Z_975, norm_cdf_col, norm_ppf_col, p_chi2, p_f, p_kolmogorov, p_norm_two_sided,
@@ -67,25 +71,24 @@ def describe(df: DataFrame, measures=MEASURES) -> DataFrame:
 
 # --- normality ---------------------------------------------------------------
 
-def dagostino_k2(n: Column, g1: Column, b2: Column) -> Column:
-    """D'Agostino-Pearson K² from the population skewness g1 and kurtosis b2 (not excess)."""
-    n = n.cast("double")
-    y = g1 * F.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
+@pandas_udf(DoubleType())
+def dagostino_k2(n: pd.Series, g1: pd.Series, b2: pd.Series) -> pd.Series:
+    """D'Agostino-Pearson K² from the population skewness g1 and kurtosis b2 (not excess), null for n up to 3.
+
+    It runs on one row per group. As a column expression the nested terms outgrow Spark's generated code.
+    """
+    n = n.where(n > 3).astype("float64")
+    y = g1 * np.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
     beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
-    w2 = -1 + F.sqrt(2 * (beta2 - 1))
-    delta = 1 / F.sqrt(0.5 * F.log(w2))
-    alpha = F.sqrt(2.0 / (w2 - 1))
-    ya = y / alpha
-    z1 = delta * F.log(ya + F.sqrt(ya * ya + 1))
+    w2 = -1 + np.sqrt(2 * (beta2 - 1))
+    z1 = np.arcsinh(y / np.sqrt(2.0 / (w2 - 1))) / np.sqrt(0.5 * np.log(w2))
     e = 3.0 * (n - 1) / (n + 1)
     var_b2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))
-    x = (b2 - e) / F.sqrt(var_b2)
-    sqrt_beta1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * F.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
-    a = 6.0 + 8.0 / sqrt_beta1 * (2.0 / sqrt_beta1 + F.sqrt(1 + 4.0 / (sqrt_beta1 * sqrt_beta1)))
-    term1 = 1 - 2 / (9.0 * a)
-    denom = 1 + x * F.sqrt(2 / (a - 4.0))
-    term2 = F.signum(denom) * F.pow((1 - 2.0 / a) / F.abs(denom), 1.0 / 3.0)
-    z2 = (term1 - term2) / F.sqrt(2 / (9.0 * a))
+    x = (b2 - e) / np.sqrt(var_b2)
+    sqrt_beta1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * np.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    a = 6.0 + 8.0 / sqrt_beta1 * (2.0 / sqrt_beta1 + np.sqrt(1 + 4.0 / (sqrt_beta1 * sqrt_beta1)))
+    root = np.cbrt((1 - 2.0 / a) / (1 + x * np.sqrt(2 / (a - 4.0))))
+    z2 = (1 - 2 / (9.0 * a) - root) / np.sqrt(2 / (9.0 * a))
     return z1 * z1 + z2 * z2
 
 
