@@ -101,7 +101,7 @@ def _at_rank(blocks: Column, rank: Column) -> Column:
         F.when((rank >= state["passed"]) & (rank < state["passed"] + e["n"]), found(state, e)).otherwise(state["value"]).alias("value")))["value"]
 
 
-def grouped_with_quantiles(df: DataFrame, by: list[str], aggs: list, specs: list[tuple]) -> DataFrame:
+def grouped_with_quantiles(df: DataFrame, by: list[str], aggs: list, specs: list[tuple], few_groups: bool = False) -> DataFrame:
     """``groupBy(by).agg(aggs)`` plus exact, linearly interpolated quantile columns.
 
     ``specs`` holds (alias, column, p) with p a float (scalar result) or a list (array result).
@@ -110,6 +110,9 @@ def grouped_with_quantiles(df: DataFrame, by: list[str], aggs: list, specs: list
     Here a sketch of fixed size first brackets all quantiles of all columns in one pass. A second
     pass counts the values inside the brackets, a few ten-thousandths of a group, and only the
     number of those outside. NULL group keys form a group, and a group without values has NULLs.
+
+    With ``few_groups`` the brackets are broadcast to the rows. Set it where groups are few and large,
+    such as measures or channels: a shuffle by group would give each group's rows to one task.
     """
     if not specs:
         return df.groupBy(*by).agg(*aggs)
@@ -120,7 +123,11 @@ def grouped_with_quantiles(df: DataFrame, by: list[str], aggs: list, specs: list
     group = F.struct(*by).alias("_grp") if by else F.lit(0).alias("_grp")
     values = df.select(group, *[F.col(c).cast("double").alias(f"_v{i}") for i, c in enumerate(columns)])
     aggregates = [_brackets(f"_v{i}", found).alias(f"_b{i}") for i, found in enumerate(probs)]
-    near = values.join(values.groupBy("_grp").agg(*aggregates), "_grp") if by else with_scalars(values, values.agg(*aggregates))
+    if by:
+        brackets = values.groupBy("_grp").agg(*aggregates)
+        near = values.join(F.broadcast(brackets) if few_groups else brackets, "_grp")
+    else:
+        near = with_scalars(values, values.agg(*aggregates))
 
     tests = []
     for i, found in enumerate(probs):
@@ -157,9 +164,9 @@ def grouped_with_quantiles(df: DataFrame, by: list[str], aggs: list, specs: list
     return out.join(picked, "_grp", "left").drop("_grp", "_one")
 
 
-def quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | None = None) -> DataFrame:
+def quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | None = None, few_groups: bool = False) -> DataFrame:
     """Exact interpolated quantiles per group as an array column ``q``.
 
     Groups without values are absent. Without ``by`` there is always one row; ``q`` is NULL if no value is there.
     """
-    return grouped_with_quantiles(df.where(F.col(value).isNotNull()), list(by or []), [], [("q", value, list(probs))])
+    return grouped_with_quantiles(df.where(F.col(value).isNotNull()), list(by or []), [], [("q", value, list(probs))], few_groups)

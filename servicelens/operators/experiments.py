@@ -230,7 +230,7 @@ def ci_median_bootstrap(ab: DataFrame, metric: str = "resolution_time_min", resa
     vc = rows.groupBy(*by, "v").agg(F.count(F.lit(1)).alias("ties"))
     ranked = midranks(vc, "v", by)
     sizes = vc.groupBy(*by).agg(F.sum("ties").alias("n"))
-    exact = quantiles(rows, "v", [0.5], by).select(*by, F.col("q")[0].alias("median"))
+    exact = quantiles(rows, "v", [0.5], by, few_groups=True).select(*by, F.col("q")[0].alias("median"))
     half = F.ceil(band_sd * F.sqrt(F.col("n")) / 2.0) + 2
     g = ranked.join(sizes, by).withColumn("_lo", F.col("n") / 2.0 - half).withColumn("_hi", F.col("n") / 2.0 + half)
     end = F.col("before") + F.col("ties")
@@ -326,7 +326,8 @@ def experiment_readout(ab: DataFrame, measures=MEASURE_METRICS, flags=FLAG_METRI
         aggs += [F.count(val).alias(f"n_{s}"), F.avg(val).alias(f"mean_{s}"),
                  F.var_samp(val).alias(f"var_{s}"), F.sum(val).alias(f"s_{s}")]
     by_arm = long.withColumns({"_c": _in("control", F.col("v")), "_v": _in("variant", F.col("v"))})
-    g = grouped_with_quantiles(by_arm, ["experiment_id", "metric"], aggs, [("median_c", "_c", 0.5), ("median_v", "_v", 0.5)])
+    g = grouped_with_quantiles(by_arm, ["experiment_id", "metric"], aggs,
+                               [("median_c", "_c", 0.5), ("median_v", "_v", 0.5)], few_groups=True)
     is_flag = F.col("metric").isin(*flags)
     w = welch_columns()
     chi2, ok = yates_chi2(F.col("s_c"), F.col("n_c").cast("double"), F.col("s_v"), F.col("n_v").cast("double"))

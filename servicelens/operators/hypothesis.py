@@ -53,7 +53,7 @@ def describe(df: DataFrame, measures=MEASURES) -> DataFrame:
         F.skewness(c).alias("skewness"), F.kurtosis(c).alias("kurtosis")).alias(c) for c in cols])
     moments = long_from_wide_structs(wide, cols, "measure")
     long = vals.unpivot([], cols, "measure", "v").filter(F.col("v").isNotNull())
-    quant = quantiles(long, "v", list(QUANTILES.values()), ["measure"])
+    quant = quantiles(long, "v", list(QUANTILES.values()), ["measure"], few_groups=True)
     modes = (long.groupBy("measure", "v").agg(F.count(F.lit(1)).alias("_c"))
              .groupBy("measure").agg(F.min_by("v", F.struct(-F.col("_c"), F.col("v"))).alias("mode")))
     joined = moments.join(quant, "measure", "left").join(modes, "measure", "left")
@@ -217,7 +217,7 @@ def group_moments(vals: DataFrame, group: str, value: str = "v") -> DataFrame:
 
 def levene_median(vals: DataFrame, group: str, value: str = "v") -> DataFrame:
     """Levene's test on absolute deviations from group medians (Brown-Forsythe)."""
-    med = quantiles(vals, value, [0.5], [group]).select(group, F.col("q")[0].alias("_med"))
+    med = quantiles(vals, value, [0.5], [group], few_groups=True).select(group, F.col("q")[0].alias("_med"))
     dev = vals.join(med, group).select(group, F.abs(F.col(value) - F.col("_med")).alias("z"))
     t = oneway_table(group_moments(dev, group, "z"))
     return t.select(F.col("f_stat").alias("levene_f"), F.col("p_value").alias("levene_p"))

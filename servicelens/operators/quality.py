@@ -92,7 +92,7 @@ def dq_outliers(df: DataFrame, columns=MEASURES) -> DataFrame:
                     *[F.struct(F.min(c).alias("min"), F.max(c).alias("max")).alias(c) for c in cols])
     ranges = (wide.unpivot(["_rows"], cols, "column_name", "_s").select("column_name", "_rows", "_s.*"))
     long = vals.unpivot([], cols, "column_name", "v").filter(F.col("v").isNotNull())
-    quart = quantiles(long, "v", [0.25, 0.75], ["column_name"]).select(
+    quart = quantiles(long, "v", [0.25, 0.75], ["column_name"], few_groups=True).select(
         "column_name", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
     fences = quart.select("column_name", "q1", "q3",
                           (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lower_fence"),

@@ -1,6 +1,7 @@
 """Data-quality and run-log queries against reference SQL."""
 
 import os
+import re
 
 import pytest
 
@@ -38,6 +39,20 @@ def test_matches_sql(spark, data_root, folder, fn, sql, keys, tmp_path):
     compare(df, duck(base), sql, keys)
 
 
+def test_outliers_do_not_send_a_whole_column_to_one_task(spark):
+    rows = spark.range(100).selectExpr("cast(id as double) as a", "if(id = 7, 1e6, 1.0 + id % 3) as b")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        found = Q.dq_outliers(rows, ["a", "b"])
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert {r.column_name: (r.q1, r.q3, r.outliers) for r in found.collect()} == {"a": (24.75, 74.25, 0), "b": (1.0, 3.0, 1)}
+    finally:
+        spark.conf.set(limit, before)
+    assert not re.search(r"SortMergeJoin \[_grp#\d+\], \[_grp#\d+\], Inner", plan)
+
+
 def test_recommendations_name_failing_checks(spark, data_root):
     base = os.path.join(data_root, "odd")
     rows = quality.dq_recommendations(spark, base).collect()
