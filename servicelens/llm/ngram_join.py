@@ -6,7 +6,8 @@ reaches a threshold. The join is exact:
 1. One pass counts n-grams in a sketch of fixed size. Its counts give a global
    order of n-grams, rare ones first.
 2. Two sets above the threshold must share an n-gram among the first few of each
-   (the set's prefix in that order), so only prefixes are shuffled.
+   (the set's prefix in that order), so only prefixes are shuffled. N-grams that the
+   sketch shows to be in one document only can't be shared and are left out of them.
 3. A few hubs are chosen per shared n-gram, and a document is compared with the hub that
    shares most of its prefix. That joins the members of large groups of near copies
    without forming the pairs inside the group.
@@ -38,6 +39,8 @@ from servicelens.llm.wordhash import shingle_sets, text_chunks
 #: The count sketch has 2**SKETCH_BITS counters of one byte, cut into SLICES for summing: 64 MB at any input size.
 SKETCH_BITS = 26
 SLICES = 256
+#: Level of a counter that one n-gram of one document fell on. No other document holds that n-gram.
+ONCE = 8
 #: N-grams that a task gathers before it passes them on to be counted.
 GATHERED = 4_000_000
 #: Hubs for each shared n-gram.
@@ -267,8 +270,9 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 heads = []
                 for values in sets:
                     n = len(values)
-                    rare_first = np.argsort(counts.value[_bucket(values)], kind="stable")
-                    heads.append(values[rare_first[: n + (n > 0) + (-n * percent) // 100]])
+                    levels = counts.value[_bucket(values)]
+                    prefix = np.argsort(levels, kind="stable")[: n + (n > 0) + (-n * percent) // 100]
+                    heads.append(values[prefix[levels[prefix] > ONCE]])
                 ends = np.cumsum([0, *map(len, heads)], dtype=np.int32)
                 flat = np.concatenate(heads).view(np.int64)
                 yield pa.RecordBatch.from_arrays(

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from servicelens.llm.exact_dedup import exact_duplicates
-from servicelens.llm.ngram_join import ngram_groups
+from servicelens.llm.ngram_join import ONCE, ngram_counts, ngram_groups
 
 SCHEMA = "doc_id long, text string, node string, count int"
 
@@ -46,6 +46,12 @@ def test_groups_match_all_pairs(spark):
     assert len(found) == len(data)
 
 
+def test_ngrams_of_one_document_are_told_from_shared_ones(spark):
+    levels = ngram_counts(spark.createDataFrame([("a b c d e f",), ("a b c d e g",)], "text string"), 5)
+    single, other, shared = sorted(levels[levels > 0])
+    assert single == other == ONCE < shared
+
+
 def test_exact_copies_match_brute_force(spark):
     data = rows() + [(3, rows()[3][1], "y", 0)]
     plain = lambda text: re.sub(r"[\x20\x09-\x0D]", "", text or "")
