@@ -8,11 +8,13 @@ reaches a threshold. The join is exact:
 2. Two sets above the threshold must share an n-gram among the first few of each
    (the set's prefix in that order), so only prefixes are shuffled. N-grams that the
    sketch shows to be in one document only can't be shared and are left out of them.
+   N-grams that lie in the same documents are then one row with a weight.
 3. A few hubs are chosen per shared n-gram, and a document is compared with the hub that
    shares most of its prefix. That joins the members of large groups of near copies
    without forming the pairs inside the group.
 4. Documents that share enough prefix n-grams with another group are compared with the
-   parts of that group.
+   parts of that group. Documents without a group that hold the same widespread n-gram
+   are put together for this, and also compared with each other.
 5. Each comparison puts the ordered sets into a prefix tree and walks it once per
    probe: documents with a common beginning share its overlap, and subtrees that are
    too short or too long to reach the threshold are left out.
@@ -36,8 +38,10 @@ from servicelens.llm.components import connected_components
 from servicelens.llm.lineage import stored
 from servicelens.llm.wordhash import shingle_sets, text_chunks
 
-#: The count sketch has 2**SKETCH_BITS counters of one byte, cut into SLICES for summing: 64 MB at any input size.
-SKETCH_BITS = 26
+#: The count sketch has 2**SKETCH_BITS words of 32 bits, cut into SLICES for summing: 64 MB at any input size.
+#: A word stands for COUNTERS counters. Its low byte is the level of the highest one, and its other bits tell which are above one.
+SKETCH_BITS = 24
+COUNTERS = 24
 SLICES = 256
 #: Level of a counter that one n-gram of one document fell on. No other document holds that n-gram.
 ONCE = 8
@@ -48,50 +52,64 @@ HUBS = 3
 #: Documents put into one prefix tree at most, and comparisons that one group of rows holds on average.
 TREE_SIZE = 256
 GROUP_SIZE = 512
+#: Documents without a group meet each other one by one over an n-gram of up to this many documents, and in parts beyond.
+CROWD = 32
 #: The list of texts to fetch is broadcast up to this many rows (16 bytes each) and joined by a shuffle beyond.
 BROADCAST_ROWS = 500_000
 
 
-def _bucket(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    word, rest = hashes >> np.uint64(64 - SKETCH_BITS), (hashes >> np.uint64(48 - SKETCH_BITS)) & np.uint64(0xFFFF)
+    return (word * np.uint64(COUNTERS) + (rest * np.uint64(COUNTERS) >> np.uint64(16))).astype(np.uint32)
+
+
+def _levels(sketch: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The level of each n-gram: ONCE if its counter shows one document, else that of its word."""
+    word, place = np.divmod(_counter(hashes), COUNTERS)
+    words = sketch[word]
+    return np.where(words >> (place + 8) & 1, words & 255, ONCE).astype(np.uint8)
 
 
 def ngram_counts(texts: DataFrame, width: int) -> np.ndarray:
-    """How many documents hold the n-grams of each sketch counter, as levels of one byte.
+    """How many documents hold the n-grams of each word of the sketch.
 
     `texts` has one column, the text. A level is eight times the binary logarithm of the
     count plus one, so rare n-grams are told apart exactly and frequent ones to 9 %. Tasks
-    send the counters their n-grams fall on, sorted and as gaps, which is about a byte
+    send the counters their n-grams fall on, sorted and as gaps, which is one or two bytes
     for an n-gram; each slice of the sketch is summed by one task.
     """
-    size = (1 << SKETCH_BITS) // SLICES
+    size = (1 << SKETCH_BITS) // SLICES * COUNTERS
 
-    def places(sets: list[np.ndarray]) -> pa.RecordBatch:
-        counters = np.sort(_bucket(np.concatenate(sets)))
-        cuts = np.searchsorted(counters, np.arange(SLICES + 1) * size)
-        gaps = [np.diff(counters[a:b], prepend=k * size).astype(np.uint32) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+    def places(found: list[np.ndarray]) -> pa.RecordBatch:
+        counters = np.sort(np.concatenate(found))
+        starts = np.arange(SLICES + 1, dtype=np.uint32) * np.uint32(size)
+        cuts = np.searchsorted(counters, starts)
+        gaps = [np.diff(counters[a:b], prepend=starts[k]) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
         return slices((k, part) for k, part in enumerate(gaps) if len(part))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets, held = [], 0
+        found, held = [], 0
         for batch in batches:
             for _, data, offsets in text_chunks(batch.column(0)):
-                found = shingle_sets(data, offsets, width)
-                sets += found
-                held += sum(map(len, found))
+                found.append(_counter(np.concatenate(shingle_sets(data, offsets, width))))
+                held += len(found[-1])
                 if held >= GATHERED:
-                    yield places(sets)
-                    sets, held = [], 0
+                    yield places(found)
+                    found, held = [], 0
         if held:
-            yield places(sets)
+            yield places(found)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, gaps in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                counts = total.setdefault(k, np.zeros(size, dtype=np.int64))
+                counts = total.setdefault(k, np.zeros(size, dtype=np.int32))
                 np.add.at(counts, np.cumsum(np.frombuffer(zlib.decompress(gaps), dtype=np.uint32)), 1)
-        yield slices((k, np.minimum(8 * np.log2(counts + 1), 255).astype(np.uint8)) for k, counts in total.items())
+        yield slices((k, words(counts.reshape(-1, COUNTERS))) for k, counts in total.items())
+
+    def words(counts: np.ndarray) -> np.ndarray:
+        several = (counts > 1).astype(np.uint32) << np.arange(8, 8 + COUNTERS, dtype=np.uint32)
+        return np.bitwise_or.reduce(several, axis=1) | np.minimum(8 * np.log2(counts.max(axis=1) + 1), 255).astype(np.uint32)
 
     def slices(items) -> pa.RecordBatch:
         pairs = [(k, zlib.compress(v.tobytes(), 1)) for k, v in items]
@@ -99,10 +117,10 @@ def ngram_counts(texts: DataFrame, width: int) -> np.ndarray:
 
     schema = "slice int, counts binary"
     rows = texts.mapInArrow(gather, schema).repartition(SLICES, "slice").mapInArrow(add, schema).collect()
-    levels = np.zeros((SLICES, size), dtype=np.uint8)
+    sketch = np.zeros((SLICES, size // COUNTERS), dtype=np.uint32)
     for row in rows:
-        levels[row["slice"]] = np.frombuffer(zlib.decompress(row["counts"]), dtype=np.uint8)
-    return levels.reshape(-1)
+        sketch[row["slice"]] = np.frombuffer(zlib.decompress(row["counts"]), dtype=np.uint32)
+    return sketch.reshape(-1)
 
 
 def _least_overlap(n: Column, m: Column, percent: int) -> Column:
@@ -194,7 +212,7 @@ def _compare(wanted: DataFrame, texts: DataFrame, nodes: DataFrame, counts, widt
                     .withColumn("group", F.pmod("tree", F.lit(groups))))
 
     def walk(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates(["tree", "node"]).reset_index(drop=True)
+        rows = rows.drop_duplicates(["tree", "node", "probe"]).reset_index(drop=True)
         sets = [s for _, data, offsets in text_chunks(pa.array(rows["text"], pa.large_string())) for s in shingle_sets(data, offsets, width)]
         found = []
         for at in rows.groupby("tree").indices.values():
@@ -203,7 +221,7 @@ def _compare(wanted: DataFrame, texts: DataFrame, nodes: DataFrame, counts, widt
                 if rows["probe"][k]:
                     probes.append(k)
                 else:
-                    frequent_first = np.argsort(~counts.value[_bucket(sets[k])], kind="stable")
+                    frequent_first = np.argsort(~_levels(counts.value, sets[k]), kind="stable")
                     tree.insert(sets[k][frequent_first], rows["node"][k])
             found += [(a, rows["node"][k]) for k in probes for a, _ in tree.similar(sets[k], percent)]
         return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
@@ -224,22 +242,30 @@ def _between_groups(grams: DataFrame, roots: DataFrame, percent: int) -> DataFra
 
     A group is cut into parts of bounded size, and one row stands for all documents of a part that
     share an n-gram. So a document meets a large group of near copies once for each part, not once for each copy.
+    Documents without a group that hold an n-gram of more than CROWD documents form crowds by their most widespread
+    one. A crowd is cut into parts like a group, but its documents are also probes of its own parts.
     """
-    placed = grams.select("node", "n").distinct().join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    widest = grams.groupBy("node", "n").agg(F.max(F.struct("holders", "gram")).alias("widest")).join(roots, "node", "left")
+    crowd = F.col("root").isNull() & (F.col("widest.holders") > CROWD)
+    placed = widest.select("node", "n", F.struct(
+        crowd.alias("crowd"), F.when(crowd, F.col("widest.gram")).otherwise(F.coalesce("root", "node")).alias("id")).alias("root"))
     sizes = placed.groupBy("root").agg(F.count("*").alias("size"))
     placed = stored(placed.join(sizes, "root").select(
         "node", "n", F.struct("size", "root").alias("rank"), F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / TREE_SIZE)).alias("part")))
-    grams = grams.select("node", "gram").join(placed, "node")
-    parts = grams.groupBy("gram", "rank", "part").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    several = parts.groupBy("gram").agg(F.min("rank").alias("low"), F.max("rank").alias("high")).where("low < high").select("gram", "high")
-    probes = grams.join(several, "gram").where("rank < high").select("gram", "node", "n", F.col("rank").alias("own"))
+    grams = grams.select("node", "gram", "weight").join(placed, "node")
+    parts = grams.groupBy("gram", "rank", "part").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.count("*").alias("holders"))
+    several = (parts.groupBy("gram").agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
+               .where("low < high or low.root.crowd").select("gram", "high"))
+    probes = grams.join(several, "gram").where("rank < high or rank.root.crowd").select(
+        "gram", "weight", "node", "n", F.col("rank").alias("own"), F.col("part").alias("own_part"))
 
     # The common n-grams of a document with a part bound those with any of the part's documents.
     n, most, least = F.col("n"), F.col("most"), F.greatest("least", F.ceil(F.col("n") * percent / F.lit(100.0) - F.lit(1e-9)))
     fits = F.col("count") + F.greatest(_behind(n, percent), _behind(most, percent)) >= _least_overlap(n, least, percent)
+    within = F.expr("own = rank and own.root.crowd and (own_part < part or own_part = part and holders > 1)")
     near = (probes.join(parts.join(several.select("gram"), "gram"), "gram")
-            .where((F.col("own") < F.col("rank")) & (n * 100 >= F.col("least") * percent) & (most * 100 >= n * percent))
-            .groupBy("node", "n", "rank", "part").agg(F.count("*").alias("count"), F.min("least").alias("least"), F.max("most").alias("most")).where(fits))
+            .where(((F.col("own") < F.col("rank")) | within) & (n * 100 >= F.col("least") * percent) & (most * 100 >= n * percent))
+            .groupBy("node", "n", "rank", "part").agg(F.sum("weight").alias("count"), F.min("least").alias("least"), F.max("most").alias("most")).where(fits))
     near = stored(near.select("node", F.struct("rank.root", "part").alias("group")))
     per_part = near.groupBy("group").agg(F.ceil(F.count("*") / TREE_SIZE).cast("int").alias("lists"))
     tree = lambda number: F.struct("group", number.cast("int").alias("list")).alias("tree")
@@ -270,7 +296,7 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 heads = []
                 for values in sets:
                     n = len(values)
-                    levels = counts.value[_bucket(values)]
+                    levels = _levels(counts.value, values)
                     prefix = np.argsort(levels, kind="stable")[: n + (n > 0) + (-n * percent) // 100]
                     heads.append(values[prefix[levels[prefix] > ONCE]])
                 ends = np.cumsum([0, *map(len, heads)], dtype=np.int32)
@@ -284,19 +310,22 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     heads = stored(heads.withColumn("node", F.monotonically_increasing_id()))
     nodes = stored(texts.groupBy("key").agg(F.min("id").alias("id")).join(heads.select("key", "node", "n"), "key"))
     grams = heads.select("node", "n", F.explode("prefix").alias("gram"))
-    shared = grams.groupBy("gram").count().where("count > 1").select("gram")
-    grams = stored(grams.join(shared, "gram"))
+    # N-grams that lie in the same documents count as one with a weight, named by a hash of these documents.
+    # Should two names agree, weights only grow, and more documents are compared.
+    shared = grams.groupBy("gram").agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node")).alias("held_by")).where("holders > 1")
+    grams = stored(grams.join(shared, "gram").groupBy("node", "n", F.col("held_by").alias("gram"))
+                   .agg(F.count("*").alias("weight"), F.max("holders").alias("holders")))
 
     # Copies with few changes share most of their prefix and make the best hubs; the others are drawn at random.
     # The order by changes also decides which of two documents is the hub.
-    changes = grams.groupBy("node").agg((F.first("n") / F.count("*")).alias("changes"))
+    changes = grams.groupBy("node").agg((F.first("n") / F.sum("weight")).alias("changes"))
     ranked = stored(grams.join(changes, "node").select("*", F.struct("changes", F.xxhash64("node")).alias("place")))
     orders = [F.col("place"), *(F.xxhash64("node", F.lit(k)) for k in range(1, HUBS))]
     hub = F.struct("place", F.col("node").alias("b"), F.col("n").alias("m"))
     drawn = ranked.groupBy("gram").agg(F.array_distinct(F.array(*[F.min_by(hub, order) for order in orders])).alias("hubs"))
     hubs = drawn.select("gram", F.explode("hubs").alias("hub")).select("gram", F.col("hub.place").alias("first"), "hub.b", "hub.m")
     to_hubs = (ranked.join(hubs, "gram").where("first < place")
-               .groupBy(F.col("node").alias("a"), "b", "n", "m").count()
+               .groupBy(F.col("node").alias("a"), "b", "n", "m").agg(F.sum("weight").alias("count"))
                .where(_may_link(F.col("count"), F.col("n"), F.col("m"), percent))
                .groupBy("a").agg(F.max(F.struct("count", "b"))["b"].alias("b")))
     links = _compare(_around_hubs(stored(to_hubs)), texts, nodes, counts, width, percent)

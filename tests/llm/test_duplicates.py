@@ -7,7 +7,7 @@ import re
 import pytest
 
 from servicelens.llm.exact_dedup import exact_duplicates
-from servicelens.llm.ngram_join import ONCE, ngram_counts, ngram_groups
+from servicelens.llm.ngram_join import ONCE, _between_groups, ngram_counts, ngram_groups
 
 SCHEMA = "doc_id long, text string, node string, count int"
 
@@ -32,8 +32,7 @@ def shingles(text):
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_groups_match_all_pairs(spark):
-    data = rows()
+def check_against_all_pairs(spark, data):
     sets = {k: shingles(text) for k, text, *_ in data}
     root = {k: k for k in sets}
     for a in sets:
@@ -46,6 +45,23 @@ def test_groups_match_all_pairs(spark):
     assert len(found) == len(data)
 
 
+def test_groups_match_all_pairs(spark):
+    check_against_all_pairs(spark, rows())
+
+
+def test_documents_around_one_passage_match_all_pairs(spark):
+    # Made-up texts: one passage with endings that make some pairs similar enough and others not.
+    random.seed(7)
+    passage, endings = [f"p{k}" for k in range(60)], [[f"e{j}x{k}" for k in range(14)] for j in range(60)]
+    texts = [passage + random.choice(endings)[: random.randrange(4, 15)] + [f"own{k}x{j}" for j in range(random.randrange(8))] for k in range(150)]
+    check_against_all_pairs(spark, [(k, " ".join(text), "x", k) for k, text in enumerate(texts)])
+
+
+def test_documents_with_a_common_ngram_do_not_meet_one_by_one(spark):
+    grams = spark.range(400).selectExpr("id AS node", "1L AS n", "7L AS gram", "1L AS weight", "400L AS holders")
+    assert _between_groups(grams, spark.createDataFrame([], "node long, root long"), 75).count() < 4 * 400
+
+
 def test_ngrams_of_one_document_are_told_from_shared_ones(spark):
     levels = ngram_counts(spark.createDataFrame([("a b c d e f",), ("a b c d e g",)], "text string"), 5)
     single, other, shared = sorted(levels[levels > 0])
