@@ -22,10 +22,10 @@ from servicelens.llm.wordhash import BASE, BASE_INVERSE, _power_table, text_chun
 
 #: Longer words, such as sentences without spaces, would make the trie deep. They are merged pair by pair.
 TRIE_DEPTH = 32
-#: Texts are encoded in blocks of about this many bytes.
-BLOCK_BYTES = 2_000_000
-#: Words whose ids are kept for later blocks; beyond that the store starts anew.
-KEPT_WORDS = 2_000_000
+#: Texts are encoded in blocks of about this many bytes, which bounds the arrays held at a time.
+BLOCK_BYTES = 700_000
+#: Words whose ids are kept for later blocks, at about 35 bytes each; beyond that the store starts anew.
+KEPT_WORDS = 300_000
 NEVER = np.int64(2**40)
 SPACE, LETTER, NUMBER, OTHER = range(4)
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -102,7 +102,7 @@ class ByteBpe:
 
     def _forget(self) -> None:
         self.known = np.zeros(0, dtype=np.uint64)
-        self.known_at = self.known_count = self.known_ids = np.zeros(0, dtype=np.int64)
+        self.known_at = self.known_count = self.known_ids = np.zeros(0, dtype=np.int32)
 
     def _learn(self, hashes: np.ndarray, data: np.ndarray, sums: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
         """Encode the words that are not known yet and keep their ids by hash."""
@@ -119,7 +119,7 @@ class ByteBpe:
         self.known = np.insert(self.known, at, hashes[order])
         self.known_at = np.insert(self.known_at, at, starts[order])
         self.known_count = np.insert(self.known_count, at, count[order])
-        self.known_ids = np.concatenate([self.known_ids, ids])
+        self.known_ids = np.concatenate([self.known_ids, ids.astype(np.int32)])
 
     def may_follow(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Whether the text of both tokens together is encoded as just these two."""
@@ -248,7 +248,7 @@ class ByteBpe:
     def encode_block(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a block, and where each text's ids start (one more at the end)."""
         if not len(data):
-            return np.zeros(0, dtype=np.int64), np.zeros(len(offsets), dtype=np.int64)
+            return np.zeros(0, dtype=np.int32), np.zeros(len(offsets), dtype=np.int64)
         raw, spans = data.tobytes(), []
         for content, k in self.special.items():
             at = raw.find(content)
@@ -277,7 +277,7 @@ class ByteBpe:
         base[long] = len(self.known_ids) + np.cumsum(count[long]) - count[long]
         count[list(special)] = 1
         base[list(special)] = len(self.known_ids) + len(long_ids) + np.arange(len(special))
-        ids = np.concatenate([self.known_ids, long_ids, np.array(list(special.values()), dtype=np.int64)]) if len(apart) else self.known_ids
+        ids = np.concatenate([self.known_ids, long_ids.astype(np.int32), np.array(list(special.values()), dtype=np.int32)]) if len(apart) else self.known_ids
         per_word = count[word]
         ends = np.concatenate([[0], np.cumsum(per_word)])
         flat = ids[np.repeat(base[word] - ends[:-1], per_word) + np.arange(ends[-1])]

@@ -7,13 +7,14 @@ few array passes over the text and no Python object is made for a word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 #: Texts are hashed in groups of about this many bytes, which bounds the arrays held at a time.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 #: Odd multiplier of the positional byte hash and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 2**64)
@@ -23,6 +24,8 @@ _LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 _powers: dict[int, np.ndarray] = {}
+#: Returns freed memory to the machine, where the C library has such a function.
+_trim = getattr(ctypes.pythonapi, "malloc_trim", lambda _: 0)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -63,7 +66,8 @@ def text_chunks(column: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) ->
         part = offsets[first : last + 1]
         yield first, data[part[0] : part[-1]], part - part[0]
         first = last
-    # Python workers live on between tasks, so what they no longer use goes back to the machine.
+        # Python workers live on between tasks, so what they no longer use goes back to the machine.
+        _trim(0)
     pa.default_memory_pool().release_unused()
 
 

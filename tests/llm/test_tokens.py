@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +88,20 @@ def test_long_words_match_the_library():
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text[:40]
 
 
+def test_memory_stays_small_when_most_words_are_new():
+    random.seed(5)
+    # Made-up words, nearly all different, 6 MB in all.
+    texts = pa.array([" ".join(f"{random.getrandbits(40):x}" for _ in range(200)) for _ in range(3000)])
+    own = ByteBpe(FILE)
+    tracemalloc.start()
+    try:
+        n = sum(len(ids) for _, part in own.encode_parts(texts) for ids in part)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n > 3_000_000 and peak < 50_000_000
+
+
 def test_packing_keeps_columns_of_any_name(spark):
     pieces = spark.createDataFrame([(1, 600, 7, 8, 9), (2, 500, 7, 8, 9), (3, 400, 7, 8, 9)], "id int, length int, sequence_id int, _first int, `a.b` int")
     found = pack_pieces(pieces)
