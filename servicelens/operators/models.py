@@ -2,9 +2,8 @@
 
 Each model is one MLlib ``Pipeline``: categorical columns are filled with
 'missing' and indexed with unseen values kept, numeric columns are
-median-imputed, everything is assembled into one vector and fed to a random
-forest; classifiers also index their label and map predictions back to label
-text. Training rows split 80/20 by a hash of the ticket id, so a ticket always
+median-imputed, and all are fed to a random forest; classifiers also index
+their label and map predictions back to label text. Training rows split 80/20 by a hash of the ticket id, so a ticket always
 lands on the same side whatever the partitioning. Fitted pipelines are saved
 and reloaded for scoring, never refitted.
 """
@@ -15,15 +14,14 @@ from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, Imputer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servicelens.functions.exprs import breach_by_rule, lookup, nan_to_null
 from servicelens.functions.frames import with_scalars
+from servicelens.operators.forest import Forest
 
 # Case-insensitive, trimmed priority labels and their standard value; others are Medium.
 PRIORITY_LABELS = {"low": "Low", "medium": "Medium", "high": "High", "critical": "Critical", "urgent": "Critical"}
@@ -72,24 +70,14 @@ def build_pipeline(name: str, trees: int = 100, depth: int = 6, seed: int = 42,
     spec = MODEL_SPECS[name]
     cats, nums = spec["categorical"], spec["numeric"]
     stages = [StringIndexer(inputCols=cats, outputCols=[f"{c}__idx" for c in cats], handleInvalid="keep"),
-              OneHotEncoder(inputCols=[f"{c}__idx" for c in cats], outputCols=[f"{c}__vec" for c in cats],
-                            handleInvalid="keep"),
-              Imputer(inputCols=nums, outputCols=[f"{c}__imp" for c in nums], strategy="median"),
-              VectorAssembler(inputCols=[f"{c}__vec" for c in cats] + [f"{c}__imp" for c in nums],
-                              outputCol="features", handleInvalid="keep")]
+              Imputer(inputCols=nums, outputCols=[f"{c}__imp" for c in nums], strategy="median")]
+    columns = [f"{c}__idx" for c in cats], [f"{c}__imp" for c in nums]
     if spec["kind"] == "regressor":
-        stages.append(RandomForestRegressor(featuresCol="features", labelCol=spec["label"], numTrees=trees,
-                                            maxDepth=depth, seed=seed, featureSubsetStrategy="all",
-                                            maxMemoryInMB=1024))
-        return Pipeline(stages=stages)
+        return Pipeline(stages=stages + [Forest(*columns, spec["label"], classify=False, trees=trees, depth=depth, seed=seed)])
     label = StringIndexer(inputCol=spec["label"], outputCol="label", handleInvalid="error",
                           stringOrderType="alphabetAsc")
-    rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth,
-                                seed=seed, maxMemoryInMB=1024)
-    if weight_col:
-        rf.setWeightCol(weight_col)
-    stages = [label] + stages + [rf]
-    return Pipeline(stages=stages)
+    return Pipeline(stages=[label] + stages + [Forest(*columns, "label", classify=True, trees=trees, depth=depth, seed=seed,
+                                                      weight_col=weight_col)])
 
 
 def prepare(df: DataFrame, name: str) -> DataFrame:

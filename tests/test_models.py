@@ -7,6 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from servicelens.operators import models as M
+from servicelens.operators.forest import Forest
 from servicelens.plans import models
 from servicelens.sources.tables import read_table
 
@@ -73,3 +74,22 @@ def test_unseen_and_null_categories_are_scored(spark, trained):
     odd = tickets.withColumn("channel", F.lit("Carrier pigeon")).withColumn("issue_group", F.lit(None).cast("string"))
     rows = M.score(loaded, odd).collect()
     assert len(rows) == 3 and all(r.predicted_priority is not None for r in rows)
+
+
+def test_a_forest_of_many_trees_stays_with_its_rows(spark):
+    """Trees find planted splits, and every pass over the rows serves all trees of a level."""
+    rows = spark.range(4000).select(
+        (F.col("id") % 5).cast("double").alias("kind"), (F.col("id") * 37 % 1000).cast("double").alias("minutes"))
+    rows = rows.withColumn("slow", ((F.col("kind") == 3) | (F.col("minutes") > 700)).cast("double")).withColumn(
+        "rating", F.when(F.col("kind") == 3, 1.0).otherwise(4.0) + F.when(F.col("minutes") > 500, 1.0).otherwise(0.0))
+    group = "forest passes"
+    spark.sparkContext.setJobGroup(group, group)
+    classes = Forest(["kind"], ["minutes"], "slow", classify=True, trees=40, depth=3).fit(rows)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs < 40
+    found = classes.transform(rows)
+    assert found.filter(F.col("prediction") == F.col("slow")).count() >= 3900
+    ratings = Forest(["kind"], ["minutes"], "rating", classify=False, trees=40, depth=3).fit(rows).transform(rows)
+    assert ratings.agg(F.max(F.abs(F.col("prediction") - F.col("rating")))).first()[0] < 1.0
+    assert ratings.agg(F.avg(F.abs(F.col("prediction") - F.col("rating")))).first()[0] < 0.05
